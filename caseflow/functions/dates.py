@@ -15,7 +15,7 @@ ISO_DATE = "yyyy-MM-dd"  # wide country dataset
 def parse_date(text: Column | str, pattern: str) -> Column:
     """Parse text with a Spark datetime pattern; text that does not parse gives NULL."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.try_to_date(col, F.lit(pattern))
+    return F.try_to_date(col, pattern)
 
 
 def truncate_to_second(ts: Column | str) -> Column:

@@ -21,6 +21,12 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 def _canonical(value):
     if value is None:
         return None
+    if isinstance(value, dict):
+        return tuple(_canonical(v) for v in value.values())
+    if hasattr(value, "asDict"):
+        return tuple(_canonical(v) for v in value)
+    if isinstance(value, (list, tuple)) or type(value).__name__ == "ndarray":
+        return tuple(_canonical(v) for v in value)
     if isinstance(value, float):
         if math.isnan(value):
             return None
