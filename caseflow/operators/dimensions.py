@@ -28,7 +28,7 @@ def lookup_join(df: DataFrame, dim: DataFrame, key: str, columns: Sequence[str])
 
 def semi_join(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` occurs in ``other`` (exact match, NULL never matches)."""
-    return df.join(other.select(key), on=key, how="left_semi")
+    return df.join(other.select(key), on=key, how="left_semi").select(*df.columns)
 
 
 def normalise_code(code: Column | str) -> Column:

@@ -39,6 +39,7 @@ def build_session(
         .config("spark.sql.timestampType", "TIMESTAMP_NTZ")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.legacy.javaCharsets", "true")
     )
     for key, value in (extra_conf or {}).items():
