@@ -30,3 +30,11 @@ CASES = [
 def test_matches_reference_sql(spark, scale, job, sql):
     folder = scale_folder(scale)
     assert_matches_sql(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_csv_export_round_trip(spark, scale):
+    from caseflow.plans import exports
+
+    folder = scale_folder(scale)
+    assert_matches_sql(exports.csv_sink_job(spark, folder), folder, exports.CSV_SINK_SQL)
