@@ -35,7 +35,7 @@ from caseflow.operators.series import (
 )
 from caseflow.session import scratch_path
 from caseflow.sources.tables import REGIONAL_DAILY, read_table
-from caseflow.sources.versioned import read_current, replace_table
+from caseflow.sources.versioned import has_tag, read_current, replace_table
 
 KEYS = ["area_code"]
 ORDER = ["date", "ingested_at"]
@@ -122,6 +122,35 @@ def regional_indicators_job(spark: SparkSession, folder: str, table_root: str |
     return read_current(spark, root)
 
 
+def refresh_regional_indicators(
+    spark: SparkSession,
+    table_root: str,
+    new_rows: DataFrame,
+    population: DataFrame,
+    refresh_id: str | None = None,
+) -> DataFrame:
+    """Bring the stored indicator table up to date with newly arrived feed rows.
+
+    Only areas that received rows are recomputed, from their stored feed
+    columns plus the new rows; every other area's rows are carried over
+    unchanged.  Indicators of an area depend only on that area's rows, so the
+    result equals a full rebuild.  The new table is committed as one version
+    tagged ``refresh_id``: an interrupted refresh leaves the old table in
+    place and can simply be rerun, and rerunning a refresh that did commit
+    changes nothing.
+    """
+    if refresh_id is not None and has_tag(spark, table_root, refresh_id):
+        return read_current(spark, table_root)
+    stored = read_current(spark, table_root)
+    touched = new_rows.select(F.col("area_code").alias("__area")).distinct()
+    same_area = stored["area_code"].eqNullSafe(touched["__area"])
+    affected = stored.join(touched, same_area, "left_semi").select(*FEED_COLUMNS)
+    unaffected = stored.join(touched, same_area, "left_anti").select(*FEED_COLUMNS, *INDICATOR_COLUMNS)
+    recomputed = regional_indicators(affected.unionByName(new_rows.select(*FEED_COLUMNS)), population)
+    replace_table(unaffected.unionByName(recomputed), table_root, tag=refresh_id)
+    return read_current(spark, table_root)
+
+
 def regional_incidence_7d(daily: DataFrame, population: DataFrame) -> DataFrame:
     """The headline figure: 7-row mean of new cases per 100,000 per area and report."""
     reported = daily.where(F.col("area_code").isNotNull()).select("area_code", "date", "ingested_at", "ncumul_conf")

@@ -20,7 +20,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{8})-[0-9a-f]+$")
+_VERSION = re.compile(r"^v(\d{8})-(?:([A-Za-z0-9_]+)-)?[0-9a-f]+$")
+_TAG = re.compile(r"^[A-Za-z0-9_]+$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,8 +30,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(number, path) of every committed version under ``root``, ascending."""
+def committed_versions(spark: SparkSession, root: str, with_tags: bool = False) -> list:
+    """(number, path) of every committed version under ``root``, ascending.
+
+    With ``with_tags``, (number, path, tag) where tag may be None.
+    """
     fs, jroot = _fs(spark, root)
     if not fs.exists(jroot):
         return []
@@ -41,8 +45,14 @@ def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
         match = _VERSION.match(name)
         if status.isDirectory() and match:
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append((int(match.group(1)), status.getPath().toString()))
-    return sorted(found)
+                found.append((int(match.group(1)), status.getPath().toString(), match.group(2)))
+    found.sort()
+    return found if with_tags else [(n, p) for n, p, _ in found]
+
+
+def has_tag(spark: SparkSession, root: str, tag: str) -> bool:
+    """Whether a committed version was written with ``tag``."""
+    return any(t == tag for _, _, t in committed_versions(spark, root, with_tags=True))
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
@@ -58,12 +68,19 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replace_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the new content of the table at ``root``; returns its version path."""
+def replace_table(df: DataFrame, root: str, partition_by: list[str] | None = None, tag: str | None = None) -> str:
+    """Write ``df`` as the new content of the table at ``root``; returns its version path.
+
+    ``tag`` (letters, digits, underscore) names the change the version
+    carries, so a caller can tell whether that change was already committed.
+    """
     spark = df.sparkSession
     versions = committed_versions(spark, root)
     number = versions[-1][0] + 1 if versions else 1
-    path = f"{root.rstrip('/')}/v{number:08d}-{uuid.uuid4().hex[:12]}"
+    if tag is not None and not _TAG.match(tag):
+        raise ValueError(f"version tag must be letters, digits or underscores: {tag!r}")
+    label = f"{tag}-" if tag else ""
+    path = f"{root.rstrip('/')}/v{number:08d}-{label}{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
