@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 # How many window partitions rows with a NULL key are spread over.
 NULL_KEY_SPREAD = 1024
-# Column holding the spread bucket of NULL-key rows (NULL for keyed rows).
+# Column holding the spread bucket of NULL-key rows (0 for keyed rows).
 SPREAD = "__null_key_spread"
 
 
@@ -33,14 +33,17 @@ def _key_is_null(keys: Sequence[str]) -> Column:
 
 
 def add_null_spread(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add the spread column for NULL-key rows, a hash of ``columns``.
+    """Add the spread column: 0 for keyed rows, a hash bucket of ``columns`` for NULL-key rows.
 
     Windows created with ``spread=True`` partition by the keys plus this one
     column, so every layer shares a single shuffle and NULL-key rows do not
-    gather in one task.  Drop it with ``drop(SPREAD)`` afterwards.
+    gather in one task.  A dimension joined on the keys plus ``SPREAD``
+    (with ``SPREAD`` = 0 on its side) is co-partitioned with those windows,
+    so even a shuffle join adds no second exchange of the facts.  Drop it
+    with ``drop(SPREAD)`` afterwards.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(NULL_KEY_SPREAD))
-    return df.withColumn(SPREAD, F.when(_key_is_null(keys), bucket))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(NULL_KEY_SPREAD)) + 1
+    return df.withColumn(SPREAD, F.when(_key_is_null(keys), bucket).otherwise(F.lit(0).cast("long")))
 
 
 def series_window(

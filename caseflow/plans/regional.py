@@ -89,11 +89,14 @@ def regional_indicators(daily: DataFrame, population: DataFrame) -> DataFrame:
 
     Layers are computed in dependency order (fill, then changes, then
     rates, then means) so all window layers share one hash partitioning of
-    the feed by area.  Every layer after the fill orders rows by the fill's
+    the feed by area.  The population lookup joins on the same columns, so
+    whether Catalyst broadcasts the dimension or shuffles it, the feed is
+    exchanged once.  Every layer after the fill orders rows by the fill's
     row position, so tied copies keep one order throughout.
     """
-    df = lookup_join(daily, area_populations(population), "area_code", [POP])
-    df = add_null_spread(df, KEYS, ORDER)
+    df = add_null_spread(daily, KEYS, ORDER)
+    pops = area_populations(population).withColumn(SPREAD, F.lit(0).cast("long"))
+    df = df.join(pops, on=["area_code", SPREAD], how="left")
     df = interpolate_linear(df, KEYS, ORDER, INTERPOLATED, position=POS, spread=True)
     by_pos = [POS]
     df = df.withColumns({out: diff_expr(KEYS, by_pos, src, spread=True) for out, src in CHANGES.items()})
