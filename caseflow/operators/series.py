@@ -69,18 +69,29 @@ def _mask(keys: Sequence[str], value: Column) -> Column:
     return F.when(~_key_is_null(keys), value)
 
 
-def diff_expr(keys: Sequence[str], order: Sequence[str], col: str, spread: bool = False) -> Column:
-    """Change from the previous row; 0 on the first row or when either is NULL."""
-    w = series_window(keys, order, spread=spread)
+def diff_expr(
+    keys: Sequence[str], order: Sequence[str], col: str, spread: bool = False, window: WindowSpec | None = None
+) -> Column:
+    """Change from the previous row; 0 on the first row or when either is NULL.
+
+    ``window`` replaces the series window (for rows laid out in blocks).
+    """
+    w = window if window is not None else series_window(keys, order, spread=spread)
     change = F.col(col).cast("double") - F.lag(F.col(col).cast("double")).over(w)
     return _mask(keys, F.coalesce(change, F.lit(0.0)))
 
 
 def rolling_mean_expr(
-    keys: Sequence[str], order: Sequence[str], col: str, n: int, spread: bool = False
+    keys: Sequence[str],
+    order: Sequence[str],
+    col: str,
+    n: int,
+    spread: bool = False,
+    window: WindowSpec | None = None,
 ) -> Column:
     """Mean of the row and the n-1 rows before it; NULL unless all n are non-NULL."""
-    frame = series_window(keys, order, spread=spread).rowsBetween(1 - n, Window.currentRow)
+    base = window if window is not None else series_window(keys, order, spread=spread)
+    frame = base.rowsBetween(1 - n, Window.currentRow)
     value = F.col(col).cast("double")
     return _mask(keys, F.when(F.count(value).over(frame) == n, F.avg(value).over(frame)))
 
@@ -194,3 +205,118 @@ def row_index(df: DataFrame, order: Sequence[Column], name: str = "index") -> Da
     numbered = ranged.join(F.broadcast(offsets), "__part")
     local = F.col("__mono") - F.shiftleft(F.col("__part").cast("long"), 33)
     return numbered.withColumn(name, (F.col("__offset") + local).cast("long")).drop("__part", "__mono", "__offset")
+
+
+# -- long series in blocks ---------------------------------------------------
+#
+# A series too long for one task is cut into blocks of consecutive rows.
+# Exact positions come from a range partition on (keys, order), which splits
+# even a single hot key over many tasks, plus per-partition row offsets.
+# Each block also receives a copy of the last ``halo`` rows of the block
+# before it, enough for frames that look back at most ``halo`` rows.
+# Windows then partition by (keys, block) and order by position.
+
+POS = "__series_position"
+BLOCK = "__series_block"
+HALO = "__series_halo"
+
+
+def block_series(df: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int, halo: int) -> DataFrame:
+    """Add 1-based series positions, block numbers and halo copies.
+
+    Returns every row once with ``HALO`` false, plus, for each block, copies
+    of the previous block's last ``halo`` rows with ``HALO`` true.  Rows are
+    positioned within their key, NULL keys forming one series of their own.
+    """
+    from caseflow.session import checkpoint_root
+
+    if block_rows <= halo:
+        raise ValueError(f"blocks of {block_rows} rows cannot carry a halo of {halo} rows")
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [F.col(c).asc_nulls_last() for c in order]
+    ranged = (
+        df.repartitionByRange(n_parts, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumns({"__part": F.spark_partition_id(), "__mono": F.monotonically_increasing_id()})
+        .checkpoint(eager=True)
+    )
+    parts = ranged.groupBy(*keys, "__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__mono").alias("__first"))
+    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    parts = parts.select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.col("__part").alias("__p"), "__offset", "__first")
+    cond = reduce(lambda a, b: a & b, [ranged[k].eqNullSafe(parts[f"__k_{k}"]) for k in keys]) & (ranged["__part"] == parts["__p"])
+    placed = ranged.join(parts, cond, "inner")
+    placed = placed.withColumn(POS, (F.col("__offset") + F.col("__mono") - F.col("__first") + 1).cast("long"))
+    placed = placed.withColumn(BLOCK, F.floor((F.col(POS) - 1) / block_rows).cast("long"))
+    placed = placed.drop("__part", "__mono", "__offset", "__first", "__p", *[f"__k_{k}" for k in keys])
+    body = placed.withColumn(HALO, F.lit(False))
+    tail = placed.where(F.pmod(F.col(POS) - 1, F.lit(block_rows)) >= block_rows - halo)
+    copies = tail.withColumn(BLOCK, F.col(BLOCK) + 1).withColumn(HALO, F.lit(True))
+    return body.unionByName(copies)
+
+
+def block_window(keys: Sequence[str], descending: bool = False) -> WindowSpec:
+    order = F.col(POS).desc() if descending else F.col(POS).asc()
+    return Window.partitionBy(*[F.col(k) for k in keys], F.col(BLOCK)).orderBy(order)
+
+
+def interpolate_blocked(
+    df: DataFrame, keys: Sequence[str], outputs: Mapping[str, str], block_rows: int, halo: int
+) -> DataFrame:
+    """``interpolate_linear`` over rows laid out by ``block_series``.
+
+    The nearest known value before a block's first row and after its last
+    row comes from a small table with one row per (key, block), so no block
+    ever needs rows outside its own partition.
+    """
+    body = df.where(~F.col(HALO))
+    in_body = F.pmod(F.col(POS) - 1, F.lit(block_rows)) < block_rows - halo
+    aggs = []
+    for target, src in outputs.items():
+        known = F.when(F.col(src).isNotNull(), F.struct(F.col(POS).alias("p"), F.col(src).cast("double").alias("v")))
+        aggs += [
+            F.max(known).alias(f"__last_{target}"),
+            F.max(F.when(in_body, known)).alias(f"__lastbody_{target}"),
+            F.min(known).alias(f"__first_{target}"),
+        ]
+    per_block = body.groupBy(*keys, BLOCK).agg(*aggs)
+    by_block = Window.partitionBy(*keys).orderBy(BLOCK)
+    later_first = Window.partitionBy(*keys).orderBy(F.col(BLOCK).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carries = {}
+    for target in outputs:
+        earlier = F.last(f"__last_{target}", ignorenulls=True).over(by_block.rowsBetween(Window.unboundedPreceding, -2))
+        carries[f"__cprev_{target}"] = F.coalesce(F.lag(f"__lastbody_{target}", 1).over(by_block), earlier)
+        carries[f"__cnext_{target}"] = F.last(f"__first_{target}", ignorenulls=True).over(later_first)
+    per_block = per_block.select(
+        *[F.col(k).alias(f"__k_{k}") for k in keys], F.col(BLOCK).alias("__b"), *[e.alias(n) for n, e in carries.items()]
+    )
+    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(per_block[f"__k_{k}"]) for k in keys]) & (df[BLOCK] == per_block["__b"])
+    out = df.join(per_block, cond, "left").drop("__b", *[f"__k_{k}" for k in keys])
+    asc = block_window(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    desc = block_window(keys, descending=True).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for target, src in outputs.items():
+        known = F.when(F.col(src).isNotNull(), F.struct(F.col(POS).alias("p"), F.col(src).cast("double").alias("v")))
+        out = out.withColumn(f"__prev_{target}", F.coalesce(F.last(known, ignorenulls=True).over(asc), F.col(f"__cprev_{target}")))
+    for target, src in outputs.items():
+        known = F.when(F.col(src).isNotNull(), F.struct(F.col(POS).alias("p"), F.col(src).cast("double").alias("v")))
+        out = out.withColumn(f"__next_{target}", F.coalesce(F.last(known, ignorenulls=True).over(desc), F.col(f"__cnext_{target}")))
+    filled = {}
+    for target, src in outputs.items():
+        value = F.col(src).cast("double")
+        prev, nxt = F.col(f"__prev_{target}"), F.col(f"__next_{target}")
+        p0, v0, p1, v1 = prev["p"], prev["v"], nxt["p"], nxt["v"]
+        between = v0 + (v1 - v0) * (F.col(POS) - p0) / (p1 - p0)
+        filled[target] = _mask(
+            keys,
+            F.when(value.isNotNull(), value).when(prev.isNotNull() & nxt.isNotNull(), between).when(prev.isNotNull(), v0),
+        )
+    helpers = [f"__{kind}_{t}" for t in outputs for kind in ("prev", "next", "cprev", "cnext")]
+    return out.withColumns(filled).drop(*helpers)
+
+
+def longest_series(df: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the longest series (one partial aggregation over the key columns)."""
+    longest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return int(longest or 0)

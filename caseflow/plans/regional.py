@@ -25,10 +25,15 @@ from caseflow.functions.numbers import per_capita
 from caseflow.operators.dimensions import code_list, lookup_join, semi_join
 from caseflow.operators.keys import latest_revision
 from caseflow.operators.series import (
+    HALO,
     SPREAD,
     add_null_spread,
+    block_series,
+    block_window,
     diff_expr,
+    interpolate_blocked,
     interpolate_linear,
+    longest_series,
     rolling_mean_expr,
     row_index,
     running_total_expr,
@@ -84,9 +89,44 @@ def area_populations(population: DataFrame) -> DataFrame:
     return population.select("area_code", (F.col("population_thousands") * 1000.0).alias(POP))
 
 
-def regional_indicators(daily: DataFrame, population: DataFrame) -> DataFrame:
+# A series longer than this is computed in blocks of this many rows.
+HOT_SERIES_ROWS = 2_000_000
+# Rows a block needs from the block before it: a 7-row mean of a change.
+HALO_ROWS = 7
+
+
+def regional_indicators(daily: DataFrame, population: DataFrame, block_rows: int | None = None) -> DataFrame:
     """The 22 indicator columns appended to every feed row.
 
+    ``block_rows`` chooses the layout: 0 keeps each area's series in one
+    task (one shuffle of the feed); a positive number cuts series into
+    blocks of that many rows so that no area, however hot, lands in one
+    task.  By default the longest area series is measured first and blocks
+    are used only when it exceeds ``HOT_SERIES_ROWS``.
+    """
+    if block_rows is None:
+        reported = daily.where(F.col("area_code").isNotNull())
+        block_rows = HOT_SERIES_ROWS if longest_series(reported, KEYS) > HOT_SERIES_ROWS else 0
+    if block_rows:
+        return _indicators_in_blocks(daily, population, block_rows)
+    return _indicators_per_area(daily, population)
+
+
+def _indicators_in_blocks(daily: DataFrame, population: DataFrame, block_rows: int) -> DataFrame:
+    df = lookup_join(daily, area_populations(population), "area_code", [POP])
+    df = block_series(df, KEYS, ORDER, block_rows, HALO_ROWS)
+    df = interpolate_blocked(df, KEYS, INTERPOLATED, block_rows, HALO_ROWS)
+    w = block_window(KEYS)
+    df = df.withColumns({out: diff_expr(KEYS, [], src, window=w) for out, src in CHANGES.items()})
+    df = df.withColumns({out: per_capita(PER_100K, POP, src) for out, src in RATES.items()})
+    df = df.withColumns({f"{c}filt7d": rolling_mean_expr(KEYS, [], c, 7, window=w) for c in MEANS_7})
+    df = df.where(~F.col(HALO))
+    return df.select(*FEED_COLUMNS, *[F.col(c).cast("double") for c in INDICATOR_COLUMNS])
+
+
+def _indicators_per_area(daily: DataFrame, population: DataFrame) -> DataFrame:
+    """The indicators with each area's series in one task.
+
     Layers are computed in dependency order (fill, then changes, then
     rates, then means) so all window layers share one hash partitioning of
     the feed by area.  The population lookup joins on the same columns, so

@@ -32,3 +32,16 @@ def test_matches_reference_sql(spark, scale, job, sql):
 
     folder = scale_folder(scale)
     assert_matches_sql(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("block_rows", [8, 37])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_indicators_in_blocks_match_reference_sql(spark, scale, block_rows):
+    """Long series cut into blocks give the same table as one task per area."""
+    from tests.conftest import scale_folder
+
+    from caseflow.sources.tables import read_table
+
+    folder = scale_folder(scale)
+    df = R.regional_indicators(read_table(spark, folder, "regional_daily"), read_table(spark, folder, "area_population"), block_rows=block_rows)
+    assert_matches_sql(df, folder, R.REGIONAL_INDICATORS_SQL)
