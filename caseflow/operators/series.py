@@ -320,3 +320,24 @@ def longest_series(df: DataFrame, keys: Sequence[str]) -> int:
     """Row count of the longest series (one partial aggregation over the key columns)."""
     longest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
     return int(longest or 0)
+
+
+def running_total_blocked(df: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
+    """``running_total_expr`` over rows laid out by ``block_series`` (halo rows are ignored).
+
+    Each block adds the totals of all earlier blocks of its key, taken from
+    one row per (key, block).
+    """
+    body = df.where(~F.col(HALO))
+    per_block = body.groupBy(*keys, BLOCK).agg(F.sum(F.coalesce(F.col(col), F.lit(0))).alias("__block_total"))
+    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    per_block = per_block.select(
+        *[F.col(k).alias(f"__k_{k}") for k in keys],
+        F.col(BLOCK).alias("__b"),
+        F.coalesce(F.sum("__block_total").over(earlier), F.lit(0)).alias("__carry"),
+    )
+    cond = reduce(lambda a, b: a & b, [body[k].eqNullSafe(per_block[f"__k_{k}"]) for k in keys]) & (body[BLOCK] == per_block["__b"])
+    joined = body.join(per_block, cond, "left")
+    within = F.sum(F.coalesce(F.col(col), F.lit(0))).over(block_window(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = _mask(keys, within + F.col("__carry"))
+    return joined.withColumn(out, total).drop("__b", "__carry", *[f"__k_{k}" for k in keys])

@@ -34,6 +34,7 @@ from caseflow.operators.series import (
     interpolate_blocked,
     interpolate_linear,
     longest_series,
+    running_total_blocked,
     rolling_mean_expr,
     row_index,
     running_total_expr,
@@ -104,14 +105,20 @@ def regional_indicators(daily: DataFrame, population: DataFrame, block_rows: int
     task.  By default the longest area series is measured first and blocks
     are used only when it exceeds ``HOT_SERIES_ROWS``.
     """
-    if block_rows is None:
-        reported = daily.where(F.col("area_code").isNotNull())
-        block_rows = HOT_SERIES_ROWS if longest_series(reported, KEYS) > HOT_SERIES_ROWS else 0
+    block_rows = choose_block_rows(daily, block_rows)
     if block_rows:
         return _indicators_in_blocks(daily, population, block_rows)
     return _indicators_per_area(daily, population)
 
 
+def choose_block_rows(daily: DataFrame, block_rows: int | None) -> int:
+    """0 (one task per area) unless ``block_rows`` is given or some area's series is hot."""
+    if block_rows is not None:
+        return block_rows
+    reported = daily.where(F.col("area_code").isNotNull())
+    return HOT_SERIES_ROWS if longest_series(reported, KEYS) > HOT_SERIES_ROWS else 0
+
+
 def _indicators_in_blocks(daily: DataFrame, population: DataFrame, block_rows: int) -> DataFrame:
     df = lookup_join(daily, area_populations(population), "area_code", [POP])
     df = block_series(df, KEYS, ORDER, block_rows, HALO_ROWS)
@@ -194,13 +201,20 @@ def refresh_regional_indicators(
     return read_current(spark, table_root)
 
 
-def regional_incidence_7d(daily: DataFrame, population: DataFrame) -> DataFrame:
+def regional_incidence_7d(daily: DataFrame, population: DataFrame, block_rows: int | None = None) -> DataFrame:
     """The headline figure: 7-row mean of new cases per 100,000 per area and report."""
     reported = daily.where(F.col("area_code").isNotNull()).select("area_code", "date", "ingested_at", "ncumul_conf")
     df = lookup_join(reported, area_populations(population), "area_code", [POP])
-    df = df.withColumn("new_conf", diff_expr(KEYS, ORDER, "ncumul_conf"))
+    block_rows = choose_block_rows(daily, block_rows)
+    window = None
+    if block_rows:
+        df = block_series(df, KEYS, ORDER, block_rows, HALO_ROWS)
+        window = block_window(KEYS)
+    df = df.withColumn("new_conf", diff_expr(KEYS, ORDER, "ncumul_conf", window=window))
     df = df.withColumn("new_confper100k", per_capita(PER_100K, POP, "new_conf"))
-    df = df.withColumn("new_confper100kfilt7d", rolling_mean_expr(KEYS, ORDER, "new_confper100k", 7))
+    df = df.withColumn("new_confper100kfilt7d", rolling_mean_expr(KEYS, ORDER, "new_confper100k", 7, window=window))
+    if block_rows:
+        df = df.where(~F.col(HALO))
     return df.select("area_code", "date", "ingested_at", "new_conf", "new_confper100k", "new_confper100kfilt7d")
 
 
@@ -208,30 +222,64 @@ def regional_incidence_7d_job(spark: SparkSession, folder: str) -> DataFrame:
     return regional_incidence_7d(_feed(spark, folder), _population(spark, folder))
 
 
-def series_diff_job(spark: SparkSession, folder: str) -> DataFrame:
+def _feed_series(spark: SparkSession, folder: str, columns: list[str], block_rows: int | None, halo: int):
+    """The feed's (area, date, ingestion) rows plus ``columns``, laid out for series windows.
+
+    Returns (rows, window, blocked): with blocks, ``window`` is the block
+    window and halo rows must be dropped at the end; otherwise rows carry
+    the NULL-key spread column and ``window`` is None.
+    """
+    feed = _feed(spark, folder)
+    df = feed.select("area_code", "date", "ingested_at", *columns)
+    block_rows = choose_block_rows(feed, block_rows)
+    if block_rows:
+        return block_series(df, KEYS, ORDER, block_rows, halo), block_window(KEYS), block_rows
+    return add_null_spread(df, KEYS, ORDER), None, 0
+
+
+def _finish(df: DataFrame, blocked: int, columns: list[str]) -> DataFrame:
+    if blocked:
+        df = df.where(~F.col(HALO))
+    return df.select(*columns)
+
+
+def series_diff_job(spark: SparkSession, folder: str, block_rows: int | None = None) -> DataFrame:
     """Daily new cases per area from the cumulative case count."""
-    df = add_null_spread(_feed(spark, folder).select("area_code", "date", "ingested_at", "ncumul_conf"), KEYS, ORDER)
-    return df.withColumn("new_conf", diff_expr(KEYS, ORDER, "ncumul_conf", spread=True)).drop(SPREAD)
+    df, w, blocked = _feed_series(spark, folder, ["ncumul_conf"], block_rows, 1)
+    df = df.withColumn("new_conf", diff_expr(KEYS, ORDER, "ncumul_conf", spread=True, window=w))
+    return _finish(df, blocked, ["area_code", "date", "ingested_at", "ncumul_conf", "new_conf"])
 
 
-def rolling_mean_job(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_mean_job(spark: SparkSession, folder: str, block_rows: int | None = None) -> DataFrame:
     """Trailing 3, 7 and 14-row means of hospital occupancy per area."""
-    df = add_null_spread(_feed(spark, folder).select("area_code", "date", "ingested_at", "current_hosp"), KEYS, ORDER)
-    means = {f"current_hospfilt{n}d": rolling_mean_expr(KEYS, ORDER, "current_hosp", n, spread=True) for n in (3, 7, 14)}
-    return df.withColumns(means).drop(SPREAD)
+    df, w, blocked = _feed_series(spark, folder, ["current_hosp"], block_rows, 13)
+    sizes = (3, 7, 14)
+    df = df.withColumns(
+        {f"current_hospfilt{n}d": rolling_mean_expr(KEYS, ORDER, "current_hosp", n, spread=True, window=w) for n in sizes}
+    )
+    return _finish(df, blocked, ["area_code", "date", "ingested_at", "current_hosp", *[f"current_hospfilt{n}d" for n in sizes]])
 
 
-def interpolate_linear_job(spark: SparkSession, folder: str) -> DataFrame:
+def interpolate_linear_job(spark: SparkSession, folder: str, block_rows: int | None = None) -> DataFrame:
     """Gap-filled hospital occupancy per area."""
-    df = add_null_spread(_feed(spark, folder).select("area_code", "date", "ingested_at", "current_hosp"), KEYS, ORDER)
-    return interpolate_linear(df, KEYS, ORDER, {"current_hospInterp": "current_hosp"}, spread=True).drop(SPREAD)
+    df, _, blocked = _feed_series(spark, folder, ["current_hosp"], block_rows, 0)
+    outputs = {"current_hospInterp": "current_hosp"}
+    if blocked:
+        df = interpolate_blocked(df, KEYS, outputs, blocked, 0)
+    else:
+        df = interpolate_linear(df, KEYS, ORDER, outputs, spread=True)
+    return _finish(df, blocked, ["area_code", "date", "ingested_at", "current_hosp", "current_hospInterp"])
 
 
-def running_total_job(spark: SparkSession, folder: str) -> DataFrame:
+def running_total_job(spark: SparkSession, folder: str, block_rows: int | None = None) -> DataFrame:
     """Cumulative new hospitalisations per area."""
-    df = add_null_spread(_feed(spark, folder).select("area_code", "date", "ingested_at", "new_hosp"), KEYS, ORDER)
-    total = running_total_expr(KEYS, ORDER, "new_hosp", spread=True).cast("double")
-    return df.withColumn("cumul_new_hosp", total).drop(SPREAD)
+    df, _, blocked = _feed_series(spark, folder, ["new_hosp"], block_rows, 0)
+    if blocked:
+        df = running_total_blocked(df, KEYS, "new_hosp", "cumul_new_hosp")
+    else:
+        df = df.withColumn("cumul_new_hosp", running_total_expr(KEYS, ORDER, "new_hosp", spread=True))
+    df = df.withColumn("cumul_new_hosp", F.col("cumul_new_hosp").cast("double"))
+    return _finish(df, blocked, ["area_code", "date", "ingested_at", "new_hosp", "cumul_new_hosp"])
 
 
 def per_capita_rate_job(spark: SparkSession, folder: str) -> DataFrame:

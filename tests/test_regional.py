@@ -45,3 +45,31 @@ def test_indicators_in_blocks_match_reference_sql(spark, scale, block_rows):
     folder = scale_folder(scale)
     df = R.regional_indicators(read_table(spark, folder, "regional_daily"), read_table(spark, folder, "area_population"), block_rows=block_rows)
     assert_matches_sql(df, folder, R.REGIONAL_INDICATORS_SQL)
+
+
+BLOCKED = [
+    (R.series_diff_job, R.SERIES_DIFF_SQL),
+    (R.rolling_mean_job, R.ROLLING_MEAN_SQL),
+    (R.interpolate_linear_job, R.INTERPOLATE_LINEAR_SQL),
+    (R.running_total_job, R.RUNNING_TOTAL_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", BLOCKED, ids=[c[0].__name__ for c in BLOCKED])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_series_jobs_in_blocks_match_reference_sql(spark, scale, job, sql):
+    from tests.conftest import scale_folder
+
+    folder = scale_folder(scale)
+    assert_matches_sql(job(spark, folder, block_rows=23), folder, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_incidence_in_blocks_matches_reference_sql(spark, scale):
+    from tests.conftest import scale_folder
+
+    from caseflow.sources.tables import read_table
+
+    folder = scale_folder(scale)
+    df = R.regional_incidence_7d(read_table(spark, folder, "regional_daily"), read_table(spark, folder, "area_population"), block_rows=11)
+    assert_matches_sql(df, folder, R.REGIONAL_INCIDENCE_7D_SQL)
