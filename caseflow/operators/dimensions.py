@@ -4,9 +4,7 @@ Dimension tables (populations per area, the ISO code list, wanted
 countries) are joined with an ordinary equi-join.  Catalyst broadcasts a side
 only when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``
 (and AQE re-checks with runtime sizes), so a dimension that grows past the
-limit falls back to a shuffle join instead of overwhelming executors.  The ISO
-code list has a fixed size (one row per country), so it is broadcast
-explicitly.
+limit falls back to a shuffle join instead of overwhelming executors.
 """
 
 from __future__ import annotations
@@ -63,9 +61,7 @@ def translate_codes(
     A non-NULL code that is not in the code table stops the job with an
     error; a NULL code gives NULL.
     """
-    table = F.broadcast(
-        codes.select(normalise_code(source).alias("__code_key"), F.col(target).alias("__code_value"))
-    )
+    table = codes.select(normalise_code(source).alias("__code_key"), F.col(target).alias("__code_value"))
     joined = df.join(table, normalise_code(code_col) == F.col("__code_key"), "left")
     missing = F.col(code_col).isNotNull() & F.col("__code_value").isNull()
     checked = F.when(

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 # How many window partitions rows with a NULL key are spread over.
 NULL_KEY_SPREAD = 1024
+# Tiebreak column and seed for range partitioning rows equal in their order.
+TIE = "__tiebreak"
+RANDOM_SEED = 20200225
 # Column holding the spread bucket of NULL-key rows (0 for keyed rows).
 SPREAD = "__null_key_spread"
 
@@ -192,10 +195,13 @@ def row_index(df: DataFrame, order: Sequence[Column], name: str = "index") -> Da
     checkpoint_root(df.sparkSession)
     spark = df.sparkSession
     n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    # Rows equal in every order column are interchangeable; a seeded random
+    # tiebreak lets the range partitioner split even a mass of them.
+    ordered = [*order, F.col(TIE)]
+    ranged = df.withColumn(TIE, F.rand(RANDOM_SEED)).repartitionByRange(n_parts, *ordered).sortWithinPartitions(*ordered)
     ranged = ranged.withColumns(
         {"__part": F.spark_partition_id(), "__mono": F.monotonically_increasing_id()}
-    ).checkpoint(eager=True)
+    ).drop(TIE).checkpoint(eager=True)
     sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.withColumn(
         "__offset",
@@ -235,11 +241,13 @@ def block_series(df: DataFrame, keys: Sequence[str], order: Sequence[str], block
     spark = df.sparkSession
     checkpoint_root(spark)
     n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [F.col(c).asc_nulls_last() for c in order]
+    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [F.col(c).asc_nulls_last() for c in order] + [F.col(TIE)]
     ranged = (
-        df.repartitionByRange(n_parts, *sort_cols)
+        df.withColumn(TIE, F.rand(RANDOM_SEED))
+        .repartitionByRange(n_parts, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumns({"__part": F.spark_partition_id(), "__mono": F.monotonically_increasing_id()})
+        .drop(TIE)
         .checkpoint(eager=True)
     )
     parts = ranged.groupBy(*keys, "__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__mono").alias("__first"))

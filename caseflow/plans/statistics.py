@@ -18,7 +18,7 @@ from caseflow.functions.dates import DAY_MONTH_YEAR, MONTH_DAY_SHORT_YEAR, YEAR_
 from caseflow.functions.numbers import strict_number
 from caseflow.operators.keys import keep_first
 from caseflow.operators.reshape import explode_history, pivot_mean, union_append
-from caseflow.operators.series import rolling_mean_expr
+from caseflow.operators.series import HALO, block_series, block_window, longest_series, rolling_mean_expr
 from caseflow.session import scratch_path
 from caseflow.sources.tables import read_table
 from caseflow.sources.versioned import read_current, replace_table
@@ -29,6 +29,8 @@ WEEKLY_MISSING = "           ."
 YEARLY_MISSING = "..."
 OUTCOMES = ["Negative", "Positive"]
 REFERENCE_ROW_CAP = 1460
+# A series longer than this is computed in blocks of this many rows.
+HOT_SERIES_ROWS = 2_000_000
 
 
 def _replace(spark: SparkSession, df: DataFrame, label: str, table_root: str | None) -> DataFrame:
@@ -40,10 +42,12 @@ def _replace(spark: SparkSession, df: DataFrame, label: str, table_root: str | N
 # -- weekly deaths -----------------------------------------------------------
 
 
-def weekly_mortality(weekly: DataFrame) -> DataFrame:
+def weekly_mortality(weekly: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Weekly deaths per area and age band with a 12-week trailing mean.
 
     A series is one (area, age band) ordered by week end, then source line.
+    Repeated lines stay, so a series whose repeats make it hot (longer than
+    ``HOT_SERIES_ROWS``) is computed in blocks; ``block_rows`` forces a layout.
     """
     rows = weekly.select(
         "line_no",
@@ -57,7 +61,14 @@ def weekly_mortality(weekly: DataFrame) -> DataFrame:
         "lower_bound",
         "upper_bound",
     )
-    return rows.withColumn("deathsfilt", rolling_mean_expr(["area_code", "Age"], ["Date", "line_no"], "deaths", 12))
+    keys, order = ["area_code", "Age"], ["Date", "line_no"]
+    if block_rows is None:
+        block_rows = HOT_SERIES_ROWS if longest_series(rows, keys) > HOT_SERIES_ROWS else 0
+    if not block_rows:
+        return rows.withColumn("deathsfilt", rolling_mean_expr(keys, order, "deaths", 12))
+    laid_out = block_series(rows, keys, order, block_rows, 11)
+    mean = rolling_mean_expr(keys, order, "deaths", 12, window=block_window(keys))
+    return laid_out.withColumn("deathsfilt", mean).where(~F.col(HALO)).select(*rows.columns, "deathsfilt")
 
 
 def weekly_mortality_job(

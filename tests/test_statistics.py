@@ -38,3 +38,12 @@ def test_csv_export_round_trip(spark, scale):
 
     folder = scale_folder(scale)
     assert_matches_sql(exports.csv_sink_job(spark, folder), folder, exports.CSV_SINK_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_weekly_mortality_in_blocks(spark, scale):
+    from caseflow.sources.tables import read_table
+
+    folder = scale_folder(scale)
+    df = S.weekly_mortality(read_table(spark, folder, "weekly_deaths"), block_rows=17)
+    assert_matches_sql(df, folder, S.WEEKLY_MORTALITY_SQL)
