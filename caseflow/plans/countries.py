@@ -268,6 +268,26 @@ def tracker_alignment_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return tracker_alignment_check(_tracker(spark, folder))
 
 
+def tracker_revision_drops(tracker: DataFrame) -> DataFrame:
+    """Days on which a tracker location's cumulative total falls below the previous day's.
+
+    Per (metric, country_code, province) the latest entry counts; a
+    repeated day keeps its last entry.  Cumulative totals should never
+    fall, so each row is a correction the source made (or an error).
+    """
+    days = history_by_day(latest_entries(tracker).select("metric", *LOCATION, "history"), ["metric", *LOCATION])
+    by_date = Window.partitionBy("metric", *LOCATION).orderBy("date")
+    days = days.withColumn("previous_total", F.lag("total").over(by_date))
+    drops = days.where(F.col("total") < F.col("previous_total"))
+    return drops.select(
+        "metric", *LOCATION, "date", "previous_total", "total", (F.col("previous_total") - F.col("total")).alias("drop")
+    )
+
+
+def tracker_revision_drops_job(spark: SparkSession, folder: str) -> DataFrame:
+    return tracker_revision_drops(_tracker(spark, folder))
+
+
 # -- knowledge base and code list --------------------------------------------
 
 
@@ -495,3 +515,21 @@ SELECT doc_pos, metric, country_code, country_code AS pop_code, province, histor
 UNION ALL
 SELECT doc_pos, metric, country_code || '2', country_code, province, history FROM chosen
 """
+
+TRACKER_REVISION_DROPS_SQL = """
+WITH latest AS (
+  SELECT * FROM tracker_locations QUALIFY row_number() OVER (PARTITION BY metric, country_code, province ORDER BY doc_pos DESC) = 1
+), days AS (
+  SELECT l.metric, l.country_code, l.province, l.history[u.i].day AS day, l.history[u.i].total AS total, u.i AS pos
+  FROM latest l, LATERAL (SELECT unnest(range(1, len(l.history) + 1)) AS i) u
+), per_day AS (
+  SELECT metric, country_code, province,
+    make_date(2000 + CAST(split_part(day, '/', 3) AS INT), CAST(split_part(day, '/', 1) AS INT), CAST(split_part(day, '/', 2) AS INT)) AS date,
+    arg_max(total, pos) AS total
+  FROM days GROUP BY metric, country_code, province, day
+), ordered AS (
+  SELECT *, lag(total) OVER (PARTITION BY metric, country_code, province ORDER BY date) AS previous_total FROM per_day
+)
+SELECT metric, country_code, province, date, previous_total, total, previous_total - total AS drop
+FROM ordered WHERE total < previous_total
+"""

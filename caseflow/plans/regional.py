@@ -17,7 +17,7 @@ shuffle of the feed:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.dates import truncate_to_second
@@ -414,6 +414,59 @@ def approx_reporting_areas_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_reporting_areas(_feed(spark, folder))
 
 
+def regional_weekly_incidence(daily: DataFrame, population: DataFrame) -> DataFrame:
+    """New cases over the last 7 calendar days per 100,000, per area and report date.
+
+    Works on the current state of the feed (latest revision per area and
+    date), so repeats and superseded revisions do not count twice.  Daily
+    new cases are the change of the cumulative count from the previous
+    reported date (0 on the first date or when either count is missing);
+    the weekly sum covers the dates from 6 days before up to the date, so
+    missing report days simply contribute nothing.  A calendar frame, unlike
+    the 7-row mean.
+    """
+    current = latest_regional_revision(daily).select("area_code", "date", "ncumul_conf")
+    df = lookup_join(current, area_populations(population), "area_code", [POP])
+    by_date = Window.partitionBy("area_code").orderBy("date")
+    df = df.withColumn("new_conf", F.coalesce(F.col("ncumul_conf") - F.lag("ncumul_conf").over(by_date), F.lit(0.0)))
+    week = Window.partitionBy("area_code").orderBy(F.unix_date("date")).rangeBetween(-6, Window.currentRow)
+    df = df.withColumns({"new_conf_7days": F.sum("new_conf").over(week), "report_days_7days": F.count(F.lit(1)).over(week)})
+    return df.select(
+        "area_code",
+        "date",
+        "new_conf",
+        "new_conf_7days",
+        per_capita(PER_100K, POP, "new_conf_7days").alias("incidence_7days_per100k"),
+        F.col("report_days_7days").cast("long"),
+    )
+
+
+def regional_weekly_incidence_job(spark: SparkSession, folder: str) -> DataFrame:
+    return regional_weekly_incidence(_feed(spark, folder), _population(spark, folder))
+
+
+def country_hospital_load(daily: DataFrame) -> DataFrame:
+    """Daily hospital, ICU and ventilator occupancy summed over each country's areas.
+
+    Uses the latest revision of each area's report; an area counts towards
+    a measure only where it reported a value.
+    """
+    current = latest_regional_revision(daily).where(F.col("country_code").isNotNull())
+    return current.groupBy("country_code", "date").agg(
+        F.count(F.lit(1)).alias("reporting_areas"),
+        F.sum("current_hosp").alias("current_hosp"),
+        F.count("current_hosp").alias("hosp_areas"),
+        F.sum("current_icu").alias("current_icu"),
+        F.count("current_icu").alias("icu_areas"),
+        F.sum("current_vent").alias("current_vent"),
+        F.count("current_vent").alias("vent_areas"),
+    )
+
+
+def country_hospital_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    return country_hospital_load(_feed(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over
 # tables registered under their own names.
 
@@ -610,3 +663,33 @@ WINDOW f AS ({ordered} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 
 
 REGIONAL_INDICATORS_SQL = _indicators_sql()
+
+REGIONAL_WEEKLY_INCIDENCE_SQL = """
+WITH current AS (
+  SELECT area_code, date, ncumul_conf FROM regional_daily WHERE area_code IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY area_code, date ORDER BY ingested_at DESC) = 1
+), diffs AS (
+  SELECT c.area_code, c.date, coalesce(c.ncumul_conf - lag(c.ncumul_conf) OVER (PARTITION BY c.area_code ORDER BY c.date), 0.0) AS new_conf,
+    p.population_thousands * 1000.0 AS pop
+  FROM current c LEFT JOIN area_population p ON c.area_code = p.area_code
+), weeks AS (
+  SELECT *, sum(new_conf) OVER w AS new_conf_7days, count(*) OVER w AS report_days_7days
+  FROM diffs WINDOW w AS (PARTITION BY area_code ORDER BY date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+)
+SELECT area_code, date, new_conf, new_conf_7days,
+  CASE WHEN pop IS NULL OR pop = 0 THEN NULL ELSE (100000.0 / pop) * new_conf_7days END AS incidence_7days_per100k,
+  report_days_7days::BIGINT AS report_days_7days
+FROM weeks
+"""
+
+COUNTRY_HOSPITAL_LOAD_SQL = """
+WITH current AS (
+  SELECT * FROM regional_daily WHERE area_code IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY area_code, date ORDER BY ingested_at DESC) = 1
+)
+SELECT country_code, date, count(*)::BIGINT AS reporting_areas,
+  sum(current_hosp) AS current_hosp, count(current_hosp)::BIGINT AS hosp_areas,
+  sum(current_icu) AS current_icu, count(current_icu)::BIGINT AS icu_areas,
+  sum(current_vent) AS current_vent, count(current_vent)::BIGINT AS vent_areas
+FROM current WHERE country_code IS NOT NULL GROUP BY country_code, date
+"""

@@ -22,6 +22,7 @@ CASES = [
     (C.take_while_valid_job, C.TAKE_WHILE_VALID_SQL),
     (C.overlay_series_job, C.OVERLAY_SERIES_SQL),
     (C.clone_series_job, C.CLONE_SERIES_SQL),
+    (C.tracker_revision_drops_job, C.TRACKER_REVISION_DROPS_SQL),
 ]
 
 

@@ -22,6 +22,8 @@ CASES = [
     (R.regional_population_misses_job, R.REGIONAL_POPULATION_MISSES_SQL),
     (R.regional_feed_quality_job, R.REGIONAL_FEED_QUALITY_SQL),
     (R.regional_indicators_job, R.REGIONAL_INDICATORS_SQL),
+    (R.regional_weekly_incidence_job, R.REGIONAL_WEEKLY_INCIDENCE_SQL),
+    (R.country_hospital_load_job, R.COUNTRY_HOSPITAL_LOAD_SQL),
 ]
 
 
