@@ -68,11 +68,10 @@ def overlay_series(
     overlaid value is that date's total (its last row if several); after the
     overlay's last date, its last total; on any other date, 0.
     """
-    on_date = overlay.groupBy(*keys, date).agg(F.max_by("total", "row_no").alias("__total"))
-    ends = overlay.groupBy(*keys).agg(
-        F.max(date).alias("__last_date"), F.max_by("total", "row_no").alias("__last_total")
-    )
-    joined = base.join(on_date, on=[*keys, date], how="left").join(ends, on=list(keys), how="left")
+    on_date = overlay.groupBy(*keys, date).agg(F.max_by("total", "row_no").alias("__total"), F.max("row_no").alias("__row"))
+    # The overall ends derive from the per-date rows, so the overlay is read once.
+    ends = on_date.groupBy(*keys).agg(F.max(date).alias("__last_date"), F.max_by("__total", "__row").alias("__last_total"))
+    joined = base.join(on_date.drop("__row"), on=[*keys, date], how="left").join(ends, on=list(keys), how="left")
     overlaid = F.coalesce(
         F.col("__total"),
         F.when(F.col(date) > F.col("__last_date"), F.col("__last_total")),

@@ -190,12 +190,42 @@ def country_indicators(series: DataFrame, population: DataFrame) -> DataFrame:
 
 
 def country_series(tracker: DataFrame, codes: DataFrame, sheets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Base series of the wanted countries plus their corrected clones."""
+    """Base series of the wanted countries plus their corrected clones, in one pass over the base.
+
+    Each base row meets its workbook's overlay facts once and is expanded
+    into the original row and, where the country has a workbook, its clone,
+    so the tracker histories are exploded and paired only once.
+    """
     base = base_series(tracker, wanted)
-    originals = base.select(
+    overlay = overlay_totals(sheets).select("alpha3", "row_no", "date", "total")
+    on_date = overlay.groupBy("alpha3", "date").agg(
+        F.max_by("total", "row_no").alias("__total"), F.max("row_no").alias("__row")
+    )
+    ends = on_date.groupBy("alpha3").agg(
+        F.max("date").alias("__last_date"), F.max_by("__total", "__row").alias("__last_total")
+    )
+    books = sheets.select(book_country().alias("alpha3")).distinct().withColumn("__has_book", F.lit(True))
+    joined = (
+        base.join(books, "alpha3", "left")
+        .join(on_date.drop("__row"), ["alpha3", "date"], "left")
+        .join(ends, "alpha3", "left")
+    )
+    overlaid = F.coalesce(F.col("__total"), F.when(F.col("date") > F.col("__last_date"), F.col("__last_total")), F.lit(0))
+    original = F.struct(
         F.col("alpha3").alias("countrycode"), F.col("alpha3").alias("country_code_for_pop"), "date", "confirmed", "deaths"
     )
-    return originals.unionByName(corrected_death_series(base, sheets))
+    clone = F.when(
+        F.col("__has_book"),
+        F.struct(
+            F.concat(F.upper(F.col("country_code")), F.lit("2")).alias("countrycode"),
+            F.col("alpha3").alias("country_code_for_pop"),
+            "date",
+            "confirmed",
+            overlaid.cast("long").alias("deaths"),
+        ),
+    )
+    rows = joined.select(F.explode(F.filter(F.array(original, clone), lambda r: r.isNotNull())).alias("r"))
+    return rows.select("r.*")
 
 
 def country_indicators_job(spark: SparkSession, folder: str, wanted: Iterable[str] | DataFrame, table_root: str | None = None) -> DataFrame:
