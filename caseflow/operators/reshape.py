@@ -41,11 +41,25 @@ def history_by_day(locations: DataFrame, keys: Sequence[str]) -> DataFrame:
     return last.withColumn("date", parse_date("day", MONTH_DAY_SHORT_YEAR))
 
 
-def align_series(confirmed: DataFrame, deaths: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair confirmed and deaths totals by location and day; unpaired days are dropped."""
-    c = history_by_day(confirmed, keys).withColumnRenamed("total", "confirmed")
-    d = history_by_day(deaths, keys).withColumnRenamed("total", "deaths").drop("date")
-    return c.join(d, on=[*keys, "day"], how="inner")
+def align_series(entries: DataFrame, keys: Sequence[str], first: str = "confirmed", second: str = "deaths") -> DataFrame:
+    """Pair two metrics' totals by location and day; days missing from either are dropped.
+
+    ``entries`` holds one entry per (metric, keys) with its history.  Both
+    metrics' histories are exploded in one pass and paired by one
+    aggregation per (keys, day), with no join between the two histories; a
+    day repeated within a history keeps its last entry.  Output columns:
+    keys, day, date, ``first``, ``second``.
+    """
+    rows = explode_history(entries.where(F.col("metric").isin(first, second)), [*keys, "metric"])
+    aggs = []
+    for metric in (first, second):
+        mine = F.col("metric") == metric
+        aggs += [
+            F.max_by(F.when(mine, F.col("total")), F.when(mine, F.col("pos"))).alias(metric),
+            F.max(mine.cast("int")).alias(f"__has_{metric}"),
+        ]
+    paired = rows.groupBy(*keys, "day").agg(*aggs).where((F.col(f"__has_{first}") == 1) & (F.col(f"__has_{second}") == 1))
+    return paired.select(*keys, "day", parse_date("day", MONTH_DAY_SHORT_YEAR).alias("date"), first, second)
 
 
 def clone_series(df: DataFrame, key: str, selected: DataFrame, new_key: str) -> DataFrame:

@@ -82,9 +82,7 @@ def base_series(tracker: DataFrame, wanted: DataFrame) -> DataFrame:
     entries = whole_country_entries(tracker).join(
         wanted.select(F.col("alpha2").alias("country_code"), "alpha3"), "country_code", "inner"
     )
-    confirmed = entries.where(F.col("metric") == "confirmed")
-    deaths = entries.where(F.col("metric") == "deaths")
-    paired = align_series(confirmed.select("country_code", "alpha3", "history"), deaths.select("country_code", "alpha3", "history"), ["country_code", "alpha3"])
+    paired = align_series(entries.select("metric", "country_code", "alpha3", "history"), ["country_code", "alpha3"])
     return paired.select("country_code", "alpha3", "date", "confirmed", "deaths")
 
 
@@ -267,10 +265,8 @@ def explode_history_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def align_series_job(spark: SparkSession, folder: str) -> DataFrame:
-    entries = latest_entries(_tracker(spark, folder))
-    confirmed = entries.where(F.col("metric") == "confirmed").select(*LOCATION, "history")
-    deaths = entries.where(F.col("metric") == "deaths").select(*LOCATION, "history")
-    return align_series(confirmed, deaths, LOCATION).select(*LOCATION, "date", "confirmed", "deaths")
+    entries = latest_entries(_tracker(spark, folder)).select("metric", *LOCATION, "history")
+    return align_series(entries, LOCATION).select(*LOCATION, "date", "confirmed", "deaths")
 
 
 def tracker_alignment_check(tracker: DataFrame) -> DataFrame:
