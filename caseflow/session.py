@@ -51,8 +51,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    If neither is set, creates a private folder and registers it, which is
-    only appropriate for single-machine runs.
+    If neither is set, a local-mode session gets a private folder registered
+    (tests, a laptop); a cluster session is refused, since executors could
+    not share a folder on the driver's disk.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
@@ -60,6 +61,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc._jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder every executor shares; "
+                "a driver-local temporary folder cannot hold checkpoints on a cluster"
+            )
         root = tempfile.mkdtemp(prefix="caseflow-checkpoint-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if sc._jsc.sc().getCheckpointDir().isEmpty():
