@@ -75,3 +75,43 @@ def test_incidence_in_blocks_matches_reference_sql(spark, scale):
     folder = scale_folder(scale)
     df = R.regional_incidence_7d(read_table(spark, folder, "regional_daily"), read_table(spark, folder, "area_population"), block_rows=11)
     assert_matches_sql(df, folder, R.REGIONAL_INCIDENCE_7D_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_quantiles_have_ranks_within_tolerance(spark, scale):
+    """Each approximate quantile is a value whose rank lies within 1% of n of the exact rank."""
+    import math
+
+    from tests.conftest import scale_folder
+    from tests.oracle import duckdb_over
+
+    folder = scale_folder(scale)
+    values = duckdb_over(folder).sql(
+        f"SELECT date, new_confper100kfilt7d AS v FROM ({R.REGIONAL_INCIDENCE_7D_SQL}) WHERE new_confper100kfilt7d IS NOT NULL"
+    ).fetchall()
+    by_date: dict = {}
+    for d, v in values:
+        by_date.setdefault(d, []).append(v)
+    got = {r["date"]: r for r in R.approx_incidence_quantiles_job(spark, folder).collect()}
+    assert set(got) == set(by_date)
+    for d, vals in by_date.items():
+        vals.sort()
+        n = len(vals)
+        assert got[d]["n"] == n
+        for q, name in ((0.5, "p50"), (0.9, "p90")):
+            target, slack = math.ceil(q * n), 0.01 * n
+            ranks = [i + 1 for i, v in enumerate(vals) if v == pytest.approx(got[d][name], rel=1e-12)]
+            assert any(abs(r - target) <= slack for r in ranks), (d, name, got[d][name])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_reporting_areas_within_five_percent(spark, scale):
+    from tests.conftest import scale_folder
+    from tests.oracle import duckdb_over
+
+    folder = scale_folder(scale)
+    exact = dict(duckdb_over(folder).sql("SELECT date, count(DISTINCT area_code) FROM regional_daily GROUP BY date").fetchall())
+    got = {r["date"]: r["areas"] for r in R.approx_reporting_areas_job(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for d, n in exact.items():
+        assert abs(got[d] - n) <= 0.05 * n, (d, got[d], n)
