@@ -71,6 +71,17 @@ def weekly_mortality(weekly: DataFrame, block_rows: int | None = None) -> DataFr
     return laid_out.withColumn("deathsfilt", mean).where(~F.col(HALO)).select(*rows.columns, "deathsfilt")
 
 
+def newest_weekly_export_link(spark: SparkSession, folder: str) -> str:
+    """The download link of the newest export, found by following the portal pages."""
+    from caseflow.plans.portal import newest_download_links
+
+    links = newest_download_links(read_table(spark, folder, "portal_pages"))
+    first = links.where(F.col("download_link").isNotNull()).orderBy("page_id").select("download_link").first()
+    if first is None:
+        raise FileNotFoundError("no portal page links to a weekly deaths export")
+    return first["download_link"]
+
+
 def weekly_mortality_job(
     spark: SparkSession,
     folder: str,
@@ -79,20 +90,13 @@ def weekly_mortality_job(
 ) -> DataFrame:
     """Rebuild the weekly mortality table from the newest export.
 
-    With ``fetch``, the newest export's link is found by following the
-    portal pages and ``fetch`` maps it to the landed export.  Without it, the
-    landed ``weekly_deaths`` table is the newest export.
+    The newest export's link is found by following the portal pages, and
+    ``fetch`` maps that link to the landed export.  Files are landed before
+    jobs run, so by default every link maps to the landed ``weekly_deaths``
+    table.
     """
-    if fetch is None:
-        export = read_table(spark, folder, "weekly_deaths")
-    else:
-        from caseflow.plans.portal import newest_download_links
-
-        links = newest_download_links(read_table(spark, folder, "portal_pages"))
-        first = links.where(F.col("download_link").isNotNull()).orderBy("page_id").select("download_link").first()
-        if first is None:
-            raise FileNotFoundError("no portal page links to a weekly export")
-        export = fetch(first["download_link"])
+    link = newest_weekly_export_link(spark, folder)
+    export = fetch(link) if fetch is not None else read_table(spark, folder, "weekly_deaths")
     return _replace(spark, weekly_mortality(export), "weekly_mortality", table_root)
 
 

@@ -31,3 +31,19 @@ CASES = [
 def test_matches_reference_sql(spark, scale, job, sql):
     folder = scale_folder(scale)
     assert_matches_sql(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("wanted", [["xx"], ["CH", " zz "]])
+def test_unknown_wanted_code_stops_the_job(spark, wanted):
+    folder = scale_folder("sf0.01")
+    with pytest.raises(Exception, match="unknown country code"):
+        C.country_info_job(spark, folder, wanted).collect()
+
+
+def test_wanted_codes_ignore_case_and_spaces(spark):
+    folder = scale_folder("sf0.01")
+    from caseflow.operators.dimensions import wanted_alpha3
+    from caseflow.sources.tables import read_table
+
+    got = wanted_alpha3(spark, [" qz", "QZ ", "qZ"], read_table(spark, folder, "country_codes")).collect()
+    assert [(r["alpha2"], r["alpha3"]) for r in got] == [("QZ", "QZR")]
