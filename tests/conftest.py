@@ -26,7 +26,7 @@ def spark():
     from caseflow.session import build_session
 
     session = build_session(
-        master="local[4]",
+        master="local[*]",
         app_name="caseflow-tests",
         shuffle_partitions=8,
         extra_conf={
