@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.dates import MONTH_DAY_SHORT_YEAR, parse_date
@@ -72,26 +72,38 @@ def clone_series(df: DataFrame, key: str, selected: DataFrame, new_key: str) ->
     return df.unionByName(copies.select(*df.columns))
 
 
+def overlay_facts(overlay: DataFrame, keys: Sequence[str], date: str) -> tuple[DataFrame, DataFrame]:
+    """What an overlay says per date and at its end.
+
+    ``overlay`` holds (keys, date, total, row_no): a second source's running
+    total in its own row order.  Returns (keys, date, __total), the total of
+    each date's last row, and (keys, __last_date, __last_total), the last
+    date and the last row's total.  The ends derive from the per-date rows,
+    so the overlay is read once.
+    """
+    on_date = overlay.groupBy(*keys, date).agg(F.max_by("total", "row_no").alias("__total"), F.max("row_no").alias("__row"))
+    ends = on_date.groupBy(*keys).agg(F.max(date).alias("__last_date"), F.max_by("__total", "__row").alias("__last_total"))
+    return on_date.drop("__row"), ends
+
+
+def overlaid_value(date: str) -> Column:
+    """The overlay's value on a base date, after joining ``overlay_facts``: that date's
+    total, else the last total if the date is after the overlay's end, else 0."""
+    return F.coalesce(F.col("__total"), F.when(F.col(date) > F.col("__last_date"), F.col("__last_total")), F.lit(0)).cast("long")
+
+
 def overlay_series(
     base: DataFrame, overlay: DataFrame, keys: Sequence[str], date: str, value: str, out: str
 ) -> DataFrame:
     """Replace ``value`` with an overlay source's running total, carried forward.
 
-    ``overlay`` holds (keys, date, total, row_no): a second source's running
-    total in its own row order.  On a base date that the overlay has, the
-    overlaid value is that date's total (its last row if several); after the
-    overlay's last date, its last total; on any other date, 0.
+    On a base date that the overlay has, the overlaid value is that date's
+    total (its last row if several); after the overlay's last date, its last
+    total; on any other date, 0.
     """
-    on_date = overlay.groupBy(*keys, date).agg(F.max_by("total", "row_no").alias("__total"), F.max("row_no").alias("__row"))
-    # The overall ends derive from the per-date rows, so the overlay is read once.
-    ends = on_date.groupBy(*keys).agg(F.max(date).alias("__last_date"), F.max_by("__total", "__row").alias("__last_total"))
-    joined = base.join(on_date.drop("__row"), on=[*keys, date], how="left").join(ends, on=list(keys), how="left")
-    overlaid = F.coalesce(
-        F.col("__total"),
-        F.when(F.col(date) > F.col("__last_date"), F.col("__last_total")),
-        F.lit(0),
-    ).cast("long")
-    return joined.withColumn(out, overlaid).drop("__total", "__last_date", "__last_total")
+    on_date, ends = overlay_facts(overlay, keys, date)
+    joined = base.join(on_date, on=[*keys, date], how="left").join(ends, on=list(keys), how="left")
+    return joined.withColumn(out, overlaid_value(date)).drop("__total", "__last_date", "__last_total")
 
 
 def sheet_running_total(rows: DataFrame, book: str, order: str, cell: str, out: str = "total") -> DataFrame:

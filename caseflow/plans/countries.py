@@ -24,7 +24,14 @@ from caseflow.functions.numbers import per_capita, strict_number
 from caseflow.operators.dimensions import code_list, lookup_join, translate_codes, wanted_alpha3
 from caseflow.operators.graph import countries_with_city, population_dimension, triple_pattern_join
 from caseflow.operators.keys import keep_last
-from caseflow.operators.reshape import align_series, explode_history, history_by_day, overlay_series
+from caseflow.operators.reshape import (
+    align_series,
+    explode_history,
+    history_by_day,
+    overlaid_value,
+    overlay_facts,
+    overlay_series,
+)
 from caseflow.operators.series import diff_expr, rolling_mean_expr, running_total_expr
 from caseflow.operators.sheets import daily_sheet_rows
 from caseflow.session import scratch_path
@@ -195,20 +202,10 @@ def country_series(tracker: DataFrame, codes: DataFrame, sheets: DataFrame, want
     so the tracker histories are exploded and paired only once.
     """
     base = base_series(tracker, wanted)
-    overlay = overlay_totals(sheets).select("alpha3", "row_no", "date", "total")
-    on_date = overlay.groupBy("alpha3", "date").agg(
-        F.max_by("total", "row_no").alias("__total"), F.max("row_no").alias("__row")
-    )
-    ends = on_date.groupBy("alpha3").agg(
-        F.max("date").alias("__last_date"), F.max_by("__total", "__row").alias("__last_total")
-    )
+    on_date, ends = overlay_facts(overlay_totals(sheets).select("alpha3", "row_no", "date", "total"), ["alpha3"], "date")
     books = sheets.select(book_country().alias("alpha3")).distinct().withColumn("__has_book", F.lit(True))
-    joined = (
-        base.join(books, "alpha3", "left")
-        .join(on_date.drop("__row"), ["alpha3", "date"], "left")
-        .join(ends, "alpha3", "left")
-    )
-    overlaid = F.coalesce(F.col("__total"), F.when(F.col("date") > F.col("__last_date"), F.col("__last_total")), F.lit(0))
+    joined = base.join(books, "alpha3", "left").join(on_date, ["alpha3", "date"], "left").join(ends, "alpha3", "left")
+    overlaid = overlaid_value("date")
     original = F.struct(
         F.col("alpha3").alias("countrycode"), F.col("alpha3").alias("country_code_for_pop"), "date", "confirmed", "deaths"
     )

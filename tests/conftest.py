@@ -26,7 +26,7 @@ def spark():
     from caseflow.session import build_session
 
     session = build_session(
-        master="local[*]",
+        master="local[4]",
         app_name="caseflow-tests",
         shuffle_partitions=8,
         extra_conf={
