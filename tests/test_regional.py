@@ -115,3 +115,20 @@ def test_approx_reporting_areas_within_five_percent(spark, scale):
     assert set(got) == set(exact)
     for d, n in exact.items():
         assert abs(got[d] - n) <= 0.05 * n, (d, got[d], n)
+
+
+@pytest.mark.parametrize("input_parts,shuffle_parts", [(13, 3), (1, 17)])
+def test_indicators_do_not_depend_on_input_order_or_partitions(spark, input_parts, shuffle_parts):
+    from tests.conftest import scale_folder
+
+    from caseflow.sources.tables import read_table
+
+    folder = scale_folder("odd")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_parts))
+    try:
+        daily = read_table(spark, folder, "regional_daily").repartition(input_parts)
+        df = R.regional_indicators(daily, read_table(spark, folder, "area_population"), block_rows=0)
+        assert_matches_sql(df, folder, R.REGIONAL_INDICATORS_SQL)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
