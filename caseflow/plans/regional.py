@@ -467,6 +467,31 @@ def country_hospital_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return country_hospital_load(_feed(spark, folder))
 
 
+def area_reporting_lag(daily: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How late each area's reports arrive: delay from the start of the report date to ingestion.
+
+    Per area: rows, approximate median and 90th percentile of the delay in
+    hours (rank error at most rows / ``accuracy``), the largest delay, and
+    how many rows arrived 2 days or more after the start of their date.
+    Quantile sketches merge across tasks, so a hot area is aggregated
+    partially before the shuffle.
+    """
+    reported = daily.where(F.col("area_code").isNotNull())
+    hours = F.expr("timestampdiff(MICROSECOND, CAST(date AS TIMESTAMP_NTZ), ingested_at)") / 3.6e9
+    delays = reported.select("area_code", hours.alias("delay_hours"))
+    return delays.groupBy("area_code").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile_approx("delay_hours", 0.5, accuracy).alias("p50_delay_hours"),
+        F.percentile_approx("delay_hours", 0.9, accuracy).alias("p90_delay_hours"),
+        F.max("delay_hours").alias("max_delay_hours"),
+        F.sum(F.when(F.col("delay_hours") >= 48, 1).otherwise(0)).cast("long").alias("late_rows"),
+    )
+
+
+def area_reporting_lag_job(spark: SparkSession, folder: str) -> DataFrame:
+    return area_reporting_lag(_feed(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over
 # tables registered under their own names.
 

@@ -132,3 +132,30 @@ def test_indicators_do_not_depend_on_input_order_or_partitions(spark, input_part
         assert_matches_sql(df, folder, R.REGIONAL_INDICATORS_SQL)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_area_reporting_lag_against_exact_delays(spark, scale):
+    """Counts and maxima are exact; the quantiles have ranks within 1% of the exact ones."""
+    import math
+
+    from tests.conftest import scale_folder
+    from tests.oracle import duckdb_over
+
+    folder = scale_folder(scale)
+    rows = duckdb_over(folder).sql(
+        "SELECT area_code, epoch_us(ingested_at - CAST(date AS TIMESTAMP)) / 3.6e9 FROM regional_daily WHERE area_code IS NOT NULL"
+    ).fetchall()
+    by_area: dict = {}
+    for a, h in rows:
+        by_area.setdefault(a, []).append(h)
+    got = {r["area_code"]: r for r in R.area_reporting_lag_job(spark, folder).collect()}
+    assert set(got) == set(by_area)
+    for area, hours in by_area.items():
+        hours.sort()
+        n, r = len(hours), got[area]
+        assert r["rows"] == n and r["max_delay_hours"] == pytest.approx(hours[-1])
+        assert r["late_rows"] == sum(h >= 48 for h in hours)
+        for q, name in ((0.5, "p50_delay_hours"), (0.9, "p90_delay_hours")):
+            ranks = [i + 1 for i, h in enumerate(hours) if h == pytest.approx(r[name], rel=1e-9)]
+            assert any(abs(k - math.ceil(q * n)) <= max(1, 0.01 * n) for k in ranks), (area, name)
