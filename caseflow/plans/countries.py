@@ -26,13 +26,15 @@ from caseflow.operators.graph import countries_with_city, population_dimension,
 from caseflow.operators.keys import keep_last
 from caseflow.operators.reshape import (
     align_series,
+    clone_series,
     explode_history,
     history_by_day,
     overlaid_value,
     overlay_facts,
     overlay_series,
+    sheet_running_total,
 )
-from caseflow.operators.series import diff_expr, rolling_mean_expr, running_total_expr
+from caseflow.operators.series import diff_expr, rolling_mean_expr
 from caseflow.operators.sheets import daily_sheet_rows
 from caseflow.session import scratch_path
 from caseflow.sources.tables import read_table
@@ -103,8 +105,7 @@ def book_country(book_col: str = "book"):
 
 def overlay_totals(sheets: DataFrame) -> DataFrame:
     """Running death totals per workbook: (alpha3, row_no, date, total)."""
-    rows = daily_sheet_rows(sheets, DAILY_DEATHS_SHEET)
-    totals = rows.withColumn("total", running_total_expr(["book"], ["row_no"], "deaths").cast("long"))
+    totals = sheet_running_total(daily_sheet_rows(sheets, DAILY_DEATHS_SHEET), "book", "row_no", "deaths")
     return totals.select(book_country().alias("alpha3"), "book", "row_no", "date", "total")
 
 
@@ -150,15 +151,15 @@ def clone_series_table(tracker: DataFrame, codes: DataFrame, sheets: DataFrame)
     originals = tracker.withColumn("pop_code", F.col("country_code")).select(*cols)
     countries = overlay_countries(codes, sheets).select(F.col("alpha2").alias("country_code"))
     chosen = whole_country_entries(tracker).join(countries, "country_code", "left_semi")
-    copies = chosen.select(
+    selected = chosen.select(
         "doc_pos",
         "metric",
-        F.concat(F.col("country_code"), F.lit("2")).alias("country_code"),
         F.col("country_code").alias("pop_code"),
         "province",
         "history",
+        F.concat(F.col("country_code"), F.lit("2")).alias("__clone_code"),
     )
-    return originals.unionByName(copies)
+    return clone_series(originals, "country_code", selected, "__clone_code")
 
 
 # -- indicators --------------------------------------------------------------
