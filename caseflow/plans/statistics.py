@@ -28,7 +28,8 @@ WEEKLY_MISSING = "           ."
 # The yearly exports mark a missing value with three dots.
 YEARLY_MISSING = "..."
 OUTCOMES = ["Negative", "Positive"]
-REFERENCE_ROW_CAP = 1460
+# Number of export lines the weekly job historically kept; head_rows uses it by default.
+DEFAULT_ROW_CAP = 1460
 # A series longer than this is computed in blocks of this many rows.
 HOT_SERIES_ROWS = 2_000_000
 
@@ -111,7 +112,7 @@ def head_rows(df: DataFrame, n: int, order: str = "line_no") -> DataFrame:
     return df.orderBy(F.col(order).asc()).limit(n)
 
 
-def head_rows_job(spark: SparkSession, folder: str, n: int = REFERENCE_ROW_CAP) -> DataFrame:
+def head_rows_job(spark: SparkSession, folder: str, n: int = DEFAULT_ROW_CAP) -> DataFrame:
     return head_rows(read_table(spark, folder, "weekly_deaths"), n)
 
 
