@@ -268,24 +268,28 @@ def align_series_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tracker_alignment_check(tracker: DataFrame) -> DataFrame:
-    """Locations whose confirmed and deaths histories cover different days."""
-    entries = latest_entries(tracker)
-    days = explode_history(entries, ["metric", *LOCATION]).select("metric", *LOCATION, "day").distinct()
-    per_day = days.groupBy(*LOCATION, "day").agg(
-        F.max(F.when(F.col("metric") == "confirmed", 1).otherwise(0)).alias("c"),
-        F.max(F.when(F.col("metric") == "deaths", 1).otherwise(0)).alias("d"),
-    )
+    """Locations whose confirmed and deaths histories cover different days.
+
+    The latest entries are exploded once, keeping entries with an empty
+    history as one row without a day, so the same aggregation tells which
+    locations have both metrics and how many days each history covers.
+    """
+    entries = latest_entries(tracker).where(F.col("metric").isin("confirmed", "deaths"))
+    days = entries.select("metric", *LOCATION, F.explode_outer("history.day").alias("day")).distinct()
+    confirmed = (F.col("metric") == "confirmed").cast("int")
+    deaths = (F.col("metric") == "deaths").cast("int")
+    per_day = days.groupBy(*LOCATION, "day").agg(F.max(confirmed).alias("c"), F.max(deaths).alias("d"))
+    dated = F.col("day").isNotNull()
     counts = per_day.groupBy(*LOCATION).agg(
-        F.sum("c").cast("long").alias("confirmed_days"),
-        F.sum("d").cast("long").alias("deaths_days"),
-        F.sum(F.col("c") * F.col("d")).cast("long").alias("common_days"),
+        F.max("c").alias("__has_c"),
+        F.max("d").alias("__has_d"),
+        F.sum(F.when(dated, F.col("c")).otherwise(0)).cast("long").alias("confirmed_days"),
+        F.sum(F.when(dated, F.col("d")).otherwise(0)).cast("long").alias("deaths_days"),
+        F.sum(F.when(dated, F.col("c") * F.col("d")).otherwise(0)).cast("long").alias("common_days"),
     )
-    both = entries.where(F.col("metric").isin("confirmed", "deaths")).groupBy(*LOCATION).agg(
-        F.count_distinct("metric").alias("__metrics")
-    ).where(F.col("__metrics") == 2).select(*LOCATION)
-    out = both.join(counts, LOCATION, "left").fillna(0, ["confirmed_days", "deaths_days", "common_days"])
+    both = counts.where((F.col("__has_c") == 1) & (F.col("__has_d") == 1))
     aligned = (F.col("confirmed_days") == F.col("deaths_days")) & (F.col("deaths_days") == F.col("common_days"))
-    return out.select(*LOCATION, "confirmed_days", "deaths_days", "common_days", aligned.alias("aligned"))
+    return both.select(*LOCATION, "confirmed_days", "deaths_days", "common_days", aligned.alias("aligned"))
 
 
 def tracker_alignment_check_job(spark: SparkSession, folder: str) -> DataFrame:

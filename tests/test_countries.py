@@ -47,3 +47,19 @@ def test_wanted_codes_ignore_case_and_spaces(spark):
 
     got = wanted_alpha3(spark, [" qz", "QZ ", "qZ"], read_table(spark, folder, "country_codes")).collect()
     assert [(r["alpha2"], r["alpha3"]) for r in got] == [("QZ", "QZR")]
+
+
+def test_alignment_check_counts_empty_histories(spark):
+    """A location whose deaths history is empty still has both metrics and is not aligned."""
+    from caseflow.sources.tables import TRACKER_LOCATIONS
+
+    rows = [
+        (0, "confirmed", "AA", "Aland", "", None, None, [("1/22/20", 1), ("1/23/20", 2)]),
+        (1, "deaths", "AA", "Aland", "", None, None, []),
+        (2, "confirmed", "BB", "Bland", "", None, None, [("1/22/20", 1)]),
+        (3, "deaths", "BB", "Bland", "", None, None, [("1/22/20", 0)]),
+        (4, "confirmed", "CC", "Cland", "", None, None, [("1/22/20", 1)]),
+    ]
+    tracker = spark.createDataFrame(rows, TRACKER_LOCATIONS)
+    got = sorted(tuple(r) for r in C.tracker_alignment_check(tracker).collect())
+    assert got == [("AA", "", 2, 0, 0, False), ("BB", "", 1, 1, 1, True)]
