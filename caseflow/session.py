@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import types
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -77,3 +79,32 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique path under the checkpoint root for one run's outputs."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession, package: types.ModuleType | None = None) -> None:
+    """Make a Python package importable in Spark's Python workers.
+
+    Steps that run Python on executors (``mapInPandas``, ``applyInPandas``)
+    refer to functions of this package by module name, so the workers must
+    be able to import it wherever they start.  The package's ``.py`` files
+    are zipped once per session on the driver and handed to
+    ``SparkContext.addPyFile``, which distributes them with the job.
+    """
+    import caseflow
+
+    package = package or caseflow
+    sc = spark.sparkContext
+    shipped = getattr(sc, "_shipped_packages", set())
+    if package.__name__ in shipped:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(package.__file__))
+    base = os.path.dirname(pkg_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix=f"{package.__name__}-pyfiles-"), f"{package.__name__}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, base))
+    sc.addPyFile(archive)
+    sc._shipped_packages = shipped | {package.__name__}

@@ -83,3 +83,10 @@ def test_portal_pages_extraction_matches_a_plain_scan(spark, sf001):
     got = {r["page_id"]: (r["has_notice"], r["latest_link"], r["download_link"]) for r in page_links(pages).collect()}
     assert got == expected
     assert any(v[1] for v in got.values()) and any(v[2] for v in got.values())
+
+
+def test_python_steps_ship_the_package_to_workers(spark):
+    """Link extraction registers the package with addPyFile, so workers import it from any folder."""
+    pages = spark.createDataFrame([(1, "https://h.example.test/a.html", "<p>x</p>")], "page_id long, url string, html string")
+    page_links(pages).collect()
+    assert "caseflow" in spark.sparkContext._shipped_packages
