@@ -47,3 +47,19 @@ def test_weekly_mortality_in_blocks(spark, scale):
     folder = scale_folder(scale)
     df = S.weekly_mortality(read_table(spark, folder, "weekly_deaths"), block_rows=17)
     assert_matches_sql(df, folder, S.WEEKLY_MORTALITY_SQL)
+
+
+def test_weekly_mortality_fetches_the_newest_linked_export(spark):
+    from caseflow.sources.tables import read_table
+
+    folder = scale_folder("sf0.01")
+    seen = []
+
+    def fetch(link):
+        seen.append(link)
+        return read_table(spark, folder, "weekly_deaths")
+
+    df = S.weekly_mortality_job(spark, folder, fetch=fetch)
+    assert seen == [S.newest_weekly_export_link(spark, folder)]
+    assert seen[0].startswith("https://")
+    assert df.count() == read_table(spark, folder, "weekly_deaths").count()
