@@ -106,3 +106,17 @@ def test_workbook_cells_shared_strings_custom_dates_and_gaps():
     assert rows[1] == ("daily", 3, [{"column": "A", "text": None, "number": None, "date": dt.date(2020, 3, 7)},
                                     {"column": "C", "text": None, "number": 4.0, "date": None}])
     assert len(rows) == 2
+
+
+def test_compaction_keeps_content_and_later_batches_still_win(spark):
+    from caseflow.streaming.regional_feed import compact
+
+    root = os.path.join(tempfile.mkdtemp(prefix="compact-test-"), "latest")
+    upsert_batch(spark.createDataFrame([_report("A", 1, 8, 1.0), _report("B", 1, 8, 3.0)], REGIONAL_DAILY), 0, root)
+    upsert_batch(spark.createDataFrame([_report("A", 1, 9, 2.0)], REGIONAL_DAILY), 1, root)
+    before = sorted(tuple(r) for r in read_latest_reports(spark, root).collect())
+    compact(spark, root)
+    assert sorted(tuple(r) for r in read_latest_reports(spark, root).collect()) == before
+    upsert_batch(spark.createDataFrame([_report("B", 1, 10, 7.0), _report("A", 1, 7, 0.5)], REGIONAL_DAILY), 2, root)
+    got = sorted((r.area_code, r.ncumul_conf) for r in read_latest_reports(spark, root).collect())
+    assert got == [("A", 2.0), ("B", 7.0)]
