@@ -68,3 +68,19 @@ def test_jobs_without_python_workers(spark, job):
 def test_html_extraction_is_the_python_step(spark):
     ops = operators(portal.html_link_extract_job(spark, scale_folder("sf0.01")))
     assert any("MapInPandas" in op or "PythonMapInArrow" in op for op in ops)
+
+
+def test_blocked_layout_has_no_unpartitioned_window(spark):
+    """In the blocked layout no window gathers all rows into one task.
+
+    An unpartitioned window needs a single-partition exchange, so its absence
+    from the plan shows every window is partitioned (by key and block, or by
+    key over the one-row-per-block summaries).
+    """
+    folder = scale_folder("sf0.01")
+    df = regional.regional_indicators(
+        read_table(spark, folder, "regional_daily"), read_table(spark, folder, "area_population"), block_rows=50
+    )
+    text = "\n".join(plan_lines(df))
+    assert sum(" Window" in op for op in operators(df)) > 0
+    assert "SinglePartition" not in text
