@@ -70,8 +70,9 @@ def test_html_extraction_is_the_python_step(spark):
     assert any("MapInPandas" in op or "PythonMapInArrow" in op for op in ops)
 
 
-def test_blocked_layout_has_no_unpartitioned_window(spark):
-    """In the blocked layout no window gathers all rows into one task.
+@pytest.mark.parametrize("block_rows", [0, 50])
+def test_indicator_layouts_have_no_unpartitioned_window(spark, block_rows):
+    """In either layout no window gathers all rows into one task.
 
     An unpartitioned window needs a single-partition exchange, so its absence
     from the plan shows every window is partitioned (by key and block, or by
@@ -79,7 +80,7 @@ def test_blocked_layout_has_no_unpartitioned_window(spark):
     """
     folder = scale_folder("sf0.01")
     df = regional.regional_indicators(
-        read_table(spark, folder, "regional_daily"), read_table(spark, folder, "area_population"), block_rows=50
+        read_table(spark, folder, "regional_daily"), read_table(spark, folder, "area_population"), block_rows=block_rows
     )
     text = "\n".join(plan_lines(df))
     assert sum(" Window" in op for op in operators(df)) > 0
