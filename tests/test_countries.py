@@ -63,3 +63,15 @@ def test_alignment_check_counts_empty_histories(spark):
     tracker = spark.createDataFrame(rows, TRACKER_LOCATIONS)
     got = sorted(tuple(r) for r in C.tracker_alignment_check(tracker).collect())
     assert got == [("AA", "", 2, 0, 0, False), ("BB", "", 1, 1, 1, True)]
+
+
+def test_translate_codes_fails_on_unknown_and_keeps_null(spark):
+    from caseflow.operators.dimensions import translate_codes
+    from caseflow.sources.tables import read_table
+
+    codes = read_table(spark, scale_folder("sf0.01"), "country_codes")
+    ok = spark.createDataFrame([("a1", " qz"), ("a2", None)], "area_code string, country_code string")
+    assert sorted(tuple(r) for r in translate_codes(ok, "country_code", codes).collect()) == [("a1", " qz", "QZR"), ("a2", None, None)]
+    bad = spark.createDataFrame([("a3", "ZZ")], "area_code string, country_code string")
+    with pytest.raises(Exception, match="unknown country code"):
+        translate_codes(bad, "country_code", codes).collect()
