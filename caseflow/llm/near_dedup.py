@@ -193,6 +193,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
 
 
+def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Drop all but one document of each near-duplicate group, and repeated rows."""
+    extra = near_duplicate_groups(docs, width, percent).where("not kept").select("doc_id").distinct()
+    return docs.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+
+
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups by three-word shingles that overlap by 85 % or more."""
     return near_duplicate_groups(read_corpus(spark, folder, "documents"), width=3, percent=85)

@@ -121,6 +121,23 @@ def find_secrets(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[
     return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
 
 
+def redact_secrets(docs: DataFrame, mark: str = "[secret]", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Write ``mark`` over every secret in ``text``; other columns stay as they are.
+
+    Secrets that overlap are replaced together.
+    """
+    found = join_findings(docs.select("text").distinct(), stored(scan_unseen(docs, rules=rules), "secret-ledger"), rules).where(F.size("findings") > 0)
+    # each secret contributes the text since the last one, then the mark
+    step = """(acc, f) -> named_struct(
+        'parts', if(f.start >= acc.at, concat(acc.parts, array(substring(text, int(acc.at) + 1, int(f.start - acc.at)), mark)), acc.parts),
+        'at', greatest(acc.at, f.end))"""
+    walk = f"aggregate(findings, named_struct('parts', cast(array() as array<string>), 'at', 0L), {step})"
+    clean = found.withColumn("mark", F.lit(mark)).withColumn("walk", F.expr(walk))
+    clean = clean.select("blob", F.expr("concat(array_join(walk.parts, ''), substring(text, int(walk.at) + 1))").alias("redacted"))
+    joined = docs.select(F.struct(*docs.columns).alias("row"), blob_key().alias("blob")).join(clean, "blob", "left")
+    return joined.select(*(F.coalesce("redacted", "row.text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+
+
 def secret_spans_job(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds passwords, access keys and long hexadecimal keys."""
     return find_secrets(read_corpus(spark, folder, "documents"))
