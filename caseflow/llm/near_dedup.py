@@ -23,6 +23,9 @@ from caseflow.llm.symbols import gram_hashes, mix, segments, word_bounds, word_h
 from caseflow.session import ship_package
 
 BANDS, ROWS = 24, 6
+PAIRS_AT_ONCE = 500
+TILE_ROWS = 1_000
+SHARED_AT_ONCE = 4_000_000
 _UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -114,29 +117,85 @@ def sketch(docs: DataFrame, width: int, bands: int = BANDS, rows: int = ROWS) ->
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
+def _all_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingle sets of a whole column as (row, hash), sorted."""
+    parts = [(at, *shingle_sets(data, bounds, width)) for at, data, bounds in segments(texts)]
+    return np.concatenate([np.zeros(0, np.int64), *(d + at for at, d, _ in parts)]), np.concatenate([np.zeros(0, np.uint64), *(h for _, _, h in parts)])
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Keep the pairs whose full shingle sets share ``percent`` of their union."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.num_rows
-            sets = []
-            for name in ("text_a", "text_b"):
-                parts = [(at, *shingle_sets(data, bounds, width)) for at, data, bounds in segments(batch.column(name))]
-                sets.append((np.concatenate([d + at for at, d, _ in parts] or [np.zeros(0, np.int64)]), np.concatenate([h for _, _, h in parts] or [np.zeros(0, np.uint64)])))
-            doc, hashes = np.concatenate([sets[0][0], sets[1][0]]), np.concatenate([sets[0][1], sets[1][1]])
-            order = np.lexsort((hashes, doc))
-            doc, hashes = doc[order], hashes[order]
-            twice = (doc[1:] == doc[:-1]) & (hashes[1:] == hashes[:-1])
-            common = np.bincount(doc[1:][twice], minlength=n)
-            union = np.bincount(doc, minlength=n) - common
-            yield batch.select(["a", "b"]).filter(pa.array((100 * common >= percent * union) & (union > 0)))
+        for whole in batches:
+            for at in range(0, whole.num_rows, PAIRS_AT_ONCE):
+                batch = whole.slice(at, PAIRS_AT_ONCE)
+                n = batch.num_rows
+                doc, hashes = (np.concatenate(x) for x in zip(_all_sets(batch.column("text_a"), width), _all_sets(batch.column("text_b"), width), strict=True))
+                order = np.lexsort((hashes, doc))
+                doc, hashes = doc[order], hashes[order]
+                twice = (doc[1:] == doc[:-1]) & (hashes[1:] == hashes[:-1])
+                common = np.bincount(doc[1:][twice], minlength=n)
+                union = np.bincount(doc, minlength=n) - common
+                yield batch.select(["a", "b"]).filter(pa.array((100 * common >= percent * union) & (union > 0)))
 
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def links_in_tile(table: pa.Table, width: int, percent: int) -> pa.Table:
+    """Links between the strangers and the members of a tile that lie in different components."""
+    doc, hashes = _all_sets(table["text"], width)
+    size = np.bincount(doc, minlength=len(table))
+    ids, component = (table[c].to_numpy() for c in ("doc_id", "component"))
+    stranger = table["stranger"].to_numpy().astype(bool)
+    order = np.argsort(hashes, kind="stable")
+    order = order[~stranger[doc[order]]]
+    known, holder = hashes[order], doc[order]
+    asked = np.flatnonzero(stranger[doc])
+    low, high = np.searchsorted(known, hashes[asked], "left"), np.searchsorted(known, hashes[asked], "right")
+    edge = np.cumsum(high - low)
+    found = [np.zeros((0, 2), np.int64)]
+    at = 0
+    while at < len(asked):
+        # whole strangers at a time, about as many shared shingles as fit in memory
+        end = max(at + 1, int(np.searchsorted(edge, (edge[at - 1] if at else 0) + SHARED_AT_ONCE)))
+        end = int(np.searchsorted(doc[asked], doc[asked[min(end, len(asked)) - 1]], "right"))
+        count = high[at:end] - low[at:end]
+        place = np.repeat(low[at:end], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        pair, common = np.unique(np.repeat(doc[asked[at:end]], count) * len(table) + holder[place], return_counts=True)
+        x, y = pair // len(table), pair % len(table)
+        linked = (100 * common >= percent * (size[x] + size[y] - common)) & (component[x] != component[y])
+        found.append(np.column_stack([ids[x[linked]], ids[y[linked]]]))
+        at = end
+    a, b = np.concatenate(found).T
+    return pa.table({"a": pa.array(a), "b": pa.array(b)})
+
+
+def links_between(placed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Compare each neighbourhood's smaller components with all of it, in tiles.
+
+    ``placed`` has doc_id, hood (no link leaves it) and component.  Most
+    neighbourhoods are one component and cost nothing.  In the others, those
+    outside the largest component are strangers.  A tile holds a block of
+    strangers and a block of members, so no task depends on the size of a
+    neighbourhood, and only links leave a tile, never its pairs.
+    """
+    parts = placed.groupBy("hood", "component").count()
+    hoods = parts.groupBy("hood").agg(F.max_by("component", "count").alias("largest"), F.sum("count").alias("all"), F.max("count").alias("most")).where("`all` > most")
+    inside = placed.join(hoods, "hood").select(
+        "doc_id", "hood", "component", F.expr("component <> largest").alias("outside"),
+        F.expr(f"int(ceil(`all` / {TILE_ROWS}))").alias("wide"), F.expr(f"int(ceil((`all` - most) / {TILE_ROWS}))").alias("high"),
+    )
+    spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    strangers = inside.where("outside").select("doc_id", "hood", "component", F.lit(True).alias("stranger"), own("high").alias("i"), spread("wide").alias("j"))
+    members = inside.select("doc_id", "hood", "component", F.lit(False).alias("stranger"), own("wide").alias("j"), spread("high").alias("i"))
+    rows = strangers.unionByName(members).join(texts, "doc_id")
+    return rows.groupBy("hood", "i", "j").applyInArrow(lambda t: links_in_tile(t, width, percent), "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents connected by shingle sets that overlap by ``percent`` or more.
 
@@ -147,9 +206,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     Texts with equal sets are one node of the graph.  In each band bucket all
     are first compared with the member that shares most buckets with others,
-    usually the original of a group of copies.  Whoever is then still in
-    another component than that member is compared with the bucket's other
-    components, so no link between components is missed.
+    usually the original of a group of copies.  Components that could still be
+    linked are then compared with each other (see ``links_between``), so no
+    link is missed.
 
     A NULL or blank text has no shingles and no links.  A row with a NULL id is
     returned with a NULL component and kept.  Repeated rows are all returned.
@@ -168,23 +227,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     weight = shared.groupBy("doc_id").agg(F.sum("members").alias("weight"))
     centre = shared.join(weight, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", "weight").alias("centre"))
-    near_enough = f"100 * least(n_shingles, other_n) >= {percent} * greatest(n_shingles, other_n)"
     pairs = shared.join(centre, "bucket").where("doc_id <> centre").select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct()
+    pairs = stored(pairs, "candidate-pairs")
     links = stored(confirm(pairs, texts, width, percent), "links")
 
-    grouped = connected_components(links)
-    placed = shared.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    placed = stored(placed.join(centre, "bucket"), "placed")
-    main = placed.where("doc_id = centre").select("bucket", F.col("component").alias("main"))
-    strangers = placed.join(main, "bucket").where("component <> main").select("bucket", "doc_id", "n_shingles", "component")
-    others = placed.where("doc_id <> centre").select("bucket", F.col("doc_id").alias("other"), F.col("n_shingles").alias("other_n"), F.col("component").alias("other_component"))
-    rest = (
-        strangers.join(others, "bucket")
-        .where(f"component <> other_component and {near_enough}")
-        .select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
-        .distinct()
-    )
-    more = confirm(rest, texts, width, percent)
+    # whoever shares a bucket is in one neighbourhood, by way of the bucket's centre
+    hoods = connected_components(pairs).select(F.col("node").alias("doc_id"), F.col("component").alias("hood"))
+    placed = hoods.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    more = links_between(stored(placed, "placed"), texts, width, percent)
     merged = connected_components(links.unionAll(more)).withColumnRenamed("node", "same_as")
     return (
         member.join(merged, "same_as", "left")
