@@ -13,15 +13,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strict_number(text: Column | str, kind: str = "bigint", markers: tuple[str, ...] = ()) -> Column:
+def strict_number(text: Column | str, kind: str = "bigint", markers: tuple[str, ...] = (), blank_is_missing: bool = True) -> Column:
     """Read numeric text, failing the job on anything that is not a number.
 
-    Surrounding white space is ignored.  Empty text and any of ``markers``
-    (compared after trimming) give NULL; NULL stays NULL.
+    Surrounding white space is ignored.  Any of ``markers`` (compared after
+    trimming) gives NULL, and so does blank text unless ``blank_is_missing`` is
+    off; NULL stays NULL.
     """
     trimmed = F.trim(_col(text))
     pattern = WHOLE_NUMBER if kind in ("bigint", "int", "long", "integer") else DECIMAL_NUMBER
-    missing = trimmed.isNull() | (trimmed == "")
+    missing = trimmed.isNull() | ((trimmed == "") & F.lit(blank_is_missing))
     for marker in markers:
         missing = missing | (trimmed == marker.strip())
     bad = F.raise_error(F.concat(F.lit("not a number: '"), trimmed, F.lit("'")))

@@ -26,12 +26,12 @@ def lookup_join(df: DataFrame, dim: DataFrame, key: str, columns: Sequence[str])
 
 def semi_join(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` occurs in ``other`` (exact match, NULL never matches)."""
-    return df.join(other.select(key), on=key, how="left_semi").select(*df.columns)
+    return df.join(other.select(key).distinct(), on=key, how="left_semi").select(*df.columns)
 
 
 def normalise_code(code: Column | str) -> Column:
     col = F.col(code) if isinstance(code, str) else code
-    return F.upper(F.trim(col))
+    return F.upper(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
 
 
 def code_list(spark: SparkSession, codes: Iterable[str] | DataFrame, name: str = "alpha2") -> DataFrame:

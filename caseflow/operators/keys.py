@@ -14,36 +14,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _pick(df: DataFrame, keys: Sequence[str], by: str, largest: bool) -> DataFrame:
-    row = F.struct(*[F.col(c) for c in df.columns])
-    chooser = F.max_by if largest else F.min_by
-    picked = df.groupBy(*keys).agg(chooser(row, F.col(by)).alias("__row"))
-    return picked.select(*[F.col(f"__row.{c}").alias(c) for c in df.columns])
+def _choose(df: DataFrame, keys: Sequence[str], by: str, chooser, extra: Sequence = ()) -> DataFrame:
+    """One row per key; the keys stay grouping columns, so filters on them reach the scan."""
+    rest = [c for c in df.columns if c not in keys]
+    row = F.struct(*[F.col(c) for c in rest])
+    picked = df.groupBy(*keys).agg(chooser(row, F.col(by)).alias("__row"), *extra)
+    return picked.select(*[F.col(c) if c in keys else F.col(f"__row.{c}").alias(c) for c in df.columns], *[c for c in picked.columns if c not in (*keys, "__row")])
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
-    """The row with the smallest ``by`` (e.g. source line) per key, all columns unchanged."""
-    return _pick(df, keys, by, largest=False)
+    """The row with the smallest ``by`` (e.g. source line) per key.
+
+    Select the columns you need first: whole rows are compared and shuffled.
+    """
+    return _choose(df, keys, by, F.min_by)
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
-    """The row with the greatest ``by`` (e.g. document position) per key."""
-    return _pick(df, keys, by, largest=True)
+    """The row with the greatest ``by`` (e.g. document position) per key; see ``keep_first``."""
+    return _choose(df, keys, by, F.max_by)
 
 
 def latest_revision(df: DataFrame, keys: Sequence[str], version: str, count_as: str | None = None) -> DataFrame:
     """The most recent version of each key, optionally counting distinct versions.
 
-    Rows equal in the keys and ``version`` are copies of one report, so they
-    are first collapsed to one row (map-side), then the greatest version wins.
+    Rows equal in the keys and ``version`` are copies of one report.  Only
+    counting needs them collapsed first; otherwise one aggregation does.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
-    copies = df.groupBy(*keys, version).agg(F.any_value(row).alias("__row"))
-    aggs = [F.max_by(F.col("__row"), F.col(version)).alias("__row")]
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-    latest = copies.groupBy(*keys).agg(*aggs)
-    cols = [F.col(f"__row.{c}").alias(c) for c in df.columns]
-    if count_as:
-        cols.append(F.col(count_as).cast("long"))
-    return latest.select(*cols)
+    if not count_as:
+        return _choose(df, keys, version, F.max_by)
+    rest = [c for c in df.columns if c not in (*keys, version)]
+    copies = df.groupBy(*keys, version).agg(F.any_value(F.struct(*rest)).alias("__rest"))
+    latest = _choose(copies, keys, version, F.max_by, [F.count(F.lit(1)).cast("long").alias(count_as)])
+    return latest.select(*[F.col(f"__rest.{c}").alias(c) if c in rest else F.col(c) for c in df.columns], count_as)

@@ -213,9 +213,10 @@ def row_index(df: DataFrame, order: Sequence[Column], name: str = "index") -> Da
     return numbered.withColumn(name, (F.col("__offset") + local).cast("long")).drop("__part", "__mono", "__offset")
 
 
-# -- long series in blocks ---------------------------------------------------
+# -- series in blocks --------------------------------------------------------
 #
-# A series too long for one task is cut into blocks of consecutive rows.
+# A feed's series can hold any share of its rows, so they are cut into blocks
+# of consecutive rows, whatever their length.
 # Exact positions come from a range partition on (keys, order), which splits
 # even a single hot key over many tasks, plus per-partition row offsets.
 # Each block also receives a copy of the last ``halo`` rows of the block
@@ -225,6 +226,8 @@ def row_index(df: DataFrame, order: Sequence[Column], name: str = "index") -> Da
 POS = "__series_position"
 BLOCK = "__series_block"
 HALO = "__series_halo"
+# Rows of a series that one task sorts at a time.
+BLOCK_ROWS = 100_000
 
 
 def block_series(df: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int, halo: int) -> DataFrame:
@@ -259,10 +262,11 @@ def block_series(df: DataFrame, keys: Sequence[str], order: Sequence[str], block
     placed = placed.withColumn(POS, (F.col("__offset") + F.col("__mono") - F.col("__first") + 1).cast("long"))
     placed = placed.withColumn(BLOCK, F.floor((F.col(POS) - 1) / block_rows).cast("long"))
     placed = placed.drop("__part", "__mono", "__offset", "__first", "__p", *[f"__k_{k}" for k in keys])
-    body = placed.withColumn(HALO, F.lit(False))
-    tail = placed.where(F.pmod(F.col(POS) - 1, F.lit(block_rows)) >= block_rows - halo)
-    copies = tail.withColumn(BLOCK, F.col(BLOCK) + 1).withColumn(HALO, F.lit(True))
-    return body.unionByName(copies)
+    # the last rows of a block are written twice: as they are, and for the next block
+    tail = F.pmod(F.col(POS) - 1, F.lit(block_rows)) >= block_rows - halo
+    copies = F.when(tail, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    spread = placed.withColumn(HALO, F.explode(copies))
+    return spread.withColumn(BLOCK, F.col(BLOCK) + F.col(HALO).cast("long"))
 
 
 def block_window(keys: Sequence[str], descending: bool = False) -> WindowSpec:
@@ -324,12 +328,6 @@ def interpolate_blocked(
     return out.withColumns(filled).drop(*helpers)
 
 
-def longest_series(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the longest series (one partial aggregation over the key columns)."""
-    longest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    return int(longest or 0)
-
-
 def running_total_blocked(df: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
     """``running_total_expr`` over rows laid out by ``block_series`` (halo rows are ignored).
 

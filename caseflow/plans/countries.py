@@ -65,15 +65,15 @@ def _sheets(spark: SparkSession, folder: str) -> DataFrame:
 # -- tracker entries ---------------------------------------------------------
 
 
-def whole_country_entries(tracker: DataFrame) -> DataFrame:
-    """One whole-country entry per (metric, country_code): the last in the document."""
-    top = tracker.where(F.col("province") == "")
+def whole_country_entries(tracker: DataFrame, *columns: str) -> DataFrame:
+    """One whole-country entry per (metric, country_code): the last in the document, with ``columns``."""
+    top = tracker.where(F.col("province") == "").select("metric", "country_code", *columns, "doc_pos")
     return keep_last(top, ["metric", "country_code"], "doc_pos")
 
 
 def latest_entries(tracker: DataFrame) -> DataFrame:
-    """One entry per (metric, country_code, province): the last in the document."""
-    return keep_last(tracker, ["metric", *LOCATION], "doc_pos")
+    """One entry per (metric, country_code, province): the last in the document, with its history."""
+    return keep_last(tracker.select("metric", *LOCATION, "doc_pos", "history"), ["metric", *LOCATION], "doc_pos")
 
 
 def filter_top_level(tracker: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -88,9 +88,10 @@ def base_series(tracker: DataFrame, wanted: DataFrame) -> DataFrame:
 
     ``wanted`` holds (alpha2, alpha3) of the wanted countries.
     """
-    entries = whole_country_entries(tracker).join(
-        wanted.select(F.col("alpha2").alias("country_code"), "alpha3"), "country_code", "inner"
-    )
+    codes = wanted.select(F.col("alpha2").alias("country_code"), "alpha3")
+    # unwanted histories go before the rest is compared and shuffled
+    tracker = tracker.join(codes.select("country_code").distinct(), "country_code", "left_semi")
+    entries = whole_country_entries(tracker, "history").join(codes, "country_code")
     paired = align_series(entries.select("metric", "country_code", "alpha3", "history"), ["country_code", "alpha3"])
     return paired.select("country_code", "alpha3", "date", "confirmed", "deaths")
 
@@ -137,7 +138,7 @@ def overlay_countries(codes: DataFrame, sheets: DataFrame) -> DataFrame:
 def overlay_series_table(tracker: DataFrame, codes: DataFrame, sheets: DataFrame) -> DataFrame:
     """Tracker deaths of overlay countries beside the workbook's carried-forward total."""
     countries = overlay_countries(codes, sheets)
-    deaths = whole_country_entries(tracker).where(F.col("metric") == "deaths")
+    deaths = whole_country_entries(tracker.where(F.col("metric") == "deaths"), "history")
     deaths = deaths.join(countries.select(F.col("alpha2").alias("country_code"), "alpha3"), "country_code", "inner")
     days = history_by_day(deaths.select("country_code", "alpha3", "history"), ["country_code", "alpha3"])
     overlay = overlay_totals(sheets).select("alpha3", "row_no", "date", "total")
@@ -150,7 +151,7 @@ def clone_series_table(tracker: DataFrame, codes: DataFrame, sheets: DataFrame)
     cols = ["doc_pos", "metric", "country_code", "pop_code", "province", "history"]
     originals = tracker.withColumn("pop_code", F.col("country_code")).select(*cols)
     countries = overlay_countries(codes, sheets).select(F.col("alpha2").alias("country_code"))
-    chosen = whole_country_entries(tracker).join(countries, "country_code", "left_semi")
+    chosen = whole_country_entries(tracker.join(countries, "country_code", "left_semi"), "province", "history")
     selected = chosen.select(
         "doc_pos",
         "metric",
@@ -254,7 +255,7 @@ def filter_top_level_job(spark: SparkSession, folder: str, wanted: Iterable[str]
 
 
 def dedupe_keep_last_job(spark: SparkSession, folder: str) -> DataFrame:
-    return whole_country_entries(_tracker(spark, folder)).select("metric", "country_code", "doc_pos", "country")
+    return whole_country_entries(_tracker(spark, folder), "country").select("metric", "country_code", "doc_pos", "country")
 
 
 def explode_history_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,7 +276,7 @@ def tracker_alignment_check(tracker: DataFrame) -> DataFrame:
     locations have both metrics and how many days each history covers.
     """
     entries = latest_entries(tracker).where(F.col("metric").isin("confirmed", "deaths"))
-    days = entries.select("metric", *LOCATION, F.explode_outer("history.day").alias("day")).distinct()
+    days = entries.select("metric", *LOCATION, F.explode_outer("history.day").alias("day"))
     confirmed = (F.col("metric") == "confirmed").cast("int")
     deaths = (F.col("metric") == "deaths").cast("int")
     per_day = days.groupBy(*LOCATION, "day").agg(F.max(confirmed).alias("c"), F.max(deaths).alias("d"))
@@ -334,7 +335,7 @@ def distinct_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 def to_numeric_job(spark: SparkSession, folder: str) -> DataFrame:
     """Population claims read as whole numbers; junk text fails the job."""
     pops = _claims(spark, folder).where(F.col("p") == "population")
-    return pops.select("claim_id", "o", strict_number("o", "bigint").alias("value"))
+    return pops.select("claim_id", "o", strict_number("o", "bigint", blank_is_missing=False).alias("value"))
 
 
 def country_info(population: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ gaps, revisions, late arrivals and repeats.  A *series* is one area's rows
 ordered by date and then ingestion time; rows equal in both are identical
 copies, so the order is fully defined.  Repeats and revisions stay as rows.
 
-The full indicator job computes, per series and all in one pass over one
-shuffle of the feed:
+The full indicator job computes, per series and over one layout
+of the feed:
 
 * gap-filled occupancy (linear in row position, last value carried forward),
 * daily changes of the cumulative and gap-filled columns,
@@ -25,19 +25,15 @@ from caseflow.functions.numbers import per_capita
 from caseflow.operators.dimensions import code_list, lookup_join, semi_join
 from caseflow.operators.keys import latest_revision
 from caseflow.operators.series import (
+    BLOCK_ROWS,
     HALO,
-    SPREAD,
-    add_null_spread,
     block_series,
     block_window,
     diff_expr,
     interpolate_blocked,
-    interpolate_linear,
-    longest_series,
     running_total_blocked,
     rolling_mean_expr,
     row_index,
-    running_total_expr,
 )
 from caseflow.session import scratch_path
 from caseflow.sources.tables import REGIONAL_DAILY, read_table
@@ -90,36 +86,17 @@ def area_populations(population: DataFrame) -> DataFrame:
     return population.select("area_code", (F.col("population_thousands") * 1000.0).alias(POP))
 
 
-# A series longer than this is computed in blocks of this many rows.
-HOT_SERIES_ROWS = 2_000_000
 # Rows a block needs from the block before it: a 7-row mean of a change.
 HALO_ROWS = 7
 
 
-def regional_indicators(daily: DataFrame, population: DataFrame, block_rows: int | None = None) -> DataFrame:
+def regional_indicators(daily: DataFrame, population: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The 22 indicator columns appended to every feed row.
 
-    ``block_rows`` chooses the layout: 0 keeps each area's series in one
-    task (one shuffle of the feed); a positive number cuts series into
-    blocks of that many rows so that no area, however hot, lands in one
-    task.  By default the longest area series is measured first and blocks
-    are used only when it exceeds ``HOT_SERIES_ROWS``.
+    Series are laid out in blocks of ``block_rows`` rows, so no area, however
+    hot, lands in one task.  Layers are computed in dependency order: fill,
+    then changes, then rates, then means.
     """
-    block_rows = choose_block_rows(daily, block_rows)
-    if block_rows:
-        return _indicators_in_blocks(daily, population, block_rows)
-    return _indicators_per_area(daily, population)
-
-
-def choose_block_rows(daily: DataFrame, block_rows: int | None) -> int:
-    """0 (one task per area) unless ``block_rows`` is given or some area's series is hot."""
-    if block_rows is not None:
-        return block_rows
-    reported = daily.where(F.col("area_code").isNotNull())
-    return HOT_SERIES_ROWS if longest_series(reported, KEYS) > HOT_SERIES_ROWS else 0
-
-
-def _indicators_in_blocks(daily: DataFrame, population: DataFrame, block_rows: int) -> DataFrame:
     df = lookup_join(daily, area_populations(population), "area_code", [POP])
     df = block_series(df, KEYS, ORDER, block_rows, HALO_ROWS)
     df = interpolate_blocked(df, KEYS, INTERPOLATED, block_rows, HALO_ROWS)
@@ -131,27 +108,6 @@ def _indicators_in_blocks(daily: DataFrame, population: DataFrame, block_rows: i
     return df.select(*FEED_COLUMNS, *[F.col(c).cast("double") for c in INDICATOR_COLUMNS])
 
 
-def _indicators_per_area(daily: DataFrame, population: DataFrame) -> DataFrame:
-    """The indicators with each area's series in one task.
-
-    Layers are computed in dependency order (fill, then changes, then
-    rates, then means) so all window layers share one hash partitioning of
-    the feed by area.  The population lookup joins on the same columns, so
-    whether Catalyst broadcasts the dimension or shuffles it, the feed is
-    exchanged once.  Every layer after the fill orders rows by the fill's
-    row position, so tied copies keep one order throughout.
-    """
-    df = add_null_spread(daily, KEYS, ORDER)
-    pops = area_populations(population).withColumn(SPREAD, F.lit(0).cast("long"))
-    df = df.join(pops, on=["area_code", SPREAD], how="left")
-    df = interpolate_linear(df, KEYS, ORDER, INTERPOLATED, position=POS, spread=True)
-    by_pos = [POS]
-    df = df.withColumns({out: diff_expr(KEYS, by_pos, src, spread=True) for out, src in CHANGES.items()})
-    df = df.withColumns({out: per_capita(PER_100K, POP, src) for out, src in RATES.items()})
-    df = df.withColumns({f"{c}filt7d": rolling_mean_expr(KEYS, by_pos, c, 7, spread=True) for c in MEANS_7})
-    return df.select(*FEED_COLUMNS, *[F.col(c).cast("double") for c in INDICATOR_COLUMNS])
-
-
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "regional_daily")
 
@@ -201,85 +157,57 @@ def refresh_regional_indicators(
     return read_current(spark, table_root)
 
 
-def regional_incidence_7d(daily: DataFrame, population: DataFrame, block_rows: int | None = None) -> DataFrame:
+def regional_incidence_7d(daily: DataFrame, population: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The headline figure: 7-row mean of new cases per 100,000 per area and report."""
     reported = daily.where(F.col("area_code").isNotNull()).select("area_code", "date", "ingested_at", "ncumul_conf")
     df = lookup_join(reported, area_populations(population), "area_code", [POP])
-    block_rows = choose_block_rows(daily, block_rows)
-    window = None
-    if block_rows:
-        df = block_series(df, KEYS, ORDER, block_rows, HALO_ROWS)
-        window = block_window(KEYS)
-    df = df.withColumn("new_conf", diff_expr(KEYS, ORDER, "ncumul_conf", window=window))
+    df = block_series(df, KEYS, ORDER, block_rows, HALO_ROWS)
+    w = block_window(KEYS)
+    df = df.withColumn("new_conf", diff_expr(KEYS, ORDER, "ncumul_conf", window=w))
     df = df.withColumn("new_confper100k", per_capita(PER_100K, POP, "new_conf"))
-    df = df.withColumn("new_confper100kfilt7d", rolling_mean_expr(KEYS, ORDER, "new_confper100k", 7, window=window))
-    if block_rows:
-        df = df.where(~F.col(HALO))
-    return df.select("area_code", "date", "ingested_at", "new_conf", "new_confper100k", "new_confper100kfilt7d")
+    df = df.withColumn("new_confper100kfilt7d", rolling_mean_expr(KEYS, ORDER, "new_confper100k", 7, window=w))
+    return df.where(~F.col(HALO)).select("area_code", "date", "ingested_at", "new_conf", "new_confper100k", "new_confper100kfilt7d")
 
 
 def regional_incidence_7d_job(spark: SparkSession, folder: str) -> DataFrame:
     return regional_incidence_7d(_feed(spark, folder), _population(spark, folder))
 
 
-def _feed_series(spark: SparkSession, folder: str, columns: list[str], block_rows: int | None, halo: int):
-    """The feed's (area, date, ingestion) rows plus ``columns``, laid out for series windows.
-
-    Returns (rows, window, blocked): with blocks, ``window`` is the block
-    window and halo rows must be dropped at the end; otherwise rows carry
-    the NULL-key spread column and ``window`` is None.
-    """
-    feed = _feed(spark, folder)
-    df = feed.select("area_code", "date", "ingested_at", *columns)
-    block_rows = choose_block_rows(feed, block_rows)
-    if block_rows:
-        return block_series(df, KEYS, ORDER, block_rows, halo), block_window(KEYS), block_rows
-    return add_null_spread(df, KEYS, ORDER), None, 0
+def _feed_series(spark: SparkSession, folder: str, column: str, block_rows: int, halo: int) -> DataFrame:
+    """The feed's (area, date, ingestion) rows plus ``column``, laid out in blocks."""
+    df = _feed(spark, folder).select("area_code", "date", "ingested_at", column)
+    return block_series(df, KEYS, ORDER, block_rows, halo)
 
 
-def _finish(df: DataFrame, blocked: int, columns: list[str]) -> DataFrame:
-    if blocked:
-        df = df.where(~F.col(HALO))
-    return df.select(*columns)
+def _finish(df: DataFrame, *columns: str) -> DataFrame:
+    return df.where(~F.col(HALO)).select("area_code", "date", "ingested_at", *columns)
 
 
-def series_diff_job(spark: SparkSession, folder: str, block_rows: int | None = None) -> DataFrame:
+def series_diff_job(spark: SparkSession, folder: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Daily new cases per area from the cumulative case count."""
-    df, w, blocked = _feed_series(spark, folder, ["ncumul_conf"], block_rows, 1)
-    df = df.withColumn("new_conf", diff_expr(KEYS, ORDER, "ncumul_conf", spread=True, window=w))
-    return _finish(df, blocked, ["area_code", "date", "ingested_at", "ncumul_conf", "new_conf"])
+    df = _feed_series(spark, folder, "ncumul_conf", block_rows, 1)
+    df = df.withColumn("new_conf", diff_expr(KEYS, ORDER, "ncumul_conf", window=block_window(KEYS)))
+    return _finish(df, "ncumul_conf", "new_conf")
 
 
-def rolling_mean_job(spark: SparkSession, folder: str, block_rows: int | None = None) -> DataFrame:
+def rolling_mean_job(spark: SparkSession, folder: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Trailing 3, 7 and 14-row means of hospital occupancy per area."""
-    df, w, blocked = _feed_series(spark, folder, ["current_hosp"], block_rows, 13)
-    sizes = (3, 7, 14)
-    df = df.withColumns(
-        {f"current_hospfilt{n}d": rolling_mean_expr(KEYS, ORDER, "current_hosp", n, spread=True, window=w) for n in sizes}
-    )
-    return _finish(df, blocked, ["area_code", "date", "ingested_at", "current_hosp", *[f"current_hospfilt{n}d" for n in sizes]])
+    df = _feed_series(spark, folder, "current_hosp", block_rows, 13)
+    means = {f"current_hospfilt{n}d": rolling_mean_expr(KEYS, ORDER, "current_hosp", n, window=block_window(KEYS)) for n in (3, 7, 14)}
+    return _finish(df.withColumns(means), "current_hosp", *means)
 
 
-def interpolate_linear_job(spark: SparkSession, folder: str, block_rows: int | None = None) -> DataFrame:
+def interpolate_linear_job(spark: SparkSession, folder: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Gap-filled hospital occupancy per area."""
-    df, _, blocked = _feed_series(spark, folder, ["current_hosp"], block_rows, 0)
-    outputs = {"current_hospInterp": "current_hosp"}
-    if blocked:
-        df = interpolate_blocked(df, KEYS, outputs, blocked, 0)
-    else:
-        df = interpolate_linear(df, KEYS, ORDER, outputs, spread=True)
-    return _finish(df, blocked, ["area_code", "date", "ingested_at", "current_hosp", "current_hospInterp"])
+    df = _feed_series(spark, folder, "current_hosp", block_rows, 0)
+    df = interpolate_blocked(df, KEYS, {"current_hospInterp": "current_hosp"}, block_rows, 0)
+    return _finish(df, "current_hosp", "current_hospInterp")
 
 
-def running_total_job(spark: SparkSession, folder: str, block_rows: int | None = None) -> DataFrame:
+def running_total_job(spark: SparkSession, folder: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Cumulative new hospitalisations per area."""
-    df, _, blocked = _feed_series(spark, folder, ["new_hosp"], block_rows, 0)
-    if blocked:
-        df = running_total_blocked(df, KEYS, "new_hosp", "cumul_new_hosp")
-    else:
-        df = df.withColumn("cumul_new_hosp", running_total_expr(KEYS, ORDER, "new_hosp", spread=True))
-    df = df.withColumn("cumul_new_hosp", F.col("cumul_new_hosp").cast("double"))
-    return _finish(df, blocked, ["area_code", "date", "ingested_at", "new_hosp", "cumul_new_hosp"])
+    df = running_total_blocked(_feed_series(spark, folder, "new_hosp", block_rows, 0), KEYS, "new_hosp", "cumul_new_hosp")
+    return _finish(df.withColumn("cumul_new_hosp", F.col("cumul_new_hosp").cast("double")), "new_hosp", "cumul_new_hosp")
 
 
 def per_capita_rate_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,12 +282,12 @@ def regional_population_misses_job(spark: SparkSession, folder: str) -> DataFram
 def regional_feed_quality(daily: DataFrame) -> DataFrame:
     """Per-area feed health, as partial aggregations that shrink at every step.
 
-    Exact copies collapse first (grouping by every column), then reports per
-    area and date, then areas, so a hot area or a mass of repeated rows is
+    Copies collapse first (reports equal in area, date and ingestion time), then
+    reports per area and date, then areas, so a hot area or a mass of repeated rows is
     reduced map-side before any shuffle.
     """
     late = F.col("ingested_at") >= (F.col("date").cast("timestamp_ntz") + F.expr("INTERVAL 2 DAYS"))
-    distinct_rows = daily.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    distinct_rows = daily.groupBy("area_code", "date", "ingested_at").agg(F.count(F.lit(1)).alias("n"), F.any_value("current_hosp").alias("current_hosp"))
     per_report = distinct_rows.groupBy("area_code", "date").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -418,27 +346,24 @@ def regional_weekly_incidence(daily: DataFrame, population: DataFrame) -> DataFr
     """New cases over the last 7 calendar days per 100,000, per area and report date.
 
     Works on the current state of the feed (latest revision per area and
-    date), so repeats and superseded revisions do not count twice.  Daily
-    new cases are the change of the cumulative count from the previous
-    reported date (0 on the first date or when either count is missing);
-    the weekly sum covers the dates from 6 days before up to the date, so
-    missing report days simply contribute nothing.  A calendar frame, unlike
-    the 7-row mean.
+    date).  The figure is the day's total less the total 7 days earlier.  If
+    that day has no total, it is interpolated by date between the nearest
+    known ones.  NULL when the day itself or everything that early is unknown.
     """
-    current = latest_regional_revision(daily).select("area_code", "date", "ncumul_conf")
+    reported = daily.where(F.col("area_code").isNotNull()).select("area_code", "date", "ingested_at", "ncumul_conf")
+    current = latest_revision(reported, ["area_code", "date"], "ingested_at").drop("ingested_at")
     df = lookup_join(current, area_populations(population), "area_code", [POP])
-    by_date = Window.partitionBy("area_code").orderBy("date")
-    df = df.withColumn("new_conf", F.coalesce(F.col("ncumul_conf") - F.lag("ncumul_conf").over(by_date), F.lit(0.0)))
-    week = Window.partitionBy("area_code").orderBy(F.unix_date("date")).rangeBetween(-6, Window.currentRow)
-    df = df.withColumns({"new_conf_7days": F.sum("new_conf").over(week), "report_days_7days": F.count(F.lit(1)).over(week)})
-    return df.select(
-        "area_code",
-        "date",
-        "new_conf",
-        "new_conf_7days",
-        per_capita(PER_100K, POP, "new_conf_7days").alias("incidence_7days_per100k"),
-        F.col("report_days_7days").cast("long"),
-    )
+    day = F.unix_date("date")
+    by_day = Window.partitionBy("area_code").orderBy(day)
+    known = F.when(F.col("ncumul_conf").isNotNull(), F.struct(day.alias("d"), F.col("ncumul_conf").alias("v")))
+    df = df.withColumns({
+        "before": F.last(known, ignorenulls=True).over(by_day.rangeBetween(Window.unboundedPreceding, -7)),
+        "after": F.first(known, ignorenulls=True).over(by_day.rangeBetween(-7, Window.currentRow)),
+    })
+    share = (day - 7 - F.col("before.d")) / (F.col("after.d") - F.col("before.d"))
+    earlier = F.when(F.col("before.d") == day - 7, F.col("before.v")).otherwise(F.col("before.v") + (F.col("after.v") - F.col("before.v")) * share)
+    df = df.withColumn("new_conf_7days", F.col("ncumul_conf") - earlier)
+    return df.select("area_code", "date", "new_conf_7days", per_capita(PER_100K, POP, "new_conf_7days").alias("incidence_7days_per100k"))
 
 
 def regional_weekly_incidence_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -693,18 +618,22 @@ REGIONAL_WEEKLY_INCIDENCE_SQL = """
 WITH current AS (
   SELECT area_code, date, ncumul_conf FROM regional_daily WHERE area_code IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY area_code, date ORDER BY ingested_at DESC) = 1
-), diffs AS (
-  SELECT c.area_code, c.date, coalesce(c.ncumul_conf - lag(c.ncumul_conf) OVER (PARTITION BY c.area_code ORDER BY c.date), 0.0) AS new_conf,
-    p.population_thousands * 1000.0 AS pop
-  FROM current c LEFT JOIN area_population p ON c.area_code = p.area_code
+), known AS (
+  SELECT * FROM current WHERE ncumul_conf IS NOT NULL
+), ends AS (
+  SELECT c.*, c.date - 7 AS d,
+    (SELECT max(k.date) FROM known k WHERE k.area_code = c.area_code AND k.date <= c.date - 7) AS d0,
+    (SELECT min(k.date) FROM known k WHERE k.area_code = c.area_code AND k.date >= c.date - 7) AS d1
+  FROM current c
 ), weeks AS (
-  SELECT *, sum(new_conf) OVER w AS new_conf_7days, count(*) OVER w AS report_days_7days
-  FROM diffs WINDOW w AS (PARTITION BY area_code ORDER BY date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+  SELECT e.area_code, e.date, e.ncumul_conf - CASE WHEN e.d0 = e.d THEN a.ncumul_conf
+    ELSE a.ncumul_conf + (b.ncumul_conf - a.ncumul_conf) * ((e.d - e.d0) / (e.d1 - e.d0)) END AS new_conf_7days
+  FROM ends e LEFT JOIN known a ON a.area_code = e.area_code AND a.date = e.d0
+    LEFT JOIN known b ON b.area_code = e.area_code AND b.date = e.d1
 )
-SELECT area_code, date, new_conf, new_conf_7days,
-  CASE WHEN pop IS NULL OR pop = 0 THEN NULL ELSE (100000.0 / pop) * new_conf_7days END AS incidence_7days_per100k,
-  report_days_7days::BIGINT AS report_days_7days
-FROM weeks
+SELECT w.area_code, date, new_conf_7days,
+  CASE WHEN population_thousands = 0 THEN NULL ELSE (100000.0 / (population_thousands * 1000.0)) * new_conf_7days END AS incidence_7days_per100k
+FROM weeks w LEFT JOIN area_population p ON w.area_code = p.area_code
 """
 
 COUNTRY_HOSPITAL_LOAD_SQL = """

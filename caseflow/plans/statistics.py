@@ -18,7 +18,7 @@ from caseflow.functions.dates import DAY_MONTH_YEAR, MONTH_DAY_SHORT_YEAR, YEAR_
 from caseflow.functions.numbers import strict_number
 from caseflow.operators.keys import keep_first
 from caseflow.operators.reshape import explode_history, pivot_mean, union_append
-from caseflow.operators.series import HALO, block_series, block_window, longest_series, rolling_mean_expr
+from caseflow.operators.series import BLOCK_ROWS, HALO, block_series, block_window, rolling_mean_expr
 from caseflow.session import scratch_path
 from caseflow.sources.tables import read_table
 from caseflow.sources.versioned import read_current, replace_table
@@ -30,8 +30,6 @@ YEARLY_MISSING = "..."
 OUTCOMES = ["Negative", "Positive"]
 # Number of export lines the weekly job historically kept; head_rows uses it by default.
 DEFAULT_ROW_CAP = 1460
-# A series longer than this is computed in blocks of this many rows.
-HOT_SERIES_ROWS = 2_000_000
 
 
 def _replace(spark: SparkSession, df: DataFrame, label: str, table_root: str | None) -> DataFrame:
@@ -43,12 +41,12 @@ def _replace(spark: SparkSession, df: DataFrame, label: str, table_root: str | N
 # -- weekly deaths -----------------------------------------------------------
 
 
-def weekly_mortality(weekly: DataFrame, block_rows: int | None = None) -> DataFrame:
+def weekly_mortality(weekly: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Weekly deaths per area and age band with a 12-week trailing mean.
 
     A series is one (area, age band) ordered by week end, then source line.
-    Repeated lines stay, so a series whose repeats make it hot (longer than
-    ``HOT_SERIES_ROWS``) is computed in blocks; ``block_rows`` forces a layout.
+    Repeated lines stay and can make a series hot, so series are laid out in
+    blocks of ``block_rows`` rows.
     """
     rows = weekly.select(
         "line_no",
@@ -63,41 +61,49 @@ def weekly_mortality(weekly: DataFrame, block_rows: int | None = None) -> DataFr
         "upper_bound",
     )
     keys, order = ["area_code", "Age"], ["Date", "line_no"]
-    if block_rows is None:
-        block_rows = HOT_SERIES_ROWS if longest_series(rows, keys) > HOT_SERIES_ROWS else 0
-    if not block_rows:
-        return rows.withColumn("deathsfilt", rolling_mean_expr(keys, order, "deaths", 12))
     laid_out = block_series(rows, keys, order, block_rows, 11)
     mean = rolling_mean_expr(keys, order, "deaths", 12, window=block_window(keys))
     return laid_out.withColumn("deathsfilt", mean).where(~F.col(HALO)).select(*rows.columns, "deathsfilt")
 
 
-def newest_weekly_export_link(spark: SparkSession, folder: str) -> str:
-    """The download link of the newest export, found by following the portal pages."""
+def newest_weekly_export_link(spark: SparkSession, folder: str, landing_url: str | None = None) -> str:
+    """The download link of the newest export, found from the export's landing page.
+
+    ``landing_url`` names that page.  Without it, the landing page fetched last
+    that leads to a download is followed.
+    """
     from caseflow.plans.portal import newest_download_links
 
-    links = newest_download_links(read_table(spark, folder, "portal_pages"))
-    first = links.where(F.col("download_link").isNotNull()).orderBy("page_id").select("download_link").first()
+    pages = read_table(spark, folder, "portal_pages")
+    links = newest_download_links(pages).where(F.col("download_link").isNotNull())
+    if landing_url is not None:
+        links = links.where(F.col("url") == landing_url)
+    fetched = links.join(pages.select("page_id", "fetched_at"), "page_id")
+    first = fetched.orderBy(F.desc("fetched_at"), "page_id").select("download_link").first()
     if first is None:
-        raise FileNotFoundError("no portal page links to a weekly deaths export")
+        raise FileNotFoundError(f"no link to a weekly deaths export on {landing_url or 'any landing page'}")
     return first["download_link"]
 
 
+def weekly_export(spark: SparkSession, folder: str, landing_url: str | None = None, fetch: Callable[[str], DataFrame] | None = None) -> DataFrame:
+    """The newest weekly export: ``fetch`` maps its link to a table.
+
+    Files are landed before jobs run, so by default the link leads to the
+    landed ``weekly_deaths`` table.
+    """
+    link = newest_weekly_export_link(spark, folder, landing_url)
+    return fetch(link) if fetch is not None else read_table(spark, folder, "weekly_deaths")
+
+
 def weekly_mortality_job(
     spark: SparkSession,
     folder: str,
     table_root: str | None = None,
     fetch: Callable[[str], DataFrame] | None = None,
+    landing_url: str | None = None,
 ) -> DataFrame:
-    """Rebuild the weekly mortality table from the newest export.
-
-    The newest export's link is found by following the portal pages, and
-    ``fetch`` maps that link to the landed export.  Files are landed before
-    jobs run, so by default every link maps to the landed ``weekly_deaths``
-    table.
-    """
-    link = newest_weekly_export_link(spark, folder)
-    export = fetch(link) if fetch is not None else read_table(spark, folder, "weekly_deaths")
+    """Rebuild the weekly mortality table from the newest export (see ``weekly_export``)."""
+    export = weekly_export(spark, folder, landing_url, fetch)
     return _replace(spark, weekly_mortality(export), "weekly_mortality", table_root)
 
 

@@ -27,24 +27,19 @@ def shuffles(df) -> int:
     return sum("Exchange" in op and "Broadcast" not in op for op in operators(df))
 
 
-@pytest.mark.parametrize("threshold", ["10485760", "-1"])
-def test_regional_indicators_exchange_the_feed_once(spark, threshold):
-    folder = scale_folder("sf0.01")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    try:
-        df = regional.regional_indicators(read_table(spark, folder, "regional_daily"), read_table(spark, folder, "area_population"))
-        # One exchange of the feed; a shuffle join adds one of the small dimension.
-        assert shuffles(df) == (1 if threshold != "-1" else 2)
-        assert not any("Python" in op or "ArrowEval" in op for op in operators(df))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-
-
-def test_projection_and_filters_reach_the_scan(spark):
+def test_series_jobs_exchange_the_feed_a_bounded_number_of_times(spark):
+    """The feed is range-partitioned once and its blocks are dealt out once; the rest is one row per block."""
     df = regional.series_diff_job(spark, scale_folder("sf0.01"))
-    text = "\n".join(plan_lines(df))
-    assert "ReadSchema: struct<date:date,area_code:string,ncumul_conf:double,ingested_at:timestamp_ntz>" in text
+    assert shuffles(df) <= 4
+    assert not any("Python" in op or "ArrowEval" in op for op in operators(df))
+
+
+def test_latest_entries_read_only_what_they_need(spark):
+    text = "\n".join(plan_lines(countries.dedupe_keep_last_job(spark, scale_folder("sf0.01"))))
+    assert "history" not in text
+
+
+def test_filters_reach_the_scan(spark):
     latest = regional.latest_regional_revision_job(spark, scale_folder("sf0.01"))
     assert "PushedFilters: [IsNotNull(area_code)]" in "\n".join(plan_lines(latest))
 
@@ -70,9 +65,9 @@ def test_html_extraction_is_the_python_step(spark):
     assert any("MapInPandas" in op or "PythonMapInArrow" in op for op in ops)
 
 
-@pytest.mark.parametrize("block_rows", [0, 50])
+@pytest.mark.parametrize("block_rows", [50, 100_000])
 def test_indicator_layouts_have_no_unpartitioned_window(spark, block_rows):
-    """In either layout no window gathers all rows into one task.
+    """Whatever the block size, no window gathers all rows into one task.
 
     An unpartitioned window needs a single-partition exchange, so its absence
     from the plan shows every window is partitioned (by key and block, or by

@@ -62,7 +62,10 @@ def test_absolute_url_forms(spark):
         ("/de/a.html", "https://h.example.test:8443/x/y.html"),
         ("b.html", "https://h.example.test/x/y.html"),
         ("https://o.example.test/c", "https://h.example.test/x/y.html"),
-        ("//cdn.example.test/d", "http://h.example.test/"),
+        ("//c/d", "http://h.example.test/"),
+        ("b.html", "https://h.example.test"),
+        ("../up/./c.html?q=../x", "https://h.example.test/a/b/page.html"),
+        ("..", "https://h.example.test/a/b/page.html"),
     ]
     df = spark.createDataFrame(rows, "link string, page string")
     got = [r[0] for r in df.select(absolute_url("link", "page")).collect()]
@@ -70,7 +73,10 @@ def test_absolute_url_forms(spark):
         "https://h.example.test:8443/de/a.html",
         "https://h.example.test/x/b.html",
         "https://o.example.test/c",
-        "http://cdn.example.test/d",
+        "http://h.example.test//c/d",
+        "https://h.example.test/b.html",
+        "https://h.example.test/a/up/c.html?q=../x",
+        "https://h.example.test/a/",
     ]
 
 
@@ -90,3 +96,26 @@ def test_python_steps_ship_the_package_to_workers(spark):
     pages = spark.createDataFrame([(1, "https://h.example.test/a.html", "<p>x</p>")], "page_id long, url string, html string")
     page_links(pages).collect()
     assert "caseflow" in spark.sparkContext._shipped_packages
+
+
+def test_the_named_landing_page_decides_which_export_is_read(spark, tmp_path):
+    """Two landing pages lead to different exports."""
+    import datetime as dt
+
+    import pytest
+
+    from caseflow.plans.statistics import newest_weekly_export_link
+
+    host = "https://www.stat.example.test"
+    other = VERSION.replace("2-0", "7-0")
+    rows = [
+        (1, f"{host}/a.html", dt.datetime(2023, 1, 2), LANDING),
+        (2, f"{host}/b.html", dt.datetime(2023, 1, 1), LANDING.replace("detail.2.html?x=1&amp;y=2", "detail.7.html")),
+        (3, f"{host}/de/asset/detail.2.html?x=1&y=2", dt.datetime(2023, 1, 1), VERSION),
+        (4, f"{host}/de/asset/detail.7.html", dt.datetime(2023, 1, 1), other),
+    ]
+    spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp_ntz, html string").write.parquet(str(tmp_path / "portal_pages.parquet"))
+    assert newest_weekly_export_link(spark, str(tmp_path), f"{host}/b.html").endswith("7-0/master")
+    assert newest_weekly_export_link(spark, str(tmp_path)).endswith("2-0/master")
+    with pytest.raises(FileNotFoundError):
+        newest_weekly_export_link(spark, str(tmp_path), f"{host}/none.html")

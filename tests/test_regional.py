@@ -128,7 +128,7 @@ def test_indicators_do_not_depend_on_input_order_or_partitions(spark, input_part
     spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_parts))
     try:
         daily = read_table(spark, folder, "regional_daily").repartition(input_parts)
-        df = R.regional_indicators(daily, read_table(spark, folder, "area_population"), block_rows=0)
+        df = R.regional_indicators(daily, read_table(spark, folder, "area_population"))
         assert_matches_sql(df, folder, R.REGIONAL_INDICATORS_SQL)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
@@ -159,3 +159,18 @@ def test_area_reporting_lag_against_exact_delays(spark, scale):
         for q, name in ((0.5, "p50_delay_hours"), (0.9, "p90_delay_hours")):
             ranks = [i + 1 for i, h in enumerate(hours) if h == pytest.approx(r[name], rel=1e-9)]
             assert any(abs(k - math.ceil(q * n)) <= max(1, 0.01 * n) for k in ranks), (area, name)
+
+
+def test_weekly_incidence_over_gaps_missing_totals_and_corrections(spark):
+    """Expected figures are worked out by hand; the area has 100,000 inhabitants."""
+    import datetime as dt
+
+    day = lambda d: dt.date(2021, 3, 1) + dt.timedelta(d)
+    totals = {0: 10.0, 3: None, 7: 17.0, 8: 20.0, 10: None, 14: 31.0, 31: 201.0, 35: 195.0}
+    rows = [("AA", day(d), dt.datetime(2021, 5, 1), v) for d, v in totals.items()] + [("AA", day(8), dt.datetime(2021, 4, 1), 999.0)]
+    daily = spark.createDataFrame(rows, "area_code string, date date, ingested_at timestamp_ntz, ncumul_conf double")
+    people = spark.createDataFrame([("AA", 100.0)], "area_code string, population_thousands double")
+    got = {r.date: r.new_conf_7days for r in R.regional_weekly_incidence(daily, people).collect()}
+    # day 8 looks back to day 1, a seventh of the way from 10 to 17; day 31 to day 24, 10 of 17 days from 31 to 201
+    expected = {0: None, 3: None, 7: 7.0, 8: 9.0, 10: None, 14: 14.0, 31: 70.0, 35: 195.0 - (31 + 170 * 14 / 17)}
+    assert {d: got[day(d)] for d in expected} == pytest.approx(expected)
