@@ -92,6 +92,12 @@ class Judge:
         return [sigmoid(e) for e in evidence] + [sigmoid(sum(e - self.prior for e in evidence) + self.prior)]
 
 
+def undecided() -> Judge:
+    """A judge that knows nothing: every document gets quality 0.5, which counts as good."""
+    sizes = (len(_CLASSES) + 7, META_SLOTS + 2)
+    return Judge(tuple((np.zeros(n), np.ones(n), np.zeros(n + 1), np.zeros(2)) for n in sizes), 0.0)
+
+
 def co_train(views: tuple[np.ndarray, np.ndarray], label: np.ndarray, rounds: int = ROUNDS, sure: float = SURE) -> Judge:
     """Train both views; ``label`` is 0 or 1, or negative where unknown.
 
@@ -132,18 +138,22 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_judge(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, pool_rows: int = POOL_ROWS) -> Judge:
-    """Co-train on at most ``labelled_rows`` labelled and ``pool_rows`` other documents."""
+    """Co-train on at most ``labelled_rows`` labelled and ``pool_rows`` other documents.
+
+    Without any labelled document (an empty corpus, say) the judge is undecided.
+    """
     ship_package(docs.sparkSession)
-    columns = ["doc_id", F.col("label").cast("int").alias("label"), "text", "source", "lang", F.col("n_chars").cast("long").alias("n_chars")]
+    docs = docs.selectExpr("cast(doc_id as long) as doc_id", "text", "source", "lang", "cast(n_chars as long) as n_chars")
+    columns = ["doc_id", F.col("label").cast("int").alias("label"), "text", "source", "lang", "n_chars"]
     known = labelled_sample(docs, labels, "quality", labelled_rows)
     pool = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(pool_rows)
     pool = docs.join(F.broadcast(pool.distinct()), "doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").withColumn("label", F.lit(-1))
     kind = "doc_id long, label int, text array<double>, page array<double>"
     rows = known.select(*columns).unionByName(pool.select(*columns)).mapInArrow(_sampled, kind).orderBy("doc_id").toArrow()
-    views = tuple(np.array(rows[c].to_pylist(), float).reshape(len(rows), -1) for c in ("text", "page"))
     label = np.array(rows["label"].to_pylist(), int)
     if not (label >= 0).any():
-        raise ValueError("no document has a quality label")
+        return undecided()
+    views = tuple(np.array(rows[c].to_pylist(), float) for c in ("text", "page"))
     return co_train(views, label)
 
 

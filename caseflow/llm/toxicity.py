@@ -123,6 +123,9 @@ def train_scale(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLE
     The labels know no grades, so toxic documents are graded by how many of
     the selected features they have: grade 1 up to a third of them, then 2 and
     3, and every other document is 0.
+
+    Unless both kinds of label are there, nothing tells toxic texts from
+    others, and the scale gives every text severity 0.
     """
     ship_package(docs.sparkSession)
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", labelled_rows).select("label", "text")
@@ -130,7 +133,7 @@ def train_scale(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLE
     totals = sample.agg(F.sum("label").alias("bad"), F.count("*").alias("n")).first()
     bad, fine = totals.bad or 0, totals.n - (totals.bad or 0)
     if not bad or not fine:
-        raise ValueError("both toxic and other labels are needed")
+        return Scale(np.zeros(0, np.uint64), np.zeros(0), np.full(GRADES, np.inf))
     # far more frequent among toxic documents than among others
     lift = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("fine") + 0.5) / (fine + 1))
     counted = sample.mapInArrow(_present, "feature long, bad long, fine long").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("fine").alias("fine"))
