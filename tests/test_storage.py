@@ -120,3 +120,26 @@ def test_compaction_keeps_content_and_later_batches_still_win(spark):
     upsert_batch(spark.createDataFrame([_report("B", 1, 10, 7.0), _report("A", 1, 7, 0.5)], REGIONAL_DAILY), 2, root)
     got = sorted((r.area_code, r.ncumul_conf) for r in read_latest_reports(spark, root).collect())
     assert got == [("A", 2.0), ("B", 7.0)]
+
+
+def test_a_new_checkpoint_folder_loses_no_reports(spark):
+    from caseflow.streaming.regional_feed import start_feed_stream
+
+    root = tempfile.mkdtemp(prefix="feed-test-")
+    landing, table = os.path.join(root, "landing"), os.path.join(root, "latest")
+    for day, checkpoint in ((1, "first"), (2, "first"), (3, "second"), (4, "second")):
+        spark.createDataFrame([_report("A", day, 8, float(day))], REGIONAL_DAILY).write.mode("append").parquet(landing)
+        start_feed_stream(spark, landing, table, os.path.join(root, checkpoint), compact_every=2).awaitTermination()
+        got = sorted((r.date.day, r.ncumul_conf) for r in read_latest_reports(spark, table).collect())
+        assert got == [(d, float(d)) for d in range(1, day + 1)]
+    assert len(committed_versions(spark, os.path.join(table, "base"))) == 2
+
+
+def test_swap_statements_suit_the_database():
+    def swap(url, exists=True):
+        return jdbc.swap_statements(url, "s.t", "s.t_new", exists)
+
+    assert swap("jdbc:mysql://h/s") == ["RENAME TABLE s.t TO s.t_new_old, s.t_new TO s.t", "DROP TABLE s.t_new_old"]
+    assert swap("jdbc:mariadb://h/s", exists=False) == ["RENAME TABLE s.t_new TO s.t"]
+    assert swap("jdbc:postgresql://h/d") == ["DROP TABLE s.t", "ALTER TABLE s.t_new RENAME TO t"]
+    assert swap("jdbc:postgresql://h/d", exists=False) == ["ALTER TABLE s.t_new RENAME TO t"]
