@@ -27,6 +27,7 @@ from caseflow.operators.keys import latest_revision
 from caseflow.operators.series import (
     BLOCK_ROWS,
     HALO,
+    POS,
     block_series,
     block_window,
     diff_expr,
@@ -44,7 +45,8 @@ ORDER = ["date", "ingested_at"]
 FEED_COLUMNS = [f.name for f in REGIONAL_DAILY.fields]
 PER_100K = 100000.0
 POP = "__population"
-POS = "__position"
+# Daily new cases per 100,000 from which an area is on alert, some 233 a week.
+ALERT_INCIDENCE = 33.3
 
 INTERPOLATED = {
     "current_hospInterp": "current_hosp",
@@ -157,8 +159,8 @@ def refresh_regional_indicators(
     return read_current(spark, table_root)
 
 
-def regional_incidence_7d(daily: DataFrame, population: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The headline figure: 7-row mean of new cases per 100,000 per area and report."""
+def _incidence(daily: DataFrame, population: DataFrame, block_rows: int) -> DataFrame:
+    """Every report's new cases, their rate and its 7-row mean, with the report's position in its series."""
     reported = daily.where(F.col("area_code").isNotNull()).select("area_code", "date", "ingested_at", "ncumul_conf")
     df = lookup_join(reported, area_populations(population), "area_code", [POP])
     df = block_series(df, KEYS, ORDER, block_rows, HALO_ROWS)
@@ -166,13 +168,49 @@ def regional_incidence_7d(daily: DataFrame, population: DataFrame, block_rows: i
     df = df.withColumn("new_conf", diff_expr(KEYS, ORDER, "ncumul_conf", window=w))
     df = df.withColumn("new_confper100k", per_capita(PER_100K, POP, "new_conf"))
     df = df.withColumn("new_confper100kfilt7d", rolling_mean_expr(KEYS, ORDER, "new_confper100k", 7, window=w))
-    return df.where(~F.col(HALO)).select("area_code", "date", "ingested_at", "new_conf", "new_confper100k", "new_confper100kfilt7d")
+    return df.where(~F.col(HALO))
+
+
+def regional_incidence_7d(daily: DataFrame, population: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The headline figure: 7-row mean of new cases per 100,000 per area and report."""
+    df = _incidence(daily, population, block_rows)
+    return df.select("area_code", "date", "ingested_at", "new_conf", "new_confper100k", "new_confper100kfilt7d")
 
 
 def regional_incidence_7d_job(spark: SparkSession, folder: str) -> DataFrame:
     return regional_incidence_7d(_feed(spark, folder), _population(spark, folder))
 
 
+def incidence_alerts(daily: DataFrame, population: DataFrame, limit: float = ALERT_INCIDENCE, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Stretches of reports in which an area's headline incidence stays at or above ``limit``.
+
+    Per area and date the report ingested last counts (of copies, the last in
+    the series).  A lower or unknown value ends a stretch, a day without a
+    report doesn't.  ``ongoing`` is true if the area's last report belongs to it.
+    """
+    headline = _incidence(daily, population, block_rows)
+    daily_value = headline.groupBy("area_code", "date").agg(F.max_by("new_confper100kfilt7d", POS).alias("value"))
+    # one row for each calendar day of an area
+    area = Window.partitionBy("area_code")
+    high = F.coalesce(F.col("value") >= limit, F.lit(False))
+    marked = daily_value.withColumns({
+        "high": high,
+        "stretch": F.count_if(~high).over(area.orderBy("date")),
+        "last_date": F.max("date").over(area),
+    })
+    return marked.where("high").groupBy("area_code", "stretch").agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count(F.lit(1)).alias("reports"),
+        F.max("value").alias("peak"),
+        (F.max("date") == F.max("last_date")).alias("ongoing"),
+    ).drop("stretch")
+
+
+def incidence_alerts_job(spark: SparkSession, folder: str, limit: float = ALERT_INCIDENCE) -> DataFrame:
+    return incidence_alerts(_feed(spark, folder), _population(spark, folder), limit)
+
+
 def _feed_series(spark: SparkSession, folder: str, column: str, block_rows: int, halo: int) -> DataFrame:
     """The feed's (area, date, ingestion) rows plus ``column``, laid out in blocks."""
     df = _feed(spark, folder).select("area_code", "date", "ingested_at", column)
@@ -438,6 +476,29 @@ FROM rates
 WINDOW f AS (PARTITION BY area_code ORDER BY date, ingested_at ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
 
+INCIDENCE_ALERTS_SQL = f"""
+WITH base AS (
+  SELECT d.area_code, d.date, d.ncumul_conf, p.population_thousands * 1000.0 AS pop,
+    row_number() OVER (PARTITION BY d.area_code ORDER BY d.date, d.ingested_at) AS position
+  FROM regional_daily d LEFT JOIN area_population p ON d.area_code = p.area_code WHERE d.area_code IS NOT NULL
+), rates AS (
+  SELECT *, CASE WHEN pop <> 0 THEN (100000.0 / pop) * coalesce(ncumul_conf - lag(ncumul_conf) OVER w, 0.0) END AS rate
+  FROM base WINDOW w AS (PARTITION BY area_code ORDER BY position)
+), headline AS (
+  SELECT *, CASE WHEN count(rate) OVER f = 7 THEN avg(rate) OVER f END AS mean
+  FROM rates WINDOW f AS (PARTITION BY area_code ORDER BY position ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+), counted AS (
+  SELECT area_code, date, arg_max({{'v': mean}}, position).v AS value FROM headline GROUP BY area_code, date
+), marked AS (
+  SELECT *, coalesce(value >= {ALERT_INCIDENCE}, false) AS high, max(date) OVER (PARTITION BY area_code) AS last_date,
+    count(*) FILTER (NOT coalesce(value >= {ALERT_INCIDENCE}, false)) OVER (PARTITION BY area_code ORDER BY date) AS stretch
+  FROM counted
+)
+SELECT area_code, min(date) AS start_date, max(date) AS end_date, count(*)::BIGINT AS reports, max(value) AS peak,
+  max(date) = max(last_date) AS ongoing
+FROM marked WHERE high GROUP BY area_code, stretch
+"""
+
 SERIES_DIFF_SQL = """
 SELECT area_code, date, ingested_at, ncumul_conf,
   CASE WHEN area_code IS NOT NULL THEN coalesce(ncumul_conf - lag(ncumul_conf) OVER w, 0.0) END AS new_conf

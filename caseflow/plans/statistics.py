@@ -22,6 +22,7 @@ from caseflow.operators.series import BLOCK_ROWS, HALO, block_series, block_wind
 from caseflow.session import scratch_path
 from caseflow.sources.tables import read_table
 from caseflow.sources.versioned import read_current, replace_table
+from caseflow.sources.workbooks import read_headed_workbooks
 
 # The weekly export marks a missing count with a lone dot after padding spaces.
 WEEKLY_MISSING = "           ."
@@ -208,6 +209,15 @@ def test_outcomes_job(spark: SparkSession, folder: str, table_root: str | None =
     return _replace(spark, test_outcomes(read_table(spark, folder, "lab_tests")), "test_outcomes", table_root)
 
 
+# The lab's workbooks; the load time is read as a day and not kept.
+LAB_COLUMNS = {"replication_ts": "date", "test_date": "date", "area_code": "string", "outcome": "string", "number_of_tests": "bigint"}
+
+
+def lab_workbook_load(spark: SparkSession, path: str) -> DataFrame:
+    """Test counts from every lab workbook under ``path``, as one typed table."""
+    return read_headed_workbooks(spark, path, LAB_COLUMNS).drop("replication_ts")
+
+
 def pivot_mean_job(spark: SparkSession, folder: str) -> DataFrame:
     return test_counts_by_outcome(read_table(spark, folder, "lab_tests"))
 
