@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caseflow.functions.dates import truncate_to_second
 from caseflow.functions.numbers import per_capita
@@ -37,6 +38,7 @@ from caseflow.operators.series import (
     row_index,
 )
 from caseflow.session import scratch_path
+from caseflow.sources.bucketed import read_buckets, replace_buckets, touched_buckets
 from caseflow.sources.tables import REGIONAL_DAILY, read_table
 from caseflow.sources.versioned import has_tag, read_current, replace_table
 
@@ -83,6 +85,9 @@ INDICATOR_COLUMNS = (
 )
 
 
+INDICATOR_TABLE = T.StructType([*REGIONAL_DAILY.fields, *(T.StructField(c, T.DoubleType()) for c in INDICATOR_COLUMNS)])
+
+
 def area_populations(population: DataFrame) -> DataFrame:
     """(area_code, inhabitants): the area's population in persons."""
     return population.select("area_code", (F.col("population_thousands") * 1000.0).alias(POP))
@@ -130,6 +135,11 @@ def regional_indicators_job(spark: SparkSession, folder: str, table_root: str |
     return read_current(spark, root)
 
 
+def read_regional_indicators(spark: SparkSession, table_root: str) -> DataFrame:
+    """The indicator table that ``refresh_regional_indicators`` keeps."""
+    return read_buckets(spark, table_root, INDICATOR_TABLE)
+
+
 def refresh_regional_indicators(
     spark: SparkSession,
     table_root: str,
@@ -139,24 +149,27 @@ def refresh_regional_indicators(
 ) -> DataFrame:
     """Bring the stored indicator table up to date with newly arrived feed rows.
 
-    Only areas that received rows are recomputed, from their stored feed
-    columns plus the new rows; every other area's rows are carried over
-    unchanged.  Indicators of an area depend only on that area's rows, so the
-    result equals a full rebuild.  The new table is committed as one version
-    tagged ``refresh_id``: an interrupted refresh leaves the old table in
-    place and can simply be rerun, and rerunning a refresh that did commit
-    changes nothing.
+    The table is stored in buckets of areas, and only buckets with an area that
+    received rows are read and written; the first refresh creates it.  In these
+    buckets, areas with new rows are recomputed from their stored feed columns
+    plus the new rows, and the others are carried over unchanged.  Indicators of
+    an area depend only on that area's rows, so the result equals a full rebuild.
+
+    An interrupted refresh leaves the old table in place and can simply be
+    rerun.  Rerunning one that did commit under ``refresh_id`` changes nothing.
     """
     if refresh_id is not None and has_tag(spark, table_root, refresh_id):
-        return read_current(spark, table_root)
-    stored = read_current(spark, table_root)
-    touched = new_rows.select(F.col("area_code").alias("__area")).distinct()
-    same_area = stored["area_code"].eqNullSafe(touched["__area"])
-    affected = stored.join(touched, same_area, "left_semi").select(*FEED_COLUMNS)
-    unaffected = stored.join(touched, same_area, "left_anti").select(*FEED_COLUMNS, *INDICATOR_COLUMNS)
-    recomputed = regional_indicators(affected.unionByName(new_rows.select(*FEED_COLUMNS)), population)
-    replace_table(unaffected.unionByName(recomputed), table_root, tag=refresh_id)
-    return read_current(spark, table_root)
+        return read_regional_indicators(spark, table_root)
+    new_rows = new_rows.select(*FEED_COLUMNS)
+    touched = touched_buckets(new_rows, "area_code")
+    stored = read_buckets(spark, table_root, INDICATOR_TABLE, only=touched)
+    areas = new_rows.select(F.col("area_code").alias("__area")).distinct()
+    same_area = stored["area_code"].eqNullSafe(areas["__area"])
+    affected = stored.join(areas, same_area, "left_semi").select(*FEED_COLUMNS)
+    unaffected = stored.join(areas, same_area, "left_anti")
+    recomputed = regional_indicators(affected.unionByName(new_rows), population)
+    replace_buckets(unaffected.unionByName(recomputed), table_root, "area_code", touched, tag=refresh_id)
+    return read_regional_indicators(spark, table_root)
 
 
 def _incidence(daily: DataFrame, population: DataFrame, block_rows: int) -> DataFrame:

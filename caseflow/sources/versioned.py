@@ -30,6 +30,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly under ``path``."""
+    fs, jpath = _fs(spark, path)
+    return [status.getPath().toString() for status in fs.listStatus(jpath) if status.isDirectory()]
+
+
 def committed_versions(spark: SparkSession, root: str, with_tags: bool = False) -> list:
     """(number, path) of every committed version under ``root``, ascending.
 
