@@ -1,10 +1,12 @@
 """Find benchmark items that have leaked into training texts, even edited ones.
 
-Short word strings of the items that are rare in the corpus serve as seeds.
+Every short word string of an item serves as a seed, however common it is.
 Where a document has one, the item is laid against the words around it and
 Smith-Waterman alignment scores the best local match, in which words may be
-replaced, added or left out.  Items are worked on in blocks of a fixed size, so
-what is sent to the executors doesn't grow with the benchmark.
+replaced, added or left out.  Places that share only a phrase are passed over
+when even their words in any order couldn't reach the similarity asked for.
+Items are worked on in blocks of a fixed size, so what is sent to the executors
+doesn't grow with the benchmark.
 """
 
 from __future__ import annotations
@@ -22,10 +24,11 @@ from caseflow.llm.symbols import gram_hashes, segments, word_bounds, word_hashes
 from caseflow.session import ship_package
 
 SEED_WORDS = 3
-COMMON_TIMES = 10
 SIMILARITY = 0.4
 BLOCK_WORDS = 1_000_000
 CELLS = 4_000_000
+HITS = 500_000
+SLOTS = 16
 _FILTER_BITS = np.uint64(44)
 
 
@@ -34,6 +37,8 @@ class Items:
     """Word hashes of some benchmark items laid end to end, and their seeds.
 
     ``seeds`` is sorted; ``item`` and ``at`` say where each seed lies.
+    ``listed`` has SLOTS places for each word of an item and marks those that
+    its words hash to.
     """
 
     words: np.ndarray
@@ -41,12 +46,12 @@ class Items:
     seeds: np.ndarray
     item: np.ndarray
     at: np.ndarray
+    listed: np.ndarray
 
-    def hits(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(position in ``words``, index into ``seeds``) of every seed found."""
-        size = min(SEED_WORDS, len(words)) if len(self.seeds) else 0
-        if size < SEED_WORDS:
-            return np.zeros(0, int), np.zeros(0, int)
+    def hits(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(position in ``words``, index into ``seeds``) of every seed found, about HITS at a time."""
+        if len(words) < SEED_WORDS or not len(self.seeds):
+            return
         grams = gram_hashes(words, SEED_WORDS)
         known = np.zeros(1 << 20, bool)
         known[self.seeds >> _FILTER_BITS] = True
@@ -56,9 +61,32 @@ class Items:
             whole[edge[(edge >= 0) & (edge < len(grams))]] = False
         place = np.flatnonzero(known[grams >> _FILTER_BITS] & whole)
         low, high = np.searchsorted(self.seeds, grams[place], "left"), np.searchsorted(self.seeds, grams[place], "right")
-        count = high - low
-        seed = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        return np.repeat(place, count), seed
+        # the filter also lets through strings that only resemble a seed
+        place, low, high = (x[high > low] for x in (place, low, high))
+        total = np.cumsum(high - low)
+        start = 0
+        while start < len(place):
+            end = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + HITS, "right")))
+            count = (high - low)[start:end]
+            seed = np.repeat(low[start:end] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            yield np.repeat(place[start:end], count), seed
+            start = end
+
+    def ceiling(self, item: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """A score that no alignment of each item with its row of ``texts`` exceeds.
+
+        A word of the text gives at most 1 if the item has it anywhere, and
+        costs 1 otherwise; the best stretch of the row counts.
+        """
+        slot = _slots(self.bounds, item[:, None], texts)
+        level = np.cumsum(np.where(self.listed[slot] & (texts != 0), 1, -1), axis=1, dtype=np.int32)
+        return (level - np.minimum(np.minimum.accumulate(level, axis=1), 0)).max(axis=1, initial=0)
+
+
+def _slots(bounds: np.ndarray, item: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where ``listed`` marks each word for its item."""
+    size = SLOTS * (bounds[item + 1] - bounds[item])
+    return SLOTS * bounds[item] + (words % size.astype(np.uint64)).astype(np.int64)
 
 
 def lay_out(texts: pa.Array) -> Items:
@@ -74,24 +102,9 @@ def lay_out(texts: pa.Array) -> Items:
     inside = np.flatnonzero(item[:n] == item[SEED_WORDS - 1 :]) if n else np.zeros(0, int)
     seeds = gram_hashes(words, SEED_WORDS)[inside] if n else np.zeros(0, np.uint64)
     order = np.argsort(seeds, kind="stable")
-    return Items(words, bounds, seeds[order], item[inside][order], (inside - bounds[item[inside]])[order])
-
-
-def keep_rare(items: Items, documents: np.ndarray, times: int = COMMON_TIMES) -> Items:
-    """Leave out common phrases, given the number of documents that have each seed.
-
-    A seed counts as common if it is in over ``times`` as many documents as the
-    item's median seed (plus ``times``).  An item that leaked into many
-    documents has all its seeds there, so it keeps them.
-    """
-    order = np.lexsort((documents, items.item))
-    count = np.bincount(items.item, minlength=len(items.bounds) - 1)
-    start = np.cumsum(count) - count
-    limit = np.zeros(len(count), np.int64)
-    some = count > 0
-    limit[some] = times * (documents[order][(start + count // 2)[some]] + 1)
-    keep = documents <= limit[items.item]
-    return Items(items.words, items.bounds, items.seeds[keep], items.item[keep], items.at[keep])
+    listed = np.zeros(SLOTS * len(words), bool)
+    listed[_slots(bounds, item, words)] = True
+    return Items(words, bounds, seeds[order], item[inside][order], (inside - bounds[item[inside]])[order], listed)
 
 
 def align(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -111,33 +124,38 @@ def align(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return best
 
 
-def _match(items: Items, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document, item, similarity) for every item laid against the places its seeds point to."""
-    place, seed = items.hits(words, first)
+def _match(items: Items, words: np.ndarray, first: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(document, item, similarity) of items laid against the places their seeds point to, where similar enough."""
     length = np.diff(items.bounds)
-    item = items.item[seed]
-    doc = np.searchsorted(first, place, side="right") - 1
-    # where the item would start; nearby starts share one window, which reaches half an item further on both sides
-    start = place - items.at[seed] - first[doc] + length[item]
-    window = np.unique(np.column_stack([item, doc, start // np.maximum(1, length[item])]), axis=0)
-    item, doc, part = window.T if len(window) else np.zeros((3, 0), int)
-    low = np.maximum(0, (part - 1) * length[item] - length[item] // 2)
-    high = np.minimum(first[doc + 1] - first[doc], (part + 1) * length[item] + length[item] // 2 + 1)
-    score = np.zeros(len(item))
-    order = np.argsort(length[item], kind="stable")
-    at = 0
-    while at < len(order):
-        wide = length[item[order[at:]]]
-        end = at + max(1, int(np.searchsorted(3 * wide * np.arange(1, len(wide) + 1), CELLS)))
-        own = order[at:end]
-        a = np.zeros((len(own), int(length[item[own]].max())), np.uint64)
-        b = np.zeros((len(own), int((high - low)[own].max())), np.uint64)
-        for k, w in enumerate(own):
-            a[k, : length[item[w]]] = items.words[items.bounds[item[w]] : items.bounds[item[w] + 1]]
-            b[k, : high[w] - low[w]] = words[first[doc[w]] + low[w] : first[doc[w]] + high[w]]
-        score[own] = align(a, b) / length[item[own]]
-        at = end
-    return doc, item, score
+    for place, seed in items.hits(words, first):
+        item = items.item[seed]
+        doc = np.searchsorted(first, place, side="right") - 1
+        # where the item would start; nearby starts share one window, which reaches half an item further on both sides
+        part = (place - items.at[seed] - first[doc] + length[item]) // length[item]
+        parts = int(part.max()) + 1
+        pair, part = np.divmod(np.unique((doc * len(length) + item) * parts + part), parts)
+        doc, item = np.divmod(pair, len(length))
+        low = np.maximum(0, (part - 1) * length[item] - length[item] // 2)
+        high = np.minimum(first[doc + 1] - first[doc], (part + 1) * length[item] + length[item] // 2 + 1)
+        order = np.argsort(length[item], kind="stable")
+        at = 0
+        while at < len(order):
+            wide = length[item[order[at:]]]
+            end = at + max(1, int(np.searchsorted(3 * wide * np.arange(1, len(wide) + 1), CELLS)))
+            own = order[at:end]
+            texts = _rows(words, first[doc[own]] + low[own], (high - low)[own])
+            able = items.ceiling(item[own], texts) / length[item[own]] >= similarity
+            own, texts = own[able], texts[able]
+            score = align(_rows(items.words, items.bounds[item[own]], length[item[own]]), texts) / length[item[own]]
+            good = score >= similarity
+            yield doc[own[good]], item[own[good]], score[good]
+            at = end
+
+
+def _rows(words: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` words from each start on, a row each, 0 where padded."""
+    step = np.arange(count.max(initial=0))
+    return np.where(step < count[:, None], words[np.minimum(start[:, None] + step, len(words) - 1)], np.uint64(0))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -157,45 +175,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     found = None
     for block in [r.block for r in blocks.select("block").distinct().orderBy("block").collect()] or [0]:
         rows = blocks.where(F.col("block") == block).orderBy("item_id", "text").toArrow()
-        items = lay_out(rows["text"].combine_chunks())
-        counted = docs.mapInArrow(_count_seeds(spark.sparkContext.broadcast(items)), "seed int, documents long").groupBy("seed").agg(F.sum("documents").alias("n"))
-        documents = np.zeros(len(items.seeds), np.int64)
-        for r in counted.collect():
-            documents[r.seed] = r.n
-        leaks = docs.mapInArrow(_align_documents(spark.sparkContext.broadcast(keep_rare(items, documents)), rows["item_id"].to_pylist(), similarity), "doc_id long, item_id long, similarity double")
+        items = spark.sparkContext.broadcast(lay_out(rows["text"].combine_chunks()))
+        leaks = docs.mapInArrow(_align_documents(items, rows["item_id"].to_pylist(), similarity), "doc_id long, item_id long, similarity double")
         found = leaks if found is None else found.unionAll(leaks)
     return found.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
-def _count_seeds(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = shared.value
-        total = np.zeros(len(items.seeds), np.int64)
-        for batch in batches:
-            for _, data, bounds in segments(batch.column("text")):
-                starts, ends, first = word_bounds(data, bounds)
-                place, seed = items.hits(word_hashes(data, starts, ends, fold_case=True), first)
-                doc = np.searchsorted(first, place, side="right") - 1
-                pairs = np.unique(doc * max(1, len(total)) + seed)
-                total += np.bincount(pairs % max(1, len(total)), minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], names=["seed", "documents"])
-
-    return run
-
-
 def _align_documents(shared, item_ids: list[int | None], similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         for batch in batches:
             for at, data, bounds in segments(batch.column("text")):
                 starts, ends, first = word_bounds(data, bounds)
-                doc, item, score = _match(items, word_hashes(data, starts, ends, fold_case=True), first)
-                good = score >= similarity
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(at + doc[good], pa.int64())), pa.array([item_ids[k] for k in item[good]], pa.int64()), pa.array(score[good])],
-                    names=["doc_id", "item_id", "similarity"],
-                )
+                for doc, item, score in _match(items, word_hashes(data, starts, ends, fold_case=True), first, similarity):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").take(pa.array(at + doc, pa.int64())), pa.array([item_ids[k] for k in item], pa.int64()), pa.array(score)],
+                        names=["doc_id", "item_id", "similarity"],
+                    )
 
     return run
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 
-from caseflow.llm.decontamination import align, find_leaks, mark_leaks
+from caseflow.llm.decontamination import align, find_leaks, lay_out, mark_leaks
 
 
 def plain_alignment(a: list[int], b: list[int]) -> int:
@@ -30,6 +32,39 @@ def test_alignment_matches_the_plain_algorithm():
     assert align(a, b).tolist() == expected
 
 
+def test_strings_that_only_resemble_a_seed_hit_nothing():
+    items = lay_out(pa.array(["one two three four", "five six seven"]))
+    assert sum(len(place) for place, _ in items.hits(items.words, items.bounds)) == 3
+    assert list(replace(items, seeds=np.sort(items.seeds ^ np.uint64(1))).hits(items.words, items.bounds)) == []
+
+
+def test_no_alignment_exceeds_its_ceiling():
+    rng = np.random.default_rng(4)
+    items = lay_out(pa.array([" ".join(f"w{k}" for k in rng.integers(0, 40, n)) for n in rng.integers(3, 30, 60)]))
+    item = rng.integers(0, 60, 500)
+    texts = rng.choice(np.append(np.unique(items.words), np.arange(1, 60, dtype=np.uint64)), (500, 50))
+    texts[:100, 20:] = 0
+    rows = np.zeros((500, 30), np.uint64)
+    for row, k in zip(rows, item, strict=True):
+        own = items.words[items.bounds[k] : items.bounds[k + 1]]
+        row[: len(own)] = own
+    assert (items.ceiling(item, texts) >= align(rows, texts)).all()
+    assert items.ceiling(item, np.full((500, 9), 7, np.uint64)).mean() < 2, "strange words rarely count"
+
+
+def test_a_heavily_edited_copy_is_found_in_any_number_of_documents(spark):
+    # made-up words: every fifth word of the item is replaced, the same way in all copies
+    rng = random.Random(8)
+    item = [f"w{k}" for k in range(38)]
+    copy = [w if j % 5 != 4 else f"edited{j}" for j, w in enumerate(item)]
+    say = lambda n: [f"x{rng.randrange(500)}" for _ in range(n)]
+    docs = [(k, " ".join(say(rng.randrange(40)) + (copy if k < 1000 else item[:3]) + say(rng.randrange(40)))) for k in range(1500)]
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.similarity for r in find_leaks(df, bench).collect()}
+    assert found == dict.fromkeys(range(1000), 24 / 38)
+
+
 def test_copies_and_edited_copies_are_found(spark):
     rng = random.Random(5)
     words = [f"w{k}" for k in range(300)]
