@@ -37,16 +37,23 @@ Layout = tuple[int, tuple[tuple[int, int], ...]]
 
 @lru_cache(maxsize=2)
 def load_encoder(path: str):
-    """A byte-level BPE encoder from a tokenizers JSON file, with ``encode_ordinary``."""
+    """A byte-level BPE encoder from a tokenizers JSON file.
+
+    The file's added tokens stand for themselves wherever a text spells them
+    out, so encode with ``allowed_special="all"`` to get the file's ids.
+    """
     import tiktoken
 
     with open(path, encoding="utf-8") as f:
-        vocabulary = json.load(f)["model"]["vocab"]
+        file = json.load(f)
+    vocabulary, added = file["model"]["vocab"], {t["content"]: t["id"] for t in file["added_tokens"]}
+    if any(t[rule] for t in file["added_tokens"] for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError(f"{path}: added tokens that depend on the text around them are not supported")
     # the file writes bytes as printable characters: those that are printable stand for themselves
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token) and token != "<|endoftext|>"}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token) and token not in added}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def reduce_by_dominance(counts: dict[int, int], capacity: int) -> list[Layout]:
@@ -124,7 +131,7 @@ def _encode(docs: DataFrame, tokenizer: str, capacity: int, keep_ids: bool) -> D
             for at in range(0, batch.num_rows, 256):
                 rows = []
                 for doc_id, text in zip(batch.column("doc_id").slice(at, 256).to_pylist(), batch.column("text").slice(at, 256), strict=True):
-                    ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
+                    ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
                     # a long document starts with what doesn't fill a whole piece
                     edges = [0, *range(len(ids) % capacity or min(capacity, len(ids)), len(ids) + 1, capacity)]
                     for k, (lo, hi) in enumerate(zip(edges, edges[1:], strict=False)):

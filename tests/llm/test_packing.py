@@ -19,9 +19,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 def tokenizer():
     from tokenizers import Tokenizer
 
-    t = Tokenizer.from_file(FILE)
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(FILE)
 
 
 def texts() -> list[str | None]:
@@ -32,8 +30,25 @@ def texts() -> list[str | None]:
 
 def test_encoder_gives_the_file_s_ids(tokenizer):
     encoder = load_encoder(FILE)
-    for text in texts()[1:]:
-        assert encoder.encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    for text in [*texts()[1:], "a <|endoftext|> b", "<|endoftext|><|endoftext|>\n", "<|endoftext|", "  <|endoftext|>  x"]:
+        assert encoder.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.encode("a <|endoftext|> b", allowed_special="all").count(50256) == 1
+
+
+def least(lengths: list[int], capacity: int) -> int:
+    """Sequences that any packing needs (Martello and Toth's bound L2).
+
+    Pieces over half the capacity never share a sequence, and smaller ones must
+    fit beside them; for each k, pieces below k are left out and those above
+    capacity - k stand alone.
+    """
+    best = 0
+    for k in range(capacity // 2 + 1):
+        large = [n for n in lengths if 2 * n > capacity]
+        room = sum(capacity - n for n in large if n <= capacity - k)
+        small = sum(n for n in lengths if k <= n and 2 * n <= capacity)
+        best = max(best, len(large) + max(0, -((room - small) // capacity)))
+    return best
 
 
 def test_round_trip_and_gapless_sequences(spark, tokenizer):
@@ -58,8 +73,7 @@ def test_round_trip_and_gapless_sequences(spark, tokenizer):
         assert all(len(p[2]) == 64 for p in got[1:])
         assert [i for p in got for i in p[2]] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
     assert len(pieces[None]) == 1
-    total = sum(r.length for r in rows)
-    assert len(places) <= -(-total // 64) + 2
+    assert len(places) <= least([r.length for r in rows], 64) + 1
     assert pack_documents(df.limit(0), FILE).count() == 0
 
 
