@@ -23,16 +23,19 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 25) -> np.ndarray:
-    """Weights of a logistic regression by Newton's method; the last is the intercept."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 25, times: np.ndarray | float = 1.0) -> np.ndarray:
+    """Weights of a logistic regression by Newton's method; the last is the intercept.
+
+    ``times`` says how often each row was seen.
+    """
     x = np.column_stack([x, np.ones(len(x))])
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 1e-6
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = sigmoid(x @ w)
-        slope = x.T @ (p - y) + ridge * w
-        bend = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(ridge)
+        slope = x.T @ (times * (p - y)) + ridge * w
+        bend = (x * (times * (p * (1 - p) + 1e-9))[:, None]).T @ x + np.diag(ridge)
         move = np.linalg.solve(bend, slope)
         w -= move * min(1.0, 10 / (1e-9 + np.abs(move).max()))
         if np.abs(move).max() < 1e-6:

@@ -23,13 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm.learning import decide, fit_logistic
-from caseflow.llm.storage import read_corpus
+from caseflow.llm.storage import read_corpus, stored
 from caseflow.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_ROWS = 5_000
-SAMPLE_TOKENS = 100_000
 SHAPES = 200
+KIND_SHAPES = 40
 SURE = 0.9
 SWEEPS = 10
 
@@ -178,42 +177,62 @@ class Field:
         return np.exp(total - np.logaddexp.reduce(total, axis=1, keepdims=True)) if len(total) else total
 
 
-def fit_field(tokens: Tokens) -> Field:
-    """Train each potential by itself (piecewise), taking the patterns' labels as given."""
+def fit_field(tokens: Tokens, times: np.ndarray, links: np.ndarray) -> Field:
+    """Train each potential by itself (piecewise), taking the patterns' labels as given.
+
+    ``times`` says how often each token was seen, ``links`` how often each pair
+    of labels was, for neighbours and for tokens with the same key.
+    """
     labels = np.array(tokens.label, int)
-    shapes = {s: k for k, (s, _) in enumerate(sorted(Counter(tokens.shape).items(), key=lambda x: (-x[1], x[0]))[:SHAPES])}
+    shapes = {s: k for k, s in enumerate(sorted({s for s in tokens.shape if s is not None}))}
     size = len(KINDS) + 1
     blank = Field(shapes, np.zeros((len(KINDS), len(shapes) + 3)), np.zeros((size, size)), np.zeros((size, size)))
     x = blank.features(tokens)
-    own = np.stack([fit_logistic(x, (labels == k).astype(float)) if (labels == k).any() else np.append(np.zeros(x.shape[1]), -8.0) for k in range(1, size)])
+    own = np.stack([fit_logistic(x, (labels == k).astype(float), steps=60, times=times) if (labels == k).any() else np.append(np.zeros(x.shape[1]), -8.0) for k in range(1, size)])
+    share = (np.bincount(labels, times, minlength=size) + 1) / (times.sum() + size)
     tables = []
-    share = (np.bincount(labels, minlength=size) + 1) / (len(labels) + size)
-    for links in tokens.links():
+    for seen in links:
         # how much more often two labels meet than chance would have it
-        pairs = np.outer(share, share) * 20
-        for a, b in links:
-            pairs[labels[a], labels[b]] += 1
-            pairs[labels[b], labels[a]] += 1
+        pairs = np.outer(share, share) * 20 + seen + seen.T
         tables.append(np.clip(np.log(pairs / pairs.sum() / np.outer(share, share)), -4, 4))
     return Field(shapes, own, *tables)
 
 
-def train_field(docs: DataFrame, rows: int = SAMPLE_ROWS, tokens: int = SAMPLE_TOKENS) -> Field:
-    """Learn from at most ``tokens`` number-like tokens of at most ``rows`` documents."""
+def train_field(docs: DataFrame) -> Field:
+    """Learn from the number-like tokens of all documents, so that no kind is too rare.
+
+    Executors count tokens by shape, facts and label, and links by their labels.
+    The most frequent shapes of all tokens and of each kind are told apart.
+    """
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null").where(F.col("text").rlike("[0-9]{4}|@"))
-    sample = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            t = find_tokens([(x, pattern_spans(x)) for x in batch.column("text").to_pylist()])
-            columns = [batch.column("doc_id").take(pa.array(t.doc, pa.int64())), pa.array([a for a, _ in t.span], pa.int64()), pa.array(t.shape, pa.string()), pa.array(t.key, pa.string())]
-            facts = [pa.array([x[k] for x in t.facts], pa.float64()) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*columns, *facts, pa.array(t.label, pa.int32())], names=["doc_id", "at", "shape", "key", "luhn", "ip", "label"])
-
-    found = docs.join(F.broadcast(sample), "doc_id").mapInArrow(run, "doc_id long, at long, shape string, key string, luhn double, ip double, label int")
-    got = found.orderBy(F.xxhash64("doc_id"), "doc_id", "at").limit(tokens).toArrow().to_pydict()
-    return fit_field(Tokens(got["doc_id"], [(a, a) for a in got["at"]], got["shape"], got["key"], list(zip(got["luhn"], got["ip"], strict=True)), got["label"]))
+            t = find_tokens([(x, pattern_spans(x)) for x in (x.as_py() or "" for x in batch.column("text"))])
+            seen = Counter((0, shape, *facts, label, 0) for shape, facts, label in zip(t.shape, t.facts, t.label, strict=True))
+            for k, links in enumerate(t.links(), 1):
+                seen.update((k, None, 0.0, 0.0, t.label[a], t.label[b]) for a, b in links)
+            columns = list(zip(*((*row, n) for row, n in seen.items()), strict=True)) or [()] * 7
+            kinds = [pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.int32(), pa.int32(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["link", "shape", "luhn", "ip", "label", "other", "n"])
+
+    def total(df: DataFrame, *by: str) -> DataFrame:
+        return df.groupBy(*by).agg(F.sum("n").alias("n"))
+
+    group = ["link", "shape", "luhn", "ip", "label", "other"]
+    counts = stored(total(docs.select("text").mapInArrow(run, "link int, shape string, luhn double, ip double, label int, other int, n long"), *group), "number-shapes")
+    tokens = counts.where("link = 0")
+    ranked = [total(tokens, "shape").orderBy(F.desc("n"), "shape").limit(SHAPES)]
+    ranked += [total(tokens.where(F.col("label") == k), "shape").orderBy(F.desc("n"), "shape").limit(KIND_SHAPES) for k in range(1, len(KINDS) + 1)]
+    common = list({r.shape for top in ranked for r in top.collect()})
+    rows = total(counts.withColumn("shape", F.when(F.col("shape").isin(common), F.col("shape"))), *group).orderBy(*group).collect()
+    links = np.zeros((2, len(KINDS) + 1, len(KINDS) + 1))
+    for r in rows:
+        if r.link:
+            links[r.link - 1, r.label, r.other] = r.n
+    rows = [r for r in rows if not r.link]
+    kept = Tokens([0] * len(rows), [], [r["shape"] for r in rows], [], [(r.luhn, r.ip) for r in rows], [r.label for r in rows])
+    return fit_field(kept, np.array([r.n for r in rows], float), links)
 
 
 def find_personal_data(docs: DataFrame, field: Field) -> DataFrame:

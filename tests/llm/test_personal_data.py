@@ -11,6 +11,7 @@ import re
 
 from caseflow.llm.personal_data import find_personal_data, passes_luhn, pattern_spans, train_field
 
+RARE = 10958
 PIECES = [
     "ann.b@mail.example.com", "a@b", "x%y@c.d.e%f@g.h", "@", ".", "..", "10.0.0.255", "1.2.3.4.5.6.7.8", "300.1.1.1", "007.1.1.1", "4539 1488 0343 6467",
     "4539148803436467", "4539-1488-0343-6468", "1234567", "12345678901234567890", "+1 (555) 010-9999", "+12345", "+1 2 3+4 555 666 777", " ", "  ", "-", "é", "\n", "٣", "word", ",",
@@ -42,6 +43,18 @@ def card(rng: random.Random) -> str:
     return next(body + d for d in "0123456789" if passes_luhn(body + d))
 
 
+def test_a_kind_that_a_single_document_holds_is_learned(spark):
+    rng = random.Random(6)
+    cards = [card(rng) for _ in range(30)]
+    one, two = card(rng), card(rng)
+    text = " ".join(f"paid by {c} and again by {c} then" for c in cards) + f" first {one} and then {two} {one} again"
+    docs = [(k, text if k == RARE else f"in {1900 + k % 120} some {1000 + k} came") for k in range(15_000)]
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    got = find_personal_data(df, train_field(df)).where("spans != ''").collect()
+    again = text.rindex(one)
+    assert [r.doc_id for r in got] == [RARE] and f"card:{again}:{again + 16}" in got[0].spans.split(",")
+
+
 def test_field_finds_repeated_numbers_that_no_pattern_accepts(spark):
     rng = random.Random(1)
     docs: list[tuple[int, str | None]] = []
