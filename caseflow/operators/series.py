@@ -7,16 +7,16 @@ rows, not days, because that is how the published indicators are defined.
 All operators are plain window expressions, so several of them over the same
 series share one shuffle: Spark hash-partitions the rows by key once and
 sorts each partition, then evaluates every window layer on the sorted data.
+``over_series`` lays out raw feeds, in which a series can hold any share of the
+rows: only series too long for one task are cut into blocks.
 
-Rows whose key is NULL do not form a series and their outputs are NULL.  So
-that a large number of them cannot pile up in one task, ``add_null_spread``
-gives them a hash bucket that windows created with ``spread=True`` also
-partition by.
+Rows whose key is NULL do not form a series and their outputs are NULL.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -27,42 +27,17 @@ NULL_KEY_SPREAD = 1024
 # Tiebreak column and seed for range partitioning rows equal in their order.
 TIE = "__tiebreak"
 RANDOM_SEED = 20200225
-# Column holding the spread bucket of NULL-key rows (0 for keyed rows).
-SPREAD = "__null_key_spread"
 
 
 def _key_is_null(keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
 
 
-def add_null_spread(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add the spread column: 0 for keyed rows, a hash bucket of ``columns`` for NULL-key rows.
-
-    Windows created with ``spread=True`` partition by the keys plus this one
-    column, so every layer shares a single shuffle and NULL-key rows do not
-    gather in one task.  A dimension joined on the keys plus ``SPREAD``
-    (with ``SPREAD`` = 0 on its side) is co-partitioned with those windows,
-    so even a shuffle join adds no second exchange of the facts.  Drop it
-    with ``drop(SPREAD)`` afterwards.
-    """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(NULL_KEY_SPREAD)) + 1
-    return df.withColumn(SPREAD, F.when(_key_is_null(keys), bucket).otherwise(F.lit(0).cast("long")))
-
-
-def series_window(
-    keys: Sequence[str], order: Sequence[str], descending: bool = False, spread: bool = False
-) -> WindowSpec:
-    """Window over each key's rows in ``order`` (missing values last).
-
-    With ``spread`` the rows must carry the ``add_null_spread`` column.
-    """
-    if descending:
-        order_exprs = [F.col(c).desc_nulls_first() for c in order]
-    else:
-        order_exprs = [F.col(c).asc_nulls_last() for c in order]
-    parts = [F.col(k) for k in keys] + ([F.col(SPREAD)] if spread and keys else [])
-    if parts:
-        return Window.partitionBy(*parts).orderBy(*order_exprs)
+def series_window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """Window over each key's rows in ``order`` (missing values last)."""
+    order_exprs = [F.col(c).asc_nulls_last() for c in order]
+    if keys:
+        return Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*order_exprs)
     return Window.orderBy(*order_exprs)
 
 
@@ -72,14 +47,12 @@ def _mask(keys: Sequence[str], value: Column) -> Column:
     return F.when(~_key_is_null(keys), value)
 
 
-def diff_expr(
-    keys: Sequence[str], order: Sequence[str], col: str, spread: bool = False, window: WindowSpec | None = None
-) -> Column:
+def diff_expr(keys: Sequence[str], order: Sequence[str], col: str, window: WindowSpec | None = None) -> Column:
     """Change from the previous row; 0 on the first row or when either is NULL.
 
-    ``window`` replaces the series window (for rows laid out in blocks).
+    ``window`` replaces the series window (for rows laid out by ``over_series``).
     """
-    w = window if window is not None else series_window(keys, order, spread=spread)
+    w = window if window is not None else series_window(keys, order)
     change = F.col(col).cast("double") - F.lag(F.col(col).cast("double")).over(w)
     return _mask(keys, F.coalesce(change, F.lit(0.0)))
 
@@ -89,98 +62,21 @@ def rolling_mean_expr(
     order: Sequence[str],
     col: str,
     n: int,
-    spread: bool = False,
     window: WindowSpec | None = None,
 ) -> Column:
     """Mean of the row and the n-1 rows before it; NULL unless all n are non-NULL."""
-    base = window if window is not None else series_window(keys, order, spread=spread)
+    base = window if window is not None else series_window(keys, order)
     frame = base.rowsBetween(1 - n, Window.currentRow)
     value = F.col(col).cast("double")
     return _mask(keys, F.when(F.count(value).over(frame) == n, F.avg(value).over(frame)))
 
 
-def running_total_expr(
-    keys: Sequence[str], order: Sequence[str], col: str, spread: bool = False
-) -> Column:
+def running_total_expr(keys: Sequence[str], order: Sequence[str], col: str) -> Column:
     """Sum of the column up to and including this row, NULL counted as 0."""
-    frame = series_window(keys, order, spread=spread).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    frame = series_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return _mask(keys, F.sum(F.coalesce(F.col(col), F.lit(0))).over(frame))
 
 
-def series_diff(df: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: Mapping[str, str]) -> DataFrame:
-    """Add change columns, ``outputs`` mapping new column -> source column."""
-    return df.withColumns({out: diff_expr(keys, order, src) for out, src in outputs.items()})
-
-
-def rolling_mean(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: Mapping[str, tuple[str, int]]
-) -> DataFrame:
-    """Add full-window trailing means, ``outputs`` mapping new column -> (source, n)."""
-    return df.withColumns({out: rolling_mean_expr(keys, order, src, n) for out, (src, n) in outputs.items()})
-
-
-def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: Mapping[str, str]) -> DataFrame:
-    """Add running totals, ``outputs`` mapping new column -> source column."""
-    return df.withColumns({out: running_total_expr(keys, order, src) for out, src in outputs.items()})
-
-
-def interpolate_linear(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    outputs: Mapping[str, str],
-    position: str | None = None,
-    spread: bool = False,
-) -> DataFrame:
-    """Fill NULLs linearly in row position, ``outputs`` mapping new column -> source.
-
-    A NULL between values v0 (position p0) and v1 (position p1) becomes
-    ``v0 + (v1 - v0) * (p - p0) / (p1 - p0)``; NULLs after the last value take
-    that value; NULLs before the first value stay NULL.
-
-    The previous value comes from a running frame in ascending order and the
-    next one from a running frame in descending order.  A frame ending at
-    ``unboundedFollowing`` would be re-evaluated for every row.
-
-    Copies tied in ``order`` get different fills when their value is NULL,
-    so later windows over the result must break ties the same way: pass
-    ``position`` to keep the row position as a column and order by it.
-    """
-    pos = position or "__series_pos"
-    asc = series_window(keys, order, spread=spread)
-    # The look-ahead runs over the positions just assigned, not the order
-    # columns again: rows tied in the order columns must keep one order.
-    desc = series_window(keys, [pos], descending=True, spread=spread)
-    running_asc = asc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running_desc = desc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    out = df.withColumn(pos, F.row_number().over(asc))
-    known = {}
-    for target, src in outputs.items():
-        value = F.col(src).cast("double")
-        known[target] = F.when(value.isNotNull(), F.struct(F.col(pos).alias("p"), value.alias("v")))
-    out = out.withColumns(
-        {f"__prev_{t}": F.last(expr, ignorenulls=True).over(running_asc) for t, expr in known.items()}
-    )
-    out = out.withColumns(
-        {f"__next_{t}": F.last(expr, ignorenulls=True).over(running_desc) for t, expr in known.items()}
-    )
-    filled = {}
-    for target, src in outputs.items():
-        value = F.col(src).cast("double")
-        prev, nxt = F.col(f"__prev_{target}"), F.col(f"__next_{target}")
-        p0, v0, p1, v1 = prev["p"], prev["v"], nxt["p"], nxt["v"]
-        between = v0 + (v1 - v0) * (F.col(pos) - p0) / (p1 - p0)
-        filled[target] = _mask(
-            keys,
-            F.when(value.isNotNull(), value)
-            .when(prev.isNotNull() & nxt.isNotNull(), between)
-            .when(prev.isNotNull(), v0),
-        )
-    helpers = ([] if position else [pos]) + [f"__prev_{t}" for t in outputs] + [f"__next_{t}" for t in outputs]
-    return out.withColumns(filled).drop(*helpers)
-
-
 def row_index(df: DataFrame, order: Sequence[Column], name: str = "index") -> DataFrame:
     """Number all rows from 0 in ``order``, consecutively, without a global window.
 
@@ -213,15 +109,16 @@ def row_index(df: DataFrame, order: Sequence[Column], name: str = "index") -> Da
     return numbered.withColumn(name, (F.col("__offset") + local).cast("long")).drop("__part", "__mono", "__offset")
 
 
-# -- series in blocks --------------------------------------------------------
+# -- series of any length ----------------------------------------------------
+#
+# A feed's series can hold any share of its rows.  Those of more than a block's
+# rows are cut into blocks of consecutive rows; all others stay whole, so their
+# rows are shuffled once.  Windows partition by (keys, block) and order by position.
 #
-# A feed's series can hold any share of its rows, so they are cut into blocks
-# of consecutive rows, whatever their length.
-# Exact positions come from a range partition on (keys, order), which splits
-# even a single hot key over many tasks, plus per-partition row offsets.
-# Each block also receives a copy of the last ``halo`` rows of the block
-# before it, enough for frames that look back at most ``halo`` rows.
-# Windows then partition by (keys, block) and order by position.
+# For the long ones, exact positions come from a range partition on (keys,
+# order), which splits even a single hot key over many tasks, plus
+# per-partition row offsets.  Each block also receives a copy of the last ``halo``
+# rows of the block before it, enough for frames that look back that far.
 
 POS = "__series_position"
 BLOCK = "__series_block"
@@ -230,20 +127,139 @@ HALO = "__series_halo"
 BLOCK_ROWS = 100_000
 
 
-def block_series(df: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int, halo: int) -> DataFrame:
-    """Add 1-based series positions, block numbers and halo copies.
+@dataclass(frozen=True)
+class Layout:
+    """How the rows that a layer of windows works on lie: whole series, or blocks of them."""
+
+    keys: tuple[str, ...]
+    halo: int
+    block_rows: int | None = None
+
+    @property
+    def window(self) -> WindowSpec:
+        """A series' rows in order, for frames that look back at most ``halo`` rows."""
+        return self._window()
+
+    def _window(self, descending: bool = False) -> WindowSpec:
+        order = F.col(POS).desc() if descending else F.col(POS).asc()
+        return Window.partitionBy(*[F.col(k) for k in self.keys], F.col(BLOCK)).orderBy(order)
+
+    def interpolate(self, df: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
+        """Fill NULLs linearly in row position, ``outputs`` mapping new column -> source.
+
+        A NULL between values v0 (position p0) and v1 (position p1) becomes
+        ``v0 + (v1 - v0) * (p - p0) / (p1 - p0)``; NULLs after the last value take
+        that value; NULLs before the first value stay NULL.
+
+        The next value comes from a running frame in descending order, since a
+        frame ending at ``unboundedFollowing`` would be re-evaluated for every row.
+        """
+        known = {t: _known(src) for t, src in outputs.items()}
+        if self.block_rows is None:
+            carried = {}
+        else:
+            df = self._join_blocks(df, self._nearest_outside(df, known))
+            carried = {f"__{side}_{t}": F.col(f"__c{side}_{t}") for t in outputs for side in ("prev", "next")}
+        for side, descending in (("prev", False), ("next", True)):
+            frame = self._window(descending).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            nearest = {f"__{side}_{t}": F.last(value, ignorenulls=True).over(frame) for t, value in known.items()}
+            df = df.withColumns({name: F.coalesce(value, carried[name]) if carried else value for name, value in nearest.items()})
+        filled = {}
+        for target, src in outputs.items():
+            value = F.col(src).cast("double")
+            prev, nxt = F.col(f"__prev_{target}"), F.col(f"__next_{target}")
+            p0, v0, p1, v1 = prev["p"], prev["v"], nxt["p"], nxt["v"]
+            between = v0 + (v1 - v0) * (F.col(POS) - p0) / (p1 - p0)
+            filled[target] = _mask(
+                self.keys,
+                F.when(value.isNotNull(), value).when(prev.isNotNull() & nxt.isNotNull(), between).when(prev.isNotNull(), v0),
+            )
+        helpers = [f"__{kind}_{t}" for t in outputs for kind in ("prev", "next", "cprev", "cnext")]
+        return df.withColumns(filled).drop(*helpers)
+
+    def _nearest_outside(self, df: DataFrame, known: Mapping[str, Column]) -> DataFrame:
+        """The nearest known values before each block's first row and after its last, a row per block."""
+        in_body = F.pmod(F.col(POS) - 1, F.lit(self.block_rows)) < self.block_rows - self.halo
+        aggs = []
+        for target, value in known.items():
+            aggs += [
+                F.max(value).alias(f"__last_{target}"),
+                F.max(F.when(in_body, value)).alias(f"__lastbody_{target}"),
+                F.min(value).alias(f"__first_{target}"),
+            ]
+        per_block = df.where(~F.col(HALO)).groupBy(*self.keys, BLOCK).agg(*aggs)
+        by_block = Window.partitionBy(*self.keys).orderBy(BLOCK)
+        later_first = Window.partitionBy(*self.keys).orderBy(F.col(BLOCK).desc()).rowsBetween(Window.unboundedPreceding, -1)
+        carries = []
+        for target in known:
+            earlier = F.last(f"__last_{target}", ignorenulls=True).over(by_block.rowsBetween(Window.unboundedPreceding, -2))
+            carries.append(F.coalesce(F.lag(f"__lastbody_{target}", 1).over(by_block), earlier).alias(f"__cprev_{target}"))
+            carries.append(F.last(f"__first_{target}", ignorenulls=True).over(later_first).alias(f"__cnext_{target}"))
+        return per_block.select(*self.keys, BLOCK, *carries)
+
+    def running_total(self, df: DataFrame, col: str, out: str) -> DataFrame:
+        """Add the sum of ``col`` up to and including each row, NULL counted as 0."""
+        value = F.coalesce(F.col(col), F.lit(0))
+        df = df.where(~F.col(HALO))
+        total = F.sum(value).over(self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        if self.block_rows is None:
+            return df.withColumn(out, _mask(self.keys, total))
+        # each block adds the totals of all earlier ones, taken from one row per block
+        per_block = df.groupBy(*self.keys, BLOCK).agg(F.sum(value).alias("__total"))
+        earlier = Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        carry = F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__carry")
+        df = self._join_blocks(df, per_block.select(*self.keys, BLOCK, carry))
+        return df.withColumn(out, _mask(self.keys, total + F.col("__carry"))).drop("__carry")
+
+    def _join_blocks(self, df: DataFrame, per_block: DataFrame) -> DataFrame:
+        return df.join(per_block, [*self.keys, BLOCK], "left")
+
+
+def _known(src: str) -> Column:
+    return F.when(F.col(src).isNotNull(), F.struct(F.col(POS).alias("p"), F.col(src).cast("double").alias("v")))
+
+
+def over_series(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    halo: int,
+    layers: Callable[[DataFrame, Layout], DataFrame],
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Apply ``layers`` of window expressions to every series of ``df``.
 
-    Returns every row once with ``HALO`` false, plus, for each block, copies
-    of the previous block's last ``halo`` rows with ``HALO`` true.  Rows are
-    positioned within their key, NULL keys forming one series of their own.
+    ``layers`` gets rows and their layout, and adds columns with the layout's
+    ``window``, ``interpolate`` and ``running_total``.  Frames may look back at most
+    ``halo`` rows.  Rows with a NULL key are spread over many windows, so whatever
+    is computed for them must be masked (the expressions of this module are).
+    Positions within a series stay in column ``POS``.
     """
-    from caseflow.session import checkpoint_root
-
     if block_rows <= halo:
         raise ValueError(f"blocks of {block_rows} rows cannot carry a halo of {halo} rows")
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    from caseflow.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    # at most one in ``block_rows`` rows
+    long = df.groupBy(*keys).count().where((F.col("count") > block_rows) & ~_key_is_null(keys)).select(*keys).checkpoint()
+    whole = df if long.isEmpty() else df.join(long, list(keys), "left_anti").select(df.columns)
+    spread = F.pmod(F.xxhash64(*order), F.lit(NULL_KEY_SPREAD))
+    whole = whole.withColumns({BLOCK: F.when(_key_is_null(keys), spread).otherwise(F.lit(0).cast("long")), HALO: F.lit(False)})
+    whole = whole.withColumn(POS, F.row_number().over(series_window([*keys, BLOCK], order)).cast("long"))
+    done = layers(whole, Layout(tuple(keys), halo))
+    if not long.isEmpty():
+        blocks = _block_series(df.join(long, list(keys), "left_semi").select(df.columns), keys, order, block_rows, halo)
+        done = done.unionByName(layers(blocks, Layout(tuple(keys), halo, block_rows)))
+    return done.where(~F.col(HALO)).drop(HALO, BLOCK)
+
+
+def _block_series(df: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int, halo: int) -> DataFrame:
+    """Add 1-based series positions, block numbers and halo copies.
+
+    Returns every row once with ``HALO`` false, plus, for each block, copies
+    of the previous block's last ``halo`` rows with ``HALO`` true.
+    """
+    n_parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [F.col(c).asc_nulls_last() for c in order] + [F.col(TIE)]
     ranged = (
         df.withColumn(TIE, F.rand(RANDOM_SEED))
@@ -256,94 +272,12 @@ def block_series(df: DataFrame, keys: Sequence[str], order: Sequence[str], block
     parts = ranged.groupBy(*keys, "__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__mono").alias("__first"))
     before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
-    parts = parts.select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.col("__part").alias("__p"), "__offset", "__first")
-    cond = reduce(lambda a, b: a & b, [ranged[k].eqNullSafe(parts[f"__k_{k}"]) for k in keys]) & (ranged["__part"] == parts["__p"])
-    placed = ranged.join(parts, cond, "inner")
+    placed = ranged.join(parts, [*keys, "__part"])
     placed = placed.withColumn(POS, (F.col("__offset") + F.col("__mono") - F.col("__first") + 1).cast("long"))
     placed = placed.withColumn(BLOCK, F.floor((F.col(POS) - 1) / block_rows).cast("long"))
-    placed = placed.drop("__part", "__mono", "__offset", "__first", "__p", *[f"__k_{k}" for k in keys])
+    placed = placed.drop("__part", "__mono", "__offset", "__first")
     # the last rows of a block are written twice: as they are, and for the next block
     tail = F.pmod(F.col(POS) - 1, F.lit(block_rows)) >= block_rows - halo
     copies = F.when(tail, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     spread = placed.withColumn(HALO, F.explode(copies))
     return spread.withColumn(BLOCK, F.col(BLOCK) + F.col(HALO).cast("long"))
-
-
-def block_window(keys: Sequence[str], descending: bool = False) -> WindowSpec:
-    order = F.col(POS).desc() if descending else F.col(POS).asc()
-    return Window.partitionBy(*[F.col(k) for k in keys], F.col(BLOCK)).orderBy(order)
-
-
-def interpolate_blocked(
-    df: DataFrame, keys: Sequence[str], outputs: Mapping[str, str], block_rows: int, halo: int
-) -> DataFrame:
-    """``interpolate_linear`` over rows laid out by ``block_series``.
-
-    The nearest known value before a block's first row and after its last
-    row comes from a small table with one row per (key, block), so no block
-    ever needs rows outside its own partition.
-    """
-    body = df.where(~F.col(HALO))
-    in_body = F.pmod(F.col(POS) - 1, F.lit(block_rows)) < block_rows - halo
-    aggs = []
-    for target, src in outputs.items():
-        known = F.when(F.col(src).isNotNull(), F.struct(F.col(POS).alias("p"), F.col(src).cast("double").alias("v")))
-        aggs += [
-            F.max(known).alias(f"__last_{target}"),
-            F.max(F.when(in_body, known)).alias(f"__lastbody_{target}"),
-            F.min(known).alias(f"__first_{target}"),
-        ]
-    per_block = body.groupBy(*keys, BLOCK).agg(*aggs)
-    by_block = Window.partitionBy(*keys).orderBy(BLOCK)
-    later_first = Window.partitionBy(*keys).orderBy(F.col(BLOCK).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carries = {}
-    for target in outputs:
-        earlier = F.last(f"__last_{target}", ignorenulls=True).over(by_block.rowsBetween(Window.unboundedPreceding, -2))
-        carries[f"__cprev_{target}"] = F.coalesce(F.lag(f"__lastbody_{target}", 1).over(by_block), earlier)
-        carries[f"__cnext_{target}"] = F.last(f"__first_{target}", ignorenulls=True).over(later_first)
-    per_block = per_block.select(
-        *[F.col(k).alias(f"__k_{k}") for k in keys], F.col(BLOCK).alias("__b"), *[e.alias(n) for n, e in carries.items()]
-    )
-    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(per_block[f"__k_{k}"]) for k in keys]) & (df[BLOCK] == per_block["__b"])
-    out = df.join(per_block, cond, "left").drop("__b", *[f"__k_{k}" for k in keys])
-    asc = block_window(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    desc = block_window(keys, descending=True).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for target, src in outputs.items():
-        known = F.when(F.col(src).isNotNull(), F.struct(F.col(POS).alias("p"), F.col(src).cast("double").alias("v")))
-        out = out.withColumn(f"__prev_{target}", F.coalesce(F.last(known, ignorenulls=True).over(asc), F.col(f"__cprev_{target}")))
-    for target, src in outputs.items():
-        known = F.when(F.col(src).isNotNull(), F.struct(F.col(POS).alias("p"), F.col(src).cast("double").alias("v")))
-        out = out.withColumn(f"__next_{target}", F.coalesce(F.last(known, ignorenulls=True).over(desc), F.col(f"__cnext_{target}")))
-    filled = {}
-    for target, src in outputs.items():
-        value = F.col(src).cast("double")
-        prev, nxt = F.col(f"__prev_{target}"), F.col(f"__next_{target}")
-        p0, v0, p1, v1 = prev["p"], prev["v"], nxt["p"], nxt["v"]
-        between = v0 + (v1 - v0) * (F.col(POS) - p0) / (p1 - p0)
-        filled[target] = _mask(
-            keys,
-            F.when(value.isNotNull(), value).when(prev.isNotNull() & nxt.isNotNull(), between).when(prev.isNotNull(), v0),
-        )
-    helpers = [f"__{kind}_{t}" for t in outputs for kind in ("prev", "next", "cprev", "cnext")]
-    return out.withColumns(filled).drop(*helpers)
-
-
-def running_total_blocked(df: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
-    """``running_total_expr`` over rows laid out by ``block_series`` (halo rows are ignored).
-
-    Each block adds the totals of all earlier blocks of its key, taken from
-    one row per (key, block).
-    """
-    body = df.where(~F.col(HALO))
-    per_block = body.groupBy(*keys, BLOCK).agg(F.sum(F.coalesce(F.col(col), F.lit(0))).alias("__block_total"))
-    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    per_block = per_block.select(
-        *[F.col(k).alias(f"__k_{k}") for k in keys],
-        F.col(BLOCK).alias("__b"),
-        F.coalesce(F.sum("__block_total").over(earlier), F.lit(0)).alias("__carry"),
-    )
-    cond = reduce(lambda a, b: a & b, [body[k].eqNullSafe(per_block[f"__k_{k}"]) for k in keys]) & (body[BLOCK] == per_block["__b"])
-    joined = body.join(per_block, cond, "left")
-    within = F.sum(F.coalesce(F.col(col), F.lit(0))).over(block_window(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = _mask(keys, within + F.col("__carry"))
-    return joined.withColumn(out, total).drop("__b", "__carry", *[f"__k_{k}" for k in keys])

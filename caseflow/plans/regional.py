@@ -17,6 +17,8 @@ of the feed:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,13 +29,10 @@ from caseflow.operators.dimensions import code_list, lookup_join, semi_join
 from caseflow.operators.keys import latest_revision
 from caseflow.operators.series import (
     BLOCK_ROWS,
-    HALO,
     POS,
-    block_series,
-    block_window,
+    Layout,
     diff_expr,
-    interpolate_blocked,
-    running_total_blocked,
+    over_series,
     rolling_mean_expr,
     row_index,
 )
@@ -93,25 +92,26 @@ def area_populations(population: DataFrame) -> DataFrame:
     return population.select("area_code", (F.col("population_thousands") * 1000.0).alias(POP))
 
 
-# Rows a block needs from the block before it: a 7-row mean of a change.
+# How many rows back a 7-row mean of a change looks.
 HALO_ROWS = 7
 
 
 def regional_indicators(daily: DataFrame, population: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The 22 indicator columns appended to every feed row.
 
-    Series are laid out in blocks of ``block_rows`` rows, so no area, however
+    Series of more than ``block_rows`` rows are cut into blocks, so no area, however
     hot, lands in one task.  Layers are computed in dependency order: fill,
     then changes, then rates, then means.
     """
+
+    def layers(df: DataFrame, series: Layout) -> DataFrame:
+        df = series.interpolate(df, INTERPOLATED)
+        df = df.withColumns({out: diff_expr(KEYS, [], src, window=series.window) for out, src in CHANGES.items()})
+        df = df.withColumns({out: per_capita(PER_100K, POP, src) for out, src in RATES.items()})
+        return df.withColumns({f"{c}filt7d": rolling_mean_expr(KEYS, [], c, 7, window=series.window) for c in MEANS_7})
+
     df = lookup_join(daily, area_populations(population), "area_code", [POP])
-    df = block_series(df, KEYS, ORDER, block_rows, HALO_ROWS)
-    df = interpolate_blocked(df, KEYS, INTERPOLATED, block_rows, HALO_ROWS)
-    w = block_window(KEYS)
-    df = df.withColumns({out: diff_expr(KEYS, [], src, window=w) for out, src in CHANGES.items()})
-    df = df.withColumns({out: per_capita(PER_100K, POP, src) for out, src in RATES.items()})
-    df = df.withColumns({f"{c}filt7d": rolling_mean_expr(KEYS, [], c, 7, window=w) for c in MEANS_7})
-    df = df.where(~F.col(HALO))
+    df = over_series(df, KEYS, ORDER, HALO_ROWS, layers, block_rows)
     return df.select(*FEED_COLUMNS, *[F.col(c).cast("double") for c in INDICATOR_COLUMNS])
 
 
@@ -175,13 +175,14 @@ def refresh_regional_indicators(
 def _incidence(daily: DataFrame, population: DataFrame, block_rows: int) -> DataFrame:
     """Every report's new cases, their rate and its 7-row mean, with the report's position in its series."""
     reported = daily.where(F.col("area_code").isNotNull()).select("area_code", "date", "ingested_at", "ncumul_conf")
+
+    def layers(df: DataFrame, series: Layout) -> DataFrame:
+        df = df.withColumn("new_conf", diff_expr(KEYS, ORDER, "ncumul_conf", window=series.window))
+        df = df.withColumn("new_confper100k", per_capita(PER_100K, POP, "new_conf"))
+        return df.withColumn("new_confper100kfilt7d", rolling_mean_expr(KEYS, ORDER, "new_confper100k", 7, window=series.window))
+
     df = lookup_join(reported, area_populations(population), "area_code", [POP])
-    df = block_series(df, KEYS, ORDER, block_rows, HALO_ROWS)
-    w = block_window(KEYS)
-    df = df.withColumn("new_conf", diff_expr(KEYS, ORDER, "ncumul_conf", window=w))
-    df = df.withColumn("new_confper100k", per_capita(PER_100K, POP, "new_conf"))
-    df = df.withColumn("new_confper100kfilt7d", rolling_mean_expr(KEYS, ORDER, "new_confper100k", 7, window=w))
-    return df.where(~F.col(HALO))
+    return over_series(df, KEYS, ORDER, HALO_ROWS, layers, block_rows)
 
 
 def regional_incidence_7d(daily: DataFrame, population: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -224,41 +225,47 @@ def incidence_alerts_job(spark: SparkSession, folder: str, limit: float = ALERT_
     return incidence_alerts(_feed(spark, folder), _population(spark, folder), limit)
 
 
-def _feed_series(spark: SparkSession, folder: str, column: str, block_rows: int, halo: int) -> DataFrame:
-    """The feed's (area, date, ingestion) rows plus ``column``, laid out in blocks."""
+def _with_series(spark: SparkSession, folder: str, column: str, halo: int, layers: Callable[[DataFrame, Layout], DataFrame], block_rows: int) -> DataFrame:
+    """The feed's (area, date, ingestion) rows with ``column`` and what ``layers`` adds."""
     df = _feed(spark, folder).select("area_code", "date", "ingested_at", column)
-    return block_series(df, KEYS, ORDER, block_rows, halo)
-
-
-def _finish(df: DataFrame, *columns: str) -> DataFrame:
-    return df.where(~F.col(HALO)).select("area_code", "date", "ingested_at", *columns)
+    return over_series(df, KEYS, ORDER, halo, layers, block_rows).drop(POS)
 
 
 def series_diff_job(spark: SparkSession, folder: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Daily new cases per area from the cumulative case count."""
-    df = _feed_series(spark, folder, "ncumul_conf", block_rows, 1)
-    df = df.withColumn("new_conf", diff_expr(KEYS, ORDER, "ncumul_conf", window=block_window(KEYS)))
-    return _finish(df, "ncumul_conf", "new_conf")
+
+    def layers(df: DataFrame, series: Layout) -> DataFrame:
+        return df.withColumn("new_conf", diff_expr(KEYS, ORDER, "ncumul_conf", window=series.window))
+
+    return _with_series(spark, folder, "ncumul_conf", 1, layers, block_rows)
 
 
 def rolling_mean_job(spark: SparkSession, folder: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Trailing 3, 7 and 14-row means of hospital occupancy per area."""
-    df = _feed_series(spark, folder, "current_hosp", block_rows, 13)
-    means = {f"current_hospfilt{n}d": rolling_mean_expr(KEYS, ORDER, "current_hosp", n, window=block_window(KEYS)) for n in (3, 7, 14)}
-    return _finish(df.withColumns(means), "current_hosp", *means)
+
+    def layers(df: DataFrame, series: Layout) -> DataFrame:
+        return df.withColumns({f"current_hospfilt{n}d": rolling_mean_expr(KEYS, ORDER, "current_hosp", n, window=series.window) for n in (3, 7, 14)})
+
+    return _with_series(spark, folder, "current_hosp", 13, layers, block_rows)
 
 
 def interpolate_linear_job(spark: SparkSession, folder: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Gap-filled hospital occupancy per area."""
-    df = _feed_series(spark, folder, "current_hosp", block_rows, 0)
-    df = interpolate_blocked(df, KEYS, {"current_hospInterp": "current_hosp"}, block_rows, 0)
-    return _finish(df, "current_hosp", "current_hospInterp")
+
+    def layers(df: DataFrame, series: Layout) -> DataFrame:
+        return series.interpolate(df, {"current_hospInterp": "current_hosp"})
+
+    return _with_series(spark, folder, "current_hosp", 0, layers, block_rows)
 
 
 def running_total_job(spark: SparkSession, folder: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Cumulative new hospitalisations per area."""
-    df = running_total_blocked(_feed_series(spark, folder, "new_hosp", block_rows, 0), KEYS, "new_hosp", "cumul_new_hosp")
-    return _finish(df.withColumn("cumul_new_hosp", F.col("cumul_new_hosp").cast("double")), "new_hosp", "cumul_new_hosp")
+
+    def layers(df: DataFrame, series: Layout) -> DataFrame:
+        return series.running_total(df, "new_hosp", "cumul_new_hosp")
+
+    df = _with_series(spark, folder, "new_hosp", 0, layers, block_rows)
+    return df.withColumn("cumul_new_hosp", F.col("cumul_new_hosp").cast("double"))
 
 
 def per_capita_rate_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,7 +349,7 @@ def regional_feed_quality(daily: DataFrame) -> DataFrame:
     per_report = distinct_rows.groupBy("area_code", "date").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.countDistinct("ingested_at").alias("versions"),
+        F.count("ingested_at").alias("versions"),
         F.sum(F.when(late, F.col("n")).otherwise(0)).alias("late_rows"),
         F.sum(F.when(F.col("current_hosp").isNull(), F.col("n")).otherwise(0)).alias("null_hosp_rows"),
     )
@@ -427,7 +434,8 @@ def country_hospital_load(daily: DataFrame) -> DataFrame:
     Uses the latest revision of each area's report; an area counts towards
     a measure only where it reported a value.
     """
-    current = latest_regional_revision(daily).where(F.col("country_code").isNotNull())
+    reported = daily.where(F.col("area_code").isNotNull()).select("area_code", "country_code", "date", "ingested_at", "current_hosp", "current_icu", "current_vent")
+    current = latest_revision(reported, ["area_code", "date"], "ingested_at").where(F.col("country_code").isNotNull())
     return current.groupBy("country_code", "date").agg(
         F.count(F.lit(1)).alias("reporting_areas"),
         F.sum("current_hosp").alias("current_hosp"),

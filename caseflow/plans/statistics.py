@@ -18,7 +18,7 @@ from caseflow.functions.dates import DAY_MONTH_YEAR, MONTH_DAY_SHORT_YEAR, YEAR_
 from caseflow.functions.numbers import strict_number
 from caseflow.operators.keys import keep_first
 from caseflow.operators.reshape import explode_history, pivot_mean, union_append
-from caseflow.operators.series import BLOCK_ROWS, HALO, block_series, block_window, rolling_mean_expr
+from caseflow.operators.series import BLOCK_ROWS, POS, Layout, over_series, rolling_mean_expr
 from caseflow.session import scratch_path
 from caseflow.sources.tables import read_table
 from caseflow.sources.versioned import read_current, replace_table
@@ -62,9 +62,11 @@ def weekly_mortality(weekly: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
         "upper_bound",
     )
     keys, order = ["area_code", "Age"], ["Date", "line_no"]
-    laid_out = block_series(rows, keys, order, block_rows, 11)
-    mean = rolling_mean_expr(keys, order, "deaths", 12, window=block_window(keys))
-    return laid_out.withColumn("deathsfilt", mean).where(~F.col(HALO)).select(*rows.columns, "deathsfilt")
+
+    def layers(df: DataFrame, series: Layout) -> DataFrame:
+        return df.withColumn("deathsfilt", rolling_mean_expr(keys, order, "deaths", 12, window=series.window))
+
+    return over_series(rows, keys, order, 11, layers, block_rows).drop(POS)
 
 
 def newest_weekly_export_link(spark: SparkSession, folder: str, landing_url: str | None = None) -> str:

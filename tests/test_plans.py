@@ -27,11 +27,14 @@ def shuffles(df) -> int:
     return sum("Exchange" in op and "Broadcast" not in op for op in operators(df))
 
 
-def test_series_jobs_exchange_the_feed_a_bounded_number_of_times(spark):
-    """The feed is range-partitioned once and its blocks are dealt out once; the rest is one row per block."""
-    df = regional.series_diff_job(spark, scale_folder("sf0.01"))
-    assert shuffles(df) <= 4
-    assert not any("Python" in op or "ArrowEval" in op for op in operators(df))
+def test_series_of_common_length_are_shuffled_once(spark):
+    """One exchange deals out the feed by area; every window layer reuses it."""
+    folder = scale_folder("sf0.01")
+    jobs = [regional.series_diff_job(spark, folder), regional.interpolate_linear_job(spark, folder), regional.regional_incidence_7d_job(spark, folder)]
+    jobs.append(regional.regional_indicators(read_table(spark, folder, "regional_daily"), read_table(spark, folder, "area_population")))
+    for df in jobs:
+        assert shuffles(df) == 1
+        assert not any("Python" in op or "ArrowEval" in op for op in operators(df))
 
 
 def test_latest_entries_read_only_what_they_need(spark):

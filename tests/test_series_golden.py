@@ -17,9 +17,8 @@ from caseflow.functions.numbers import per_capita, strict_number
 from caseflow.operators.keys import keep_first, keep_last
 from caseflow.operators.reshape import overlay_series, pivot_mean
 from caseflow.operators.series import (
-    add_null_spread,
     diff_expr,
-    interpolate_linear,
+    over_series,
     rolling_mean_expr,
     row_index,
     running_total_expr,
@@ -37,6 +36,10 @@ def series(spark, values, key="k", days=None):
     return spark.createDataFrame(rows, "key string, date date, v double")
 
 
+def interpolate(df, out, src, block_rows=100):
+    return over_series(df, ["key"], ["date"], 0, lambda rows, layout: layout.interpolate(rows, {out: src}), block_rows)
+
+
 def column(df, name):
     return [r[name] for r in df.orderBy("key", "date").collect()]
 
@@ -50,8 +53,9 @@ def test_g1_difference(spark):
     assert column(df, "d") == [0, 0, 0, 0, 0, -3, 0, 0]
 
 
-def test_g2_g3_interpolate_then_difference(spark):
-    df = interpolate_linear(series(spark, G1, days=UNEVEN_DAYS), ["key"], ["date"], {"i": "v"})
+@pytest.mark.parametrize("block_rows", [2, 3, 100])
+def test_g2_g3_interpolate_then_difference(spark, block_rows):
+    df = interpolate(series(spark, G1, days=UNEVEN_DAYS), "i", "v", block_rows)
     assert column(df, "i") == approx(G2)
     df = df.withColumn("d", diff_expr(["key"], ["date"], "i"))
     assert column(df, "d") == approx([0, 0, 2, 2, 2, -3, 0, 0])
@@ -124,14 +128,14 @@ def test_strict_numbers_fail_on_junk(spark):
 
 def test_edge_series_empty_single_all_null_null_key_and_ties(spark):
     empty = spark.createDataFrame([], "key string, date date, v double")
-    assert interpolate_linear(empty, ["key"], ["date"], {"i": "v"}).count() == 0
+    assert interpolate(empty, "i", "v").count() == 0
     one = series(spark, [4.0]).withColumn("d", diff_expr(["key"], ["date"], "v")).withColumn("m", rolling_mean_expr(["key"], ["date"], "v", 1))
     assert [(r["d"], r["m"]) for r in one.collect()] == [(0.0, 4.0)]
-    nulls = interpolate_linear(series(spark, [None, None]), ["key"], ["date"], {"i": "v"})
+    nulls = interpolate(series(spark, [None, None]), "i", "v")
     assert column(nulls, "i") == [None, None]
-    keyless = add_null_spread(series(spark, [1.0, 2.0], key=None), ["key"], ["date"])
-    keyless = keyless.withColumn("d", diff_expr(["key"], ["date"], "v", spread=True))
-    assert column(keyless, "d") == [None, None]
+    keyless = series(spark, [1.0, None, 2.0], key=None)
+    assert column(keyless.withColumn("d", diff_expr(["key"], ["date"], "v")), "d") == [None] * 3
+    assert column(interpolate(keyless, "i", "v", block_rows=1), "i") == [None] * 3
     tied = spark.createDataFrame([("k", dt.date(2020, 1, 1), 1.0), ("k", dt.date(2020, 1, 1), 1.0), ("k", dt.date(2020, 1, 2), 4.0)], "key string, date date, v double")
     assert sorted(column(tied.withColumn("d", diff_expr(["key"], ["date"], "v")), "d")) == [0.0, 0.0, 3.0]
 
@@ -151,8 +155,8 @@ def test_difference_undoes_running_total(spark, vals):
 @SETTINGS
 @given(values)
 def test_interpolation_keeps_known_values_and_is_idempotent(spark, vals):
-    once = interpolate_linear(series(spark, vals), ["key"], ["date"], {"i": "v"})
-    twice = interpolate_linear(once, ["key"], ["date"], {"j": "i"})
+    once = interpolate(series(spark, vals), "i", "v")
+    twice = interpolate(once, "j", "i")
     got = twice.orderBy("date").collect()
     for original, row in zip(vals, got):
         if original is not None:
