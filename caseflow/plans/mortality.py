@@ -1,20 +1,27 @@
-"""Yearly excess mortality, and the weekly exports that the portal currently offers."""
+"""Expected and excess mortality, and the weekly exports that the portal currently offers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions.dates import DAY_MONTH_YEAR, parse_date
 from caseflow.functions.numbers import strict_number
 from caseflow.operators.keys import keep_first
 from caseflow.plans.portal import newest_download_links
-from caseflow.session import scratch_path
+from caseflow.session import scratch_path, ship_package
 from caseflow.sources.tables import read_table
 from caseflow.sources.versioned import read_current, replace_table
 
 # The exports mark a missing count with a lone dot after padding spaces.
 MISSING = "."
+# Years before a week's own that its baseline is fitted to, and the weeks they must have.
+BASELINE_YEARS = 5
+BASELINE_WEEKS = 104
 
 
 def annual_excess_mortality(weekly: DataFrame) -> DataFrame:
@@ -45,6 +52,61 @@ def annual_excess_mortality_job(spark: SparkSession, folder: str) -> DataFrame:
     return annual_excess_mortality(read_table(spark, folder, "weekly_deaths"))
 
 
+def _curve() -> list[Column]:
+    """The terms of a baseline at ``Date``: a constant, a trend and one wave a year."""
+    years = F.datediff("Date", F.lit("2000-01-01").cast("date")) / 365.25
+    return [F.lit(1.0), years, F.cos(2 * math.pi * years), F.sin(2 * math.pi * years)]
+
+
+def _solve(sums: pa.Array) -> pa.Array:
+    """Coefficients and spread of each least-squares fit, from the sums of products of its terms and values.
+
+    A row lists all products of two of the curve's terms and the value, last the
+    value with itself.
+    """
+    size = 5
+    products = sums.flatten().to_numpy(zero_copy_only=False).reshape(len(sums), size, size)
+    terms, values = products[:, :-1, :-1], products[:, :-1, -1:]
+    fit = np.linalg.solve(terms, values)
+    errors = np.maximum(products[:, -1, -1] - (fit * values).sum(axis=(1, 2)), 0.0)
+    spread = np.sqrt(errors / (terms[:, 0, 0] - fit.shape[1]))
+    return pa.array(list(np.column_stack([fit[:, :, 0], spread])), pa.list_(pa.float64()))
+
+
+def mortality_baseline(weekly: DataFrame, years: int = BASELINE_YEARS, least_weeks: int = BASELINE_WEEKS) -> DataFrame:
+    """Expected weekly deaths per area and age band, and the limit above which a week counts as excess.
+
+    A trend and a yearly wave are fitted to the ``years`` before each year, so
+    deaths never raise their own baseline.  The fit needs only sums of products:
+    they are taken once per year and added up for every span of years.  ``upper``
+    is two standard deviations above; both are NULL where fewer than
+    ``least_weeks`` earlier weeks have a count.  A line repeated in the export
+    counts once, the first in file order.
+    """
+    ship_package(weekly.sparkSession)
+    series = ["area_code", "age_band"]
+    first = keep_first(weekly.select(*series, "week_end", "line_no", "year", "deaths"), [*series, "week_end"], "line_no")
+    weeks = first.select(
+        *series, parse_date(F.trim("week_end"), DAY_MONTH_YEAR).alias("Date"), "year",
+        strict_number("deaths", "double", markers=(MISSING,)).alias("deaths"),
+    )
+    factors = [*_curve(), F.col("deaths")]
+    products = {f"p{i}{k}": factors[i] * factors[k] for i in range(5) for k in range(i, 5)}
+    known = F.col("deaths").isNotNull()
+    yearly = weeks.groupBy(*series, "year").agg(*(F.sum(F.when(known, p)).alias(name) for name, p in products.items()))
+    earlier = Window.partitionBy(*series).orderBy("year").rangeBetween(-years, -1)
+    spans = yearly.select(*series, "year", *(F.sum(name).over(earlier).alias(name) for name in products)).where(F.col("p00") >= least_weeks)
+    matrix = F.array(*(F.col(f"p{min(i, k)}{max(i, k)}") for i in range(5) for k in range(5)))
+    fits = spans.select(*series, "year", F.arrow_udf(_solve, "array<double>")(matrix).alias("fit"))
+    baseline = sum(F.get("fit", F.lit(k)) * term for k, term in enumerate(_curve()))
+    fitted = weeks.join(fits, [*series, "year"], "left").withColumn("baseline", baseline)
+    return fitted.select(*series, F.col("Date").alias("week_end"), "year", "deaths", "baseline", (F.col("baseline") + 2 * F.get("fit", F.lit(4))).alias("upper"))
+
+
+def mortality_baseline_job(spark: SparkSession, folder: str) -> DataFrame:
+    return mortality_baseline(read_table(spark, folder, "weekly_deaths"))
+
+
 def current_exports(pages: DataFrame, exports: DataFrame) -> DataFrame:
     """The lines of every export that a landing page links to now.
 
