@@ -5,6 +5,8 @@ Where a document has one, the item is laid against the words around it and
 Smith-Waterman alignment scores the best local match, in which words may be
 replaced, added or left out.  Places that share only a phrase are passed over
 when even their words in any order couldn't reach the similarity asked for.
+Any text shares phrases like "what is the" with an item, so a partial match must
+also agree in a least number of words; items shorter than that must be there whole.
 Items are worked on in blocks of a fixed size, so what is sent to the executors
 doesn't grow with the benchmark.
 """
@@ -25,6 +27,8 @@ from caseflow.session import ship_package
 
 SEED_WORDS = 3
 SIMILARITY = 0.4
+# Words by which a partial copy must agree more than it differs.
+EVIDENCE = 6
 BLOCK_WORDS = 1_000_000
 CELLS = 4_000_000
 HITS = 500_000
@@ -144,11 +148,12 @@ def _match(items: Items, words: np.ndarray, first: np.ndarray, similarity: float
             end = at + max(1, int(np.searchsorted(3 * wide * np.arange(1, len(wide) + 1), CELLS)))
             own = order[at:end]
             texts = _rows(words, first[doc[own]] + low[own], (high - low)[own])
-            able = items.ceiling(item[own], texts) / length[item[own]] >= similarity
-            own, texts = own[able], texts[able]
-            score = align(_rows(items.words, items.bounds[item[own]], length[item[own]]), texts) / length[item[own]]
-            good = score >= similarity
-            yield doc[own[good]], item[own[good]], score[good]
+            needed = np.maximum(similarity * length[item[own]], np.minimum(EVIDENCE, length[item[own]]))
+            able = items.ceiling(item[own], texts) >= needed
+            own, texts, needed = own[able], texts[able], needed[able]
+            score = align(_rows(items.words, items.bounds[item[own]], length[item[own]]), texts)
+            good = score >= needed
+            yield doc[own[good]], item[own[good]], score[good] / length[item[own[good]]]
             at = end
 
 
@@ -214,8 +219,14 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    return docs.join(find_leaks(docs, benchmark, similarity).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no benchmark item, with all their columns.
+
+    Each row is judged by its own id and text, so of rows without an id, or with
+    the same one, only those that leak go.
+    """
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    leaking = find_leaks(rows, benchmark, similarity).select("doc_id").distinct()
+    return docs.join(leaking, F.xxhash64(docs["doc_id"], docs["text"]) == leaking["doc_id"], "left_anti")
 
 
 def benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,6 +56,22 @@ def load_encoder(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+@lru_cache(maxsize=2)
+def _load_tokenizer(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def encode_text(text: str, path: str) -> list[int]:
+    """A text's ids by the tokenizers JSON file at ``path``."""
+    try:
+        return load_encoder(path).encode(text, allowed_special="all")
+    except ValueError:
+        # the fast encoder's pattern gives up on about a million blanks in a row
+        return _load_tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
 def reduce_by_dominance(counts: dict[int, int], capacity: int) -> list[Layout]:
     """Fix sequences that dominate every alternative; lowers ``counts`` in place.
 
@@ -126,12 +142,11 @@ def pack_counts(counts: dict[int, int], capacity: int) -> list[Layout]:
 
 def _encode(docs: DataFrame, tokenizer: str, capacity: int, keep_ids: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(tokenizer)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = []
                 for doc_id, text in zip(batch.column("doc_id").slice(at, 256).to_pylist(), batch.column("text").slice(at, 256), strict=True):
-                    ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
+                    ids = np.array([*encode_text(text.as_py() or "", tokenizer), END_OF_DOCUMENT], "<u4")
                     # a long document starts with what doesn't fill a whole piece
                     edges = [0, *range(len(ids) % capacity or min(capacity, len(ids)), len(ids) + 1, capacity)]
                     for k, (lo, hi) in enumerate(zip(edges, edges[1:], strict=False)):
@@ -155,7 +170,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, ke
     offset, where sequences are filled from 0 without gaps.
 
     A NULL or empty text is one end id.  Repeated rows and NULL ids are packed
-    like any others.
+    like any others.  A text of any length is encoded at once, in some 40 bytes of
+    memory for each of its tokens.
     """
     spark = docs.sparkSession
     ship_package(spark)

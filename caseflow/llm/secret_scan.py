@@ -103,7 +103,8 @@ def join_findings(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...
         .agg(F.array_sort(F.collect_set(F.struct("f.start", F.array_position(kinds, F.col("f.kind")).alias("rank"), "f.end", "f.kind"))).alias("findings"))
     )
     none = F.array().cast(found.schema["findings"].dataType)
-    return versions.withColumn("blob", blob_key()).join(found, "blob", "left").withColumn("findings", F.coalesce("findings", none))
+    # findings can be few or many; one kind of join keeps the cost in proportion at every size
+    return versions.withColumn("blob", blob_key()).join(found.hint("merge"), "blob", "left").withColumn("findings", F.coalesce("findings", none))
 
 
 def find_secrets(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -124,18 +125,20 @@ def find_secrets(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[
 def redact_secrets(docs: DataFrame, mark: str = "[secret]", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Write ``mark`` over every secret in ``text``; other columns stay as they are.
 
-    Secrets that overlap are replaced together.
+    Secrets that overlap are replaced together.  Texts are shuffled twice: once
+    to scan each distinct one, once to meet their findings.  A NULL or empty text
+    stays as it is, and repeated rows and NULL ids are each returned.
     """
-    found = join_findings(docs.select("text").distinct(), stored(scan_unseen(docs, rules=rules), "secret-ledger"), rules).where(F.size("findings") > 0)
+    ledger = stored(scan_unseen(docs, rules=rules), "secret-ledger")
+    rows = join_findings(docs.select(F.struct(*docs.columns).alias("row"), "text"), ledger, rules)
     # each secret contributes the text since the last one, then the mark
     step = """(acc, f) -> named_struct(
-        'parts', if(f.start >= acc.at, concat(acc.parts, array(substring(text, int(acc.at) + 1, int(f.start - acc.at)), mark)), acc.parts),
+        'parts', if(f.start >= acc.at, concat(acc.parts, array(substring(row.text, int(acc.at) + 1, int(f.start - acc.at)), mark)), acc.parts),
         'at', greatest(acc.at, f.end))"""
-    walk = f"aggregate(findings, named_struct('parts', cast(array() as array<string>), 'at', 0L), {step})"
-    clean = found.withColumn("mark", F.lit(mark)).withColumn("walk", F.expr(walk))
-    clean = clean.select("blob", F.expr("concat(array_join(walk.parts, ''), substring(text, int(walk.at) + 1))").alias("redacted"))
-    joined = docs.select(F.struct(*docs.columns).alias("row"), blob_key().alias("blob")).join(clean, "blob", "left")
-    return joined.select(*(F.coalesce("redacted", "row.text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    walk = f"if(size(findings) > 0, aggregate(findings, named_struct('parts', cast(array() as array<string>), 'at', 0L), {step}), null)"
+    walked = rows.select("row", F.lit(mark).alias("mark"), "findings").select("row", F.expr(walk).alias("walk"))
+    clean = F.when(F.col("walk").isNull(), F.col("row.text")).otherwise(F.expr("concat(array_join(walk.parts, ''), substring(row.text, int(walk.at) + 1))"))
+    return walked.select(*(clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def secret_spans_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 
-from caseflow.llm.decontamination import align, find_leaks, lay_out, mark_leaks
+from caseflow.llm.decontamination import align, drop_leaks, find_leaks, lay_out, mark_leaks
 
 
 def plain_alignment(a: list[int], b: list[int]) -> int:
@@ -89,3 +89,17 @@ def test_copies_and_edited_copies_are_found(spark):
     assert {r.doc_id: r.item_id for r in rows if r.leaked} == expected
     assert find_leaks(df, bench.limit(0)).count() == 0
     assert mark_leaks(df.limit(0), bench).count() == 0
+
+
+def test_short_items_are_found_whole_and_common_phrases_are_no_leak(spark):
+    items = ["What is the capital of France", "the capital of France is Paris they say and it has been so for long", "one two three"]
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    docs = [
+        (1, "what is the weather like"), (2, "so, what is the capital of france then"), (None, "we say the capital of France is Paris they say and it has been"),
+        (None, "what is the capital letter"), (4, "one two"), (5, "zero one two three four"), (5, "one two and three"), (6, None),
+    ]
+    df = spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, key int")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(df, bench).collect()} == {(2, 0), (None, 1), (5, 2)}
+    kept = drop_leaks(df, bench)
+    assert kept.columns == df.columns
+    assert sorted((tuple(r)[:2] for r in kept.collect()), key=str) == sorted((docs[k] for k in (0, 3, 4, 6, 7)), key=str)

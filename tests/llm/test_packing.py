@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from caseflow.llm.packing import load_encoder, pack_counts, pack_documents
+from caseflow.llm.packing import encode_text, load_encoder, pack_counts, pack_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -35,6 +35,17 @@ def test_encoder_gives_the_file_s_ids(tokenizer):
     assert encoder.encode("a <|endoftext|> b", allowed_special="all").count(50256) == 1
 
 
+def test_very_long_texts_get_the_file_s_ids(spark, tokenizer):
+    long = ["a" + " " * 2_000_000 + "b", "\n" * 1_500_000, "z" * 300_000]
+    for text in long:
+        assert encode_text(text, FILE) == tokenizer.encode(text, add_special_tokens=False).ids
+    df = spark.createDataFrame([*enumerate(long)], "doc_id long, text string")
+    ids = defaultdict(list)
+    for r in pack_documents(df, FILE).orderBy("doc_id", "piece").collect():
+        ids[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert ids == {k: [*tokenizer.encode(t, add_special_tokens=False).ids, 2] for k, t in enumerate(long)}
+
+
 def least(lengths: list[int], capacity: int) -> int:
     """Sequences that any packing needs (Martello and Toth's bound L2).
 
