@@ -32,6 +32,9 @@ KIND_SHAPES = 40
 SURE = 0.9
 SWEEPS = 10
 
+# Characters of the documents that are worked through together.
+PART_CHARS = 1 << 20
+
 Span = tuple[int, int]
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -153,27 +156,33 @@ class Field:
 
     def beliefs(self, tokens: Tokens, sweeps: int = SWEEPS) -> np.ndarray:
         """Label probabilities of each token by loopy belief propagation."""
-        x = self.features(tokens)
-        own = np.column_stack([np.zeros(len(x)), *(decide(x, w) for w in self.own)])
+        # each token has the weight of its own shape, if any, so no table of all shapes is needed
+        shape = np.array([self.shapes.get(s, -1) for s in tokens.shape], int)
+        facts = np.array(tokens.facts, np.float32).reshape(-1, 2)
+        own = np.zeros((len(shape), len(self.own) + 1), np.float32)
+        for k, w in enumerate(self.own, 1):
+            own[:, k] = np.where(shape >= 0, w[shape], 0.0) + facts @ w[-3:-1] + w[-1]
         # where a pattern has matched, the label is settled
-        for k, label in enumerate(tokens.label):
-            if label:
-                own[k] = -30.0
-                own[k, label] = 0.0
-        near, skip = tokens.links()
-        links = np.array(near + skip, int).reshape(-1, 2)
-        table = np.stack([self.near, self.skip])[np.repeat([0, 1], [len(near), len(skip)])]
-        source, target = np.concatenate([links[:, 0], links[:, 1]]), np.concatenate([links[:, 1], links[:, 0]])
-        table = np.concatenate([table, table.transpose(0, 2, 1)])
-        back = np.roll(np.arange(len(source)), len(links))
-        message = np.zeros((len(source), own.shape[1]))
+        label = np.array(tokens.label, int)
+        own[label > 0] = -30.0
+        own[label > 0, label[label > 0]] = 0.0
+        # every token has at most one link of each kind on either side; a group and the one after it are two directions
+        groups = []
+        for links, table in zip(tokens.links(), (self.near, self.skip), strict=True):
+            a, b = np.array(links, int).reshape(-1, 2).T
+            table = np.exp(table).astype(np.float32)
+            groups += [(a, b, table), (b, a, table.T)]
+        messages = [np.zeros((len(a), own.shape[1]), np.float32) for a, _, _ in groups]
         total = own
-        for _ in range(sweeps if len(links) else 0):
-            ready = total[source] - message[back]
-            fresh = np.logaddexp.reduce(ready[:, :, None] + table, axis=1)
-            message = 0.5 * message + 0.5 * (fresh - fresh.max(axis=1, keepdims=True))
-            total = own.copy()
-            np.add.at(total, target, message)
+        for _ in range(sweeps if any(map(len, messages)) else 0):
+            fresh = []
+            for k, (source, _, table) in enumerate(groups):
+                ready = total[source] - messages[k ^ 1]
+                sent = np.log(np.exp(ready - ready.max(axis=1, keepdims=True)) @ table)
+                fresh.append((messages[k] + sent - sent.max(axis=1, keepdims=True)) / 2)
+            messages, total = fresh, own.copy()
+            for (_, target, _), message in zip(groups, messages, strict=True):
+                total[target] += message
         return np.exp(total - np.logaddexp.reduce(total, axis=1, keepdims=True)) if len(total) else total
 
 
@@ -207,8 +216,8 @@ def train_field(docs: DataFrame) -> Field:
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            t = find_tokens([(x, pattern_spans(x)) for x in (x.as_py() or "" for x in batch.column("text"))])
+        for _, part in (p for batch in batches for p in _parts(batch.column("text"))):
+            t = find_tokens([(x, pattern_spans(x)) for x in part])
             seen = Counter((0, shape, *facts, label, 0) for shape, facts, label in zip(t.shape, t.facts, t.label, strict=True))
             for k, links in enumerate(t.links(), 1):
                 seen.update((k, None, 0.0, 0.0, t.label[a], t.label[b]) for a, b in links)
@@ -235,6 +244,20 @@ def train_field(docs: DataFrame) -> Field:
     return fit_field(kept, np.array([r.n for r in rows], float), links)
 
 
+def _parts(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Runs of texts of about PART_CHARS characters in all, and where each starts; NULL is empty."""
+    at, part, size = 0, [], 0
+    for k, text in enumerate(texts):
+        text = text.as_py() or ""
+        if part and size + len(text) > PART_CHARS:
+            yield at, part
+            at, part, size = k, [], 0
+        part.append(text)
+        size += len(text)
+    if part:
+        yield at, part
+
+
 def find_personal_data(docs: DataFrame, field: Field) -> DataFrame:
     """Personal data of every document: counts of pattern matches, spans, base_sha256.
 
@@ -243,13 +266,14 @@ def find_personal_data(docs: DataFrame, field: Field) -> DataFrame:
     ``spans`` adds the tokens that the field is sure about and no pattern
     covers, all as kind:start:end by kind, then start, joined by commas.
     Positions count characters, the end is exclusive.  A NULL or empty text has
-    none; repeated rows and NULL ids are each returned.
+    none; repeated rows and NULL ids are each returned.  A text of 10 MB that is all
+    numbers takes about 1 GB of memory.
     """
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [(t, pattern_spans(t)) for t in (x.as_py() or "" for x in batch.column("text"))]
+        for batch, at, part in ((b, *p) for b in batches for p in _parts(b.column("text"))):
+            texts = [(t, pattern_spans(t)) for t in part]
             tokens = find_tokens(texts)
             added: list[list[tuple[int, int, int]]] = [[] for _ in texts]
             belief = field.beliefs(tokens)
@@ -262,7 +286,7 @@ def find_personal_data(docs: DataFrame, field: Field) -> DataFrame:
                 rows.append((*(len(found[kind]) for kind in KINDS), hashlib.sha256(written[0].encode()).hexdigest(), written[1]))
             columns = list(zip(*rows, strict=True)) or [()] * 6
             kinds = [pa.int64()] * 4 + [pa.string()] * 2
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], names=["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(part)), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], names=["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
 
     counts = ", ".join(f"n_{k} long" for k in KINDS)
     return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(run, f"doc_id long, {counts}, base_sha256 string, spans string")

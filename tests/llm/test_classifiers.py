@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,39 @@ def test_quality_of_documents_with_held_out_labels(split):
     assert total > 50 and right >= 0.9 * total
 
 
+def test_co_training_learns_from_unlabelled_rows():
+    """Each view is told apart by one column; 40 labels leave its weight uncertain."""
+    rng = np.random.default_rng(3)
+    label = rng.integers(0, 2, 4000)
+    text = np.column_stack([label * 4.0 + rng.normal(size=4000), rng.normal(size=(4000, 2))])
+    page = np.column_stack([rng.normal(size=4000), label * 3.0 + rng.normal(size=4000)])
+    text, page = (np.pad(x, ((0, 0), (0, n - x.shape[1]))) for x, n in ((text, 15), (page, 34)))
+    few = slice(0, 40)
+    right = {}
+    for rounds in (0, 6):
+        judge = quality.co_train((text[few], page[few]), label[few], lambda measure: measure(text[40:], page[40:]), rounds, sure=0.9)
+        right[rounds] = np.mean((judge.score((text, page))[2] > 0.5) == label)
+    assert right[6] > 0.97 and right[6] > right[0] + 0.01
+
+
+def test_sums_over_the_corpus_are_those_of_all_its_rows(spark, split):
+    """The judge that Spark's sums give is the one that a single array of all unlabelled rows gives."""
+    docs, known, _ = split
+    docs, known = docs.where("doc_id % 10 = 3").cache(), known.where("doc_id % 10 = 3")
+    judge = quality.train_judge(docs, known)
+    listed = {r.doc_id: r.quality for r in known.collect()}
+    order = {r.doc_id: r.h for r in docs.select("doc_id", F.xxhash64("doc_id").alias("h")).collect()}
+    rows = docs.toArrow()
+    ids = rows["doc_id"].to_pylist()
+    batch = rows.combine_chunks().to_batches()[0]
+    text, page = quality._features(batch)
+    labelled = sorted((k for k, i in enumerate(ids) if listed.get(i) is not None), key=lambda k: order[ids[k]])
+    free = [k for k, i in enumerate(ids) if i not in listed]
+    label = np.array([listed[ids[k]] for k in labelled])
+    plain = quality.co_train((text[labelled], page[labelled]), label, lambda measure: measure(text[free], page[free]))
+    assert np.abs(np.array(judge.score((text, page))) - np.array(plain.score((text, page)))).max() < 1e-5
+
+
 def test_toxicity_of_documents_with_held_out_labels(split):
     docs, known, held = split
     scale = toxicity.train_scale(docs, known)

@@ -8,8 +8,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
-from caseflow.llm.personal_data import find_personal_data, passes_luhn, pattern_spans, train_field
+import numpy as np
+
+from caseflow.llm.personal_data import Field, find_personal_data, find_tokens, passes_luhn, pattern_spans, train_field
 
 RARE = 10958
 PIECES = [
@@ -76,3 +79,45 @@ def test_field_finds_repeated_numbers_that_no_pattern_accepts(spark):
         expected = ",".join(f"{kind}:{a}:{b}" for kind, spans in plain(docs[k][1]).items() for a, b in spans)
         assert got[k].spans == expected, "nothing is added where the patterns see all"
     assert find_personal_data(df.limit(0), train_field(df.limit(0))).count() == 0
+
+
+def plain_beliefs(field: Field, tokens) -> np.ndarray:
+    """Message passing one link and one label at a time."""
+    labels = range(len(field.own) + 1)
+    own = []
+    for shape, facts, label in zip(tokens.shape, tokens.facts, tokens.label, strict=True):
+        scores = [0.0] + [(w[field.shapes[shape]] if shape in field.shapes else 0.0) + facts[0] * w[-3] + facts[1] * w[-2] + w[-1] for w in field.own]
+        own.append([0.0 if k == label else -30.0 for k in labels] if label else scores)
+    near, skip = tokens.links()
+    links = [(a, b, t) for pairs, t in ((near, field.near), (skip, field.skip)) for a, b in pairs]
+    links = [(*x, k + len(links)) for k, x in enumerate(links)] + [(b, a, t.T, k) for k, (a, b, t) in enumerate(links)]
+    message = [[0.0 for _ in labels] for _ in links]
+    total = [list(o) for o in own]
+    for _ in range(10):
+        fresh = []
+        for k, (a, _, table, back) in enumerate(links):
+            sent = [np.log(sum(np.exp(total[a][i] - message[back][i] + table[i][j]) for i in labels)) for j in labels]
+            fresh.append([(message[k][j] + sent[j] - max(sent)) / 2 for j in labels])
+        message = fresh
+        total = [[own[t][j] + sum(m[j] for m, x in zip(message, links, strict=True) if x[1] == t) for j in labels] for t in range(len(own))]
+    return np.array([np.exp(t) / np.exp(t).sum() for t in np.array(total)])
+
+
+def test_message_passing_matches_a_plain_version():
+    rng, random_ = np.random.default_rng(4), random.Random(4)
+    field = Field({"94": 0, "97": 1, "916": 2}, rng.normal(size=(4, 6)), rng.normal(size=(5, 5)), rng.normal(size=(5, 5)) * 2)
+    numbers = ["1234", "5678901", "4539148803436467", "10.0.0.1", "+4915112345678", "12345"]
+    texts = [" ".join(random_.choices(numbers, k=n)) for n in (0, 1, 2, 9, 14)]
+    tokens = find_tokens([(t, pattern_spans(t)) for t in texts])
+    assert np.abs(field.beliefs(tokens) - plain_beliefs(field, tokens)).max() < 1e-3
+
+
+def test_a_very_long_text_of_numbers_stays_within_memory():
+    rng = random.Random(2)
+    text = " ".join(str(rng.randrange(10**5, 10**8)) for _ in range(1_150_000))
+    field = Field({"97": 0}, np.zeros((4, 4)), np.zeros((5, 5)), np.zeros((5, 5)))
+    tracemalloc.start()
+    tokens = find_tokens([(text, pattern_spans(text))])
+    assert len(text) > 10_000_000 and len(field.beliefs(tokens)) == len(tokens.doc) == 1_150_000
+    assert tracemalloc.get_traced_memory()[1] < 1_000_000_000
+    tracemalloc.stop()
