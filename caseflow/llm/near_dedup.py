@@ -68,7 +68,8 @@ def signatures(docs: np.ndarray, hashes: np.ndarray, n_docs: int, slots: int) ->
         if not len(active):
             break
         draw = mix(hashes + np.uint64((step + 1) * 0x9E3779B97F4A7C15 % 2**64))
-        pick = (step + (draw >> np.uint64(32)) % np.uint64(slots - step)).astype(np.int64)
+        # short texts stay for many steps, so what each step picks is kept small
+        pick = (step + (draw >> np.uint64(32)) % np.uint64(slots - step)).astype(np.int16)
         # what a shuffle with these picks has moved to the picked place
         slot = pick
         for earlier in range(step - 1, -1, -1):
