@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from caseflow.llm import decontamination, embedding_dedup, near_dedup, packing, passage_dedup, personal_data, secret_scan, substring_dedup
+from caseflow.llm import decontamination, embedding_dedup, fill_in_middle, lexical_search, licence_scan, near_dedup, packing, passage_dedup, personal_data, secret_scan, substring_dedup
 from caseflow.llm.storage import read_corpus
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -24,6 +24,8 @@ OPERATORS = {
     "personal data": lambda docs, items: personal_data.find_personal_data(docs, personal_data.train_field(docs)),
     "leaks": lambda docs, items: decontamination.mark_leaks(docs, items),
     "without leaks": lambda docs, items: decontamination.drop_leaks(docs, items),
+    "licences": lambda docs, items: licence_scan.licence_labels(docs),
+    "fill in the middle": lambda docs, items: fill_in_middle.fill_in_middle(docs),
     "packing": lambda docs, items: packing.pack_documents(docs, TOKENIZER),
 }
 
