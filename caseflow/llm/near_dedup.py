@@ -25,7 +25,9 @@ from caseflow.session import ship_package
 BANDS, ROWS = 24, 6
 PAIRS_AT_ONCE = 500
 TILE_ROWS = 1_000
-SHARED_AT_ONCE = 4_000_000
+SHARED_AT_ONCE = 1_000_000
+# Bytes of text sketched together; arrays for each step of each shingle take some 50 times as much.
+SKETCH_BYTES = 1 << 19
 _UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -97,7 +99,7 @@ def sketch(docs: DataFrame, width: int, bands: int = BANDS, rows: int = ROWS) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, data, bounds in segments(batch.column("text")):
+            for at, data, bounds in segments(batch.column("text"), SKETCH_BYTES):
                 n = len(bounds) - 1
                 doc, hashes = shingle_sets(data, bounds, width)
                 sig = mix(signatures(doc, hashes, n, bands * rows)).reshape(n, bands, rows)
