@@ -1,7 +1,7 @@
 """Turn raw documents into packed training sequences.
 
 Each stage works on what the one before kept, written as Parquet in between, so
-that a failed run can go on from the last finished stage.
+that a lost executor costs only work of the stage it was in.
 """
 
 from __future__ import annotations
