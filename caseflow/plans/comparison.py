@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,14 @@ from caseflow.plans.countries import whole_country_entries
 from caseflow.sources.tables import read_table
 
 
+def daily_changes(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(keys, date, new): each listed day's total less that of the listed day before, 0 on the first."""
+    listed = explode_history(entries, keys).where("total is not null")
+    days = listed.groupBy(*keys, parse_date("day", MONTH_DAY_SHORT_YEAR).alias("date")).agg(F.max_by("total", "pos").alias("total"))
+    earlier = F.lag("total").over(Window.partitionBy(*keys).orderBy("date"))
+    return days.where("date is not null").select(*keys, "date", F.coalesce(F.col("total") - earlier, F.lit(0)).alias("new"))
+
+
 def country_source_comparison(tracker: DataFrame, wide: DataFrame, codes: DataFrame) -> DataFrame:
     """Monthly new cases and deaths per country in both sources, with the gaps between them.
 
@@ -22,10 +32,7 @@ def country_source_comparison(tracker: DataFrame, wide: DataFrame, codes: DataFr
     metrics = {"confirmed": "tracker_cases", "deaths": "tracker_deaths"}
     entries = whole_country_entries(tracker.where(F.col("metric").isin(*metrics)), "history")
     entries = entries.join(codes.select(F.col("alpha2").alias("country_code"), F.col("alpha3").alias("countrycode")), "country_code")
-    listed = explode_history(entries, ["countrycode", "metric"]).where("total is not null")
-    days = listed.groupBy("countrycode", "metric", parse_date("day", MONTH_DAY_SHORT_YEAR).alias("date")).agg(F.max_by("total", "pos").alias("total"))
-    earlier = F.lag("total").over(Window.partitionBy("countrycode", "metric").orderBy("date"))
-    days = days.where("date is not null").withColumn("new", F.coalesce(F.col("total") - earlier, F.lit(0)))
+    days = daily_changes(entries, ["countrycode", "metric"])
     ours = days.groupBy("countrycode", F.trunc("date", "month").alias("month")).agg(
         *(F.sum(F.when(F.col("metric") == m, F.col("new"))).alias(name) for m, name in metrics.items())
     )
