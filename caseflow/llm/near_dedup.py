@@ -176,27 +176,43 @@ def links_in_tile(table: pa.Table, width: int, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
 
-def links_between(placed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Compare each neighbourhood's smaller components with all of it, in tiles.
-
-    ``placed`` has doc_id, hood (no link leaves it) and component.  Most
-    neighbourhoods are one component and cost nothing.  In the others, those
-    outside the largest component are strangers.  A tile holds a block of
-    strangers and a block of members, so no task depends on the size of a
-    neighbourhood, and only links leave a tile, never its pairs.
+def links_between(placed: DataFrame, buckets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Find the links between components whose members share a bucket.
+
+    ``placed`` has doc_id, hood (no link leaves it) and component; ``buckets``
+    has doc_id and bucket for documents not yet compared with others there.
+    Most groups are one component and cost nothing.  In the others, those
+    outside the largest component are strangers and meet all members.  A
+    neighbourhood is compared as a whole or bucket by bucket, whichever moves
+    fewer texts: copies of one text share most buckets, while long chains of
+    half-similar texts have small buckets and would need the square of their
+    length as a whole.
+
+    A tile holds a block of strangers and a block of members, so no task depends
+    on the size of a group, and only links leave a tile, never its pairs.
     """
-    parts = placed.groupBy("hood", "component").count()
-    hoods = parts.groupBy("hood").agg(F.max_by("component", "count").alias("largest"), F.sum("count").alias("all"), F.max("count").alias("most")).where("`all` > most")
-    inside = placed.join(hoods, "hood").select(
-        "doc_id", "hood", "component", F.expr("component <> largest").alias("outside"),
-        F.expr(f"int(ceil(`all` / {TILE_ROWS}))").alias("wide"), F.expr(f"int(ceil((`all` - most) / {TILE_ROWS}))").alias("high"),
+    whole = placed.select("doc_id", "hood", F.lit(None).cast("long").alias("bucket"), "component")
+    grouped = whole.unionByName(buckets.join(placed, "doc_id").select(whole.columns))
+    parts = grouped.groupBy("hood", "bucket", "component").count()
+    mixed = (
+        parts.groupBy("hood", "bucket")
+        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("all"))
+        .select("hood", "bucket", "largest.component", "all", F.expr("`all` - largest.count").alias("outside"))
+        .where("outside > 0")
+        .withColumn("wide", F.expr(f"int(ceil(`all` / {TILE_ROWS}))"))
+        .withColumn("high", F.expr(f"int(ceil(outside / {TILE_ROWS}))"))
+        .withColumn("moved", F.expr("outside * wide + `all` * high"))
     )
+    ways = mixed.groupBy("hood").agg(F.expr("coalesce(sum(moved) filter (where bucket is not null), 0) < sum(moved) filter (where bucket is null)").alias("apart"))
+    chosen = mixed.join(ways, "hood").where("(bucket is not null) = apart").select("hood", "bucket", F.col("component").alias("largest"), "wide", "high")
+    inside = grouped.alias("g").join(chosen.alias("c"), F.expr("g.hood = c.hood and g.bucket <=> c.bucket")).select("doc_id", "g.hood", "g.bucket", "component", F.expr("component <> largest").alias("outside"), "wide", "high")
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
-    strangers = inside.where("outside").select("doc_id", "hood", "component", F.lit(True).alias("stranger"), own("high").alias("i"), spread("wide").alias("j"))
-    members = inside.select("doc_id", "hood", "component", F.lit(False).alias("stranger"), own("wide").alias("j"), spread("high").alias("i"))
+    group = ["doc_id", "hood", "bucket", "component"]
+    strangers = inside.where("outside").select(*group, F.lit(True).alias("stranger"), own("high").alias("i"), spread("wide").alias("j"))
+    members = inside.select(*group, F.lit(False).alias("stranger"), own("wide").alias("j"), spread("high").alias("i"))
     rows = strangers.unionByName(members).join(texts, "doc_id")
-    return rows.groupBy("hood", "i", "j").applyInArrow(lambda t: links_in_tile(t, width, percent), "a long, b long")
+    return rows.groupBy("hood", "bucket", "i", "j").applyInArrow(lambda t: links_in_tile(t, width, percent), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -229,15 +245,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     texts = stored(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
 
     weight = shared.groupBy("doc_id").agg(F.sum("members").alias("weight"))
-    centre = shared.join(weight, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", "weight").alias("centre"))
-    pairs = shared.join(centre, "bucket").where("doc_id <> centre").select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct()
-    pairs = stored(pairs, "candidate-pairs")
+    centre = shared.join(weight, "doc_id").groupBy("bucket").agg(F.max(F.struct("weight", "doc_id")).doc_id.alias("centre"))
+    others = stored(shared.join(centre, "bucket").where("doc_id <> centre").select("doc_id", "bucket", "centre"), "bucket-members")
+    pairs = stored(others.select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct(), "candidate-pairs")
     links = stored(confirm(pairs, texts, width, percent), "links")
 
     # whoever shares a bucket is in one neighbourhood, by way of the bucket's centre
     hoods = connected_components(pairs).select(F.col("node").alias("doc_id"), F.col("component").alias("hood"))
     placed = hoods.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    more = links_between(stored(placed, "placed"), texts, width, percent)
+    more = links_between(stored(placed, "placed"), others.select("doc_id", "bucket"), texts, width, percent)
     merged = connected_components(links.unionAll(more)).withColumnRenamed("node", "same_as")
     return (
         member.join(merged, "same_as", "left")

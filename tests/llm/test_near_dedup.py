@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+from caseflow.llm import near_dedup
 from caseflow.llm.components import connected_components
 from caseflow.llm.near_dedup import near_duplicate_groups, shingle_sets, signatures
 
@@ -46,6 +47,27 @@ def test_groups_match_all_pairs(spark):
     assert got == all_pairs(docs, 3, 85)
 
 
+def test_long_chains_are_compared_bucket_by_bucket(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE_ROWS", 4)
+    compared = []
+    tiles = near_dedup.links_between
+
+    def watch(placed, buckets, texts, width, percent):
+        compared.append((placed.groupBy("hood").count().agg({"count": "max"}).first()[0], placed.count()))
+        return tiles(placed, buckets, texts, width, percent)
+
+    monkeypatch.setattr(near_dedup, "links_between", watch)
+    rng = random.Random(4)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(4000)]
+    # made-up texts that each share about two thirds with the next, and some close copies of them
+    docs = [(k, " ".join(words[20 * k : 20 * k + 100])) for k in range(190)]
+    docs += [(1000 + k, " ".join(words[20 * k + n : 20 * k + 100 + n])) for k in range(0, 190, 5) for n in [rng.randrange(1, 12)]]
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicate_groups(df, 3, 85).collect()}
+    assert got == all_pairs(docs, 3, 85)
+    assert compared[0][0] > 40, "the chain makes one long neighbourhood"
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     df = spark.createDataFrame([(7, "a b c d"), (7, "a b c d"), (None, "a b c d"), (3, "A b c d")], "doc_id long, text string")
     rows = sorted(near_duplicate_groups(df, 3, 85).collect(), key=str)
