@@ -3,7 +3,8 @@
 The side of a random hyperplane on which a vector lies is one bit; two vectors
 differ in it with probability angle / pi.  Vectors that agree in all bits of a
 table share a bucket there, and with many tables a close pair meets somewhere
-almost surely: at cosine 0.95, 16 bits and 64 tables miss 3 pairs in a million.
+almost surely.  The more vectors there are, the more bits a bucket takes, so that
+chance company in it stays level, and the more tables make up for it.
 A further 256 bits travel with each entry, so that pairs that can't be close are
 dropped before any vector is fetched.  Exact cosines decide.
 """
@@ -11,6 +12,7 @@ dropped before any vector is fetched.  Exact cosines decide.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +25,19 @@ from caseflow.llm.storage import read_corpus, stored
 from caseflow.llm.symbols import mix
 from caseflow.session import ship_package
 
-TABLES, BITS, SKETCH_BITS = 64, 16, 256
+LEAST_BITS, SKETCH_BITS = 16, 256
+# Vectors of unrelated directions that share a bucket, on average at most.
+BUCKET_LOAD = 16
+# Chance that a pair right at the cosine asked for shares no bucket at all.
+MISSED = 3.1e-6
+VECTORS_AT_ONCE = 2_000
+
+
+def hash_sizes(vectors: int, cosine: float) -> tuple[int, int]:
+    """How many tables of how many bits to use for so many vectors."""
+    bits = max(LEAST_BITS, math.ceil(math.log2(max(1, vectors) / BUCKET_LOAD)))
+    together = (1 - math.acos(min(1.0, max(-1.0, cosine))) / math.pi) ** bits
+    return (math.ceil(math.log(MISSED) / math.log1p(-together)) if together < 1 else 1), bits
 
 
 def most_differing_bits(cosine: float, bits: int = SKETCH_BITS) -> int:
@@ -55,7 +69,7 @@ def _identity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _buckets(tables: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, VECTORS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, VECTORS_AT_ONCE)):
             ids = batch.column("vec_id").to_numpy()
             rows = _unit_rows(batch.column("embedding"))
             for size in {len(v) for v in rows if v is not None}:
@@ -86,7 +100,7 @@ def _close(cosine: float):
     return run
 
 
-def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, tables: int = TABLES, bits: int = BITS) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """Link all vectors whose cosine is at least ``cosine`` and label their groups.
 
     Takes vec_id (whole numbers) and embedding (an array of numbers); other
@@ -106,7 +120,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, tables: int
     nodes = stored(nodes, "vector-nodes")
     own = stored(vectors.join(nodes.select(F.col("node").alias("vec_id")), "vec_id", "left_semi").dropDuplicates(["vec_id"]), "distinct-vectors")
 
-    placed = stored(own.mapInArrow(_buckets(tables, bits), "vec_id long, bucket long, s0 long, s1 long, s2 long, s3 long"), "vector-buckets")
+    placed = stored(own.mapInArrow(_buckets(*hash_sizes(own.count(), cosine)), "vec_id long, bucket long, s0 long, s1 long, s2 long, s3 long"), "vector-buckets")
     differing = " + ".join(f"bit_count(x.s{k} ^ y.s{k})" for k in range(4))
     pairs = (
         placed.alias("x")

@@ -3,11 +3,24 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from caseflow.llm.embedding_dedup import near_duplicate_vectors
+from caseflow.llm import embedding_dedup
+from caseflow.llm.embedding_dedup import hash_sizes, near_duplicate_vectors
 
 
-def test_links_match_all_pairs(spark):
+def test_hash_sizes_keep_buckets_small_and_misses_rare():
+    assert hash_sizes(50_000, 0.95) == hash_sizes(0, 0.95) == (64, 16)
+    for vectors in (10**6, 10**7, 10**9):
+        tables, bits = hash_sizes(vectors, 0.95)
+        assert vectors / 2**bits <= embedding_dedup.BUCKET_LOAD
+        assert (1 - (1 - np.arccos(0.95) / np.pi) ** bits) ** tables < 4e-6
+    assert hash_sizes(10, 1.0)[0] == 1
+
+
+@pytest.mark.parametrize("load", [16, 0.001])
+def test_links_match_all_pairs(spark, monkeypatch, load):
+    monkeypatch.setattr(embedding_dedup, "BUCKET_LOAD", load)
     rng = np.random.default_rng(6)
     rows: list[tuple] = []
     for _ in range(60):
