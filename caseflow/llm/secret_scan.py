@@ -116,7 +116,27 @@ def find_secrets(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[
     """
     docs = docs.select("doc_id", "text")
     new = stored(scan_unseen(docs, ledger, rules), "secret-ledger")
-    found = join_findings(docs, new if ledger is None else ledger.unionByName(new), rules)
+    return _report(docs, new if ledger is None else ledger.unionByName(new), rules)
+
+
+def find_secrets_since(docs: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``find_secrets`` with a ledger that outlives the run, as Parquet in ``folder``.
+
+    Only texts and rule versions that no earlier run has scanned are scanned,
+    and what they give is added to the ledger.  The first run creates it.  A run
+    that fails adds nothing and can be repeated; runs at the same time may scan
+    a text twice, which changes no result.
+    """
+    spark = docs.sparkSession
+    docs = docs.select("doc_id", "text")
+    spark.createDataFrame([], LEDGER).write.mode("ignore").parquet(folder)
+    read = lambda: spark.read.schema(LEDGER).parquet(folder)
+    scan_unseen(docs, read(), rules).write.mode("append").parquet(folder)
+    return _report(docs, read(), rules)
+
+
+def _report(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    found = join_findings(docs, ledger, rules)
     spans = F.array_join(F.transform("findings", lambda f: F.concat_ws(":", f.kind, f.start, f.end)), ",")
     counts = [F.expr(f"cast(size(filter(findings, f -> f.kind = '{r.kind}')) as long)").alias(f"n_{r.kind}") for r in rules]
     return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
