@@ -25,7 +25,7 @@ from caseflow.session import ship_package
 BANDS, ROWS = 24, 6
 PAIRS_AT_ONCE = 500
 TILE_ROWS = 1_000
-SHARED_AT_ONCE = 1_000_000
+SHARED_AT_ONCE = 250_000
 # Bytes of text sketched together; arrays for each step of each shingle take some 50 times as much.
 SKETCH_BYTES = 1 << 19
 _UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -122,7 +122,7 @@ def sketch(docs: DataFrame, width: int, bands: int = BANDS, rows: int = ROWS) ->
 
 def _all_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingle sets of a whole column as (row, hash), sorted."""
-    parts = [(at, *shingle_sets(data, bounds, width)) for at, data, bounds in segments(texts)]
+    parts = [(at, *shingle_sets(data, bounds, width)) for at, data, bounds in segments(texts, SKETCH_BYTES)]
     return np.concatenate([np.zeros(0, np.int64), *(d + at for at, d, _ in parts)]), np.concatenate([np.zeros(0, np.uint64), *(h for _, _, h in parts)])
 
 
@@ -253,7 +253,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     # whoever shares a bucket is in one neighbourhood, by way of the bucket's centre
     hoods = connected_components(pairs).select(F.col("node").alias("doc_id"), F.col("component").alias("hood"))
     placed = hoods.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    more = links_between(stored(placed, "placed"), others.select("doc_id", "bucket"), texts, width, percent)
+    # stored, so that comparing and joining up don't run side by side in each task
+    more = stored(links_between(stored(placed, "placed"), others.select("doc_id", "bucket"), texts, width, percent), "more-links")
     merged = connected_components(links.unionAll(more)).withColumnRenamed("node", "same_as")
     return (
         member.join(merged, "same_as", "left")

@@ -61,7 +61,7 @@ def segments(texts: pa.Array | pa.ChunkedArray, size: int = SEGMENT_BYTES) -> It
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
-        size = max(n, SEGMENT_BYTES + 1)
+        size = max(n, min(2 * len(_powers[0]), SEGMENT_BYTES + 1))
         for k, base in enumerate((_BASE, _BASE_INVERSE)):
             table = np.full(size, np.uint64(base))
             table[0] = 1
