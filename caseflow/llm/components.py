@@ -61,7 +61,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     now = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where(f"{a} <> {b}")
     now = stored(now.mapInArrow(_join_up, "high long, low long").distinct(), "links")
     before, state = None, _state(now)
-    while state != before:
+    while state[0] and state != before:
         both = now.unionAll(now.select(F.col("low").alias("high"), F.col("high").alias("low")))
         lowest = both.groupBy("high").agg(F.min("low").alias("m")).select(F.col("high").alias("at"), F.least("high", "m").alias("m"))
         # large star: every larger neighbour moves below the smallest one

@@ -176,6 +176,15 @@ def links_in_tile(table: pa.Table, width: int, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
 
+def between_components(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Pairs of documents as pairs of their components; those inside one component go.
+
+    ``parts`` has doc_id and component; a document that it lacks is its own.
+    """
+    ends = pairs.join(parts.toDF("a", "part_a"), "a", "left").join(parts.toDF("b", "part_b"), "b", "left")
+    return ends.select(F.coalesce("part_a", "a").alias("a"), F.coalesce("part_b", "b").alias("b")).where("a <> b").distinct()
+
+
 def links_between(placed: DataFrame, buckets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Find the links between components whose members share a bucket.
 
@@ -250,15 +259,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     pairs = stored(others.select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct(), "candidate-pairs")
     links = stored(confirm(pairs, texts, width, percent), "links")
 
-    # whoever shares a bucket is in one neighbourhood, by way of the bucket's centre
-    hoods = connected_components(pairs).select(F.col("node").alias("doc_id"), F.col("component").alias("hood"))
-    placed = hoods.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    parts = connected_components(links).toDF("doc_id", "component")
+    # components that share a bucket, by way of the bucket's centre, are in one neighbourhood
+    hoods = connected_components(between_components(pairs, parts)).toDF("component", "hood")
+    labelled = texts.select("doc_id").join(parts, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    placed = stored(labelled.join(hoods, "component").select("doc_id", "hood", "component"), "placed")
     # stored, so that comparing and joining up don't run side by side in each task
-    more = stored(links_between(stored(placed, "placed"), others.select("doc_id", "bucket"), texts, width, percent), "more-links")
-    merged = connected_components(links.unionAll(more)).withColumnRenamed("node", "same_as")
+    more = stored(links_between(placed, others.select("doc_id", "bucket"), texts, width, percent), "more-links")
+    merged = connected_components(between_components(more, parts)).toDF("part", "component")
     return (
-        member.join(merged, "same_as", "left")
-        .withColumn("component_id", F.coalesce("component", "same_as", "doc_id"))
+        member.join(parts.toDF("same_as", "part"), "same_as", "left")
+        .withColumn("part", F.coalesce("part", "same_as"))
+        .join(merged, "part", "left")
+        .withColumn("component_id", F.coalesce("component", "part", "doc_id"))
         .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
     )
 
