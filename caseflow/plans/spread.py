@@ -143,9 +143,11 @@ def hospital_lead_time(daily: DataFrame, longest_lag: int = LONGEST_LAG, least_d
     lags = [F.struct(F.lit(k).alias("lag"), F.max("new_cases7").over(by_day.rangeBetween(-k, -k)).alias("cases")) for k in range(longest_lag + 1)]
     pairs = days.withColumn("lags", F.array(*lags)).where("current_hosp is not null").select("area_code", "current_hosp", F.explode("lags").alias("l"))
     pairs = pairs.where("l.cases is not null").select("area_code", "current_hosp", "l.lag", "l.cases")
+    # corr() fails on a constant side, which has a spread of 0
+    spread = F.stddev_pop("current_hosp") * F.stddev_pop("cases")
     # still dealt out by area, so this aggregation needs no shuffle
     fits = pairs.groupBy("area_code", "lag").agg(
-        F.corr("current_hosp", "cases").alias("correlation"),
+        F.try_divide(F.covar_pop("current_hosp", "cases"), spread).alias("correlation"),
         F.count(F.lit(1)).alias("dates"),
         ((F.min("current_hosp") < F.max("current_hosp")) & (F.min("cases") < F.max("cases"))).alias("varies"),
     )

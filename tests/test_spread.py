@@ -42,6 +42,18 @@ def test_nowcast_by_hand(spark):
     assert len(earlier) == 9 and earlier[day(9)].reported == 10
 
 
+def test_lead_time_of_areas_with_constant_numbers(spark):
+    """Areas whose occupancy or cases never change have no lead time, and don't stop the others."""
+    rows = []
+    for d in range(100):
+        date, wave = dt.date(2021, 1, 1) + dt.timedelta(d), (d % 20) ** 2
+        at = dt.datetime.combine(date, dt.time(9))
+        rows += [("full", date, at, float(d * d), 7.0), ("still", date, at, 5.0, float(wave)), ("moving", date, at, float(d * d), 3.0 * d)]
+    daily = spark.createDataFrame(rows, "area_code string, date date, ingested_at timestamp_ntz, ncumul_conf double, current_hosp double")
+    (found,) = spread.hospital_lead_time(daily).collect()
+    assert found.area_code == "moving" and found.correlation == pytest.approx(1)
+
+
 def plain_cost(y: np.ndarray, least: int, cost: float) -> float:
     """The least cost over all cuts, each phase fitted on its own."""
     total = [0.0] + [np.inf] * len(y)
