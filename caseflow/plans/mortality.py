@@ -115,17 +115,20 @@ def current_exports(pages: DataFrame, exports: DataFrame) -> DataFrame:
     page links to any more aren't parsed.  ``line_no`` counts from the header,
     which is line 1.
     """
-    links = newest_download_links(pages).select("page_id", "download_link")
-    linked = links.join(exports.select(F.col("url").alias("download_link"), "content"), "download_link")
+    links = newest_download_links(pages).select("page_id", "download_link").where("download_link is not null")
+    linked = exports.select(F.col("url").alias("download_link"), "content").join(links, "download_link", "left_semi")
+    # the texts compress to few bytes, so they are dealt out by number; each is cut up once, however many pages link to it
+    tasks = int(exports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lines = F.split(F.regexp_replace("content", r"\n\z", ""), "\n")
-    rows = linked.select("page_id", "download_link", F.split(F.get(lines, 0), ";").alias("names"), F.posexplode(lines).alias("at", "line"))
+    texts = linked.repartition(tasks, "download_link").select("download_link", lines.alias("lines"))
+    headed = texts.select("download_link", F.split(F.get("lines", F.lit(0)), ";").alias("names"), "lines")
+    rows = headed.select("download_link", "names", F.posexplode("lines").alias("at", "line"))
     rows = rows.where("at > 0").withColumn("fields", F.split("line", ";"))
 
     def field(name: str):
         return F.nullif(F.element_at("fields", F.array_position("names", name).cast("int")), F.lit(""))
 
-    return rows.select(
-        "page_id",
+    parsed = rows.select(
         "download_link",
         (F.col("at") + 1).cast("long").alias("line_no"),
         strict_number(field("year"), "int").alias("KJ"),
@@ -136,6 +139,7 @@ def current_exports(pages: DataFrame, exports: DataFrame) -> DataFrame:
         strict_number(field("deaths"), "double", markers=(MISSING,)).alias("deaths"),
         strict_number(field("expected"), "double", markers=(MISSING,)).alias("expected"),
     )
+    return links.join(parsed, "download_link").select("page_id", *parsed.columns)
 
 
 def newest_export_load_job(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:

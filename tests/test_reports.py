@@ -63,6 +63,14 @@ def test_current_exports_by_hand(spark):
     ]
 
 
+def test_whole_exports_are_not_carried_along_their_lines(spark):
+    """Else each line costs as much as its whole file."""
+    pages = spark.createDataFrame([(1, "https://a.example/start", "")], "page_id long, url string, html string")
+    exports = spark.createDataFrame([("https://f.example/1", "year;week\n")], "url string, content string")
+    plan = mortality.current_exports(pages, exports)._jdf.queryExecution().optimizedPlan().toString()
+    assert "content#" not in plan[: plan.index("Generate posexplode")]
+
+
 def test_current_exports_have_every_line_of_linked_files(spark):
     folder = scale_folder("sf0.01")
     got = mortality.newest_export_load_job(spark, folder)
