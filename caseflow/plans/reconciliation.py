@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,24 @@ SMALLEST = 0.5
 CLOSE_ENOUGH = 1e-9
 LONGEST_STEP = 5.0
 MOST_PASSES = 100
+# Countries whose sums a task holds before it sends them on.
+COUNTRIES_HELD = 1000
+
+
+class Fit(NamedTuple):
+    """How far the fit of a country's months has come: the weights' logarithms and the step that led there."""
+
+    country_code: str
+    counts: np.ndarray
+    logs: np.ndarray
+    value: float
+    gap: float
+    start: np.ndarray
+    step: np.ndarray
+    done: bool
+
+
+FIT = "country_code string, counts array<double>, logs array<double>, value double, gap double, start array<double>, step array<double>, done boolean"
 
 
 def counts_to_reconcile(daily: DataFrame, tracker: DataFrame) -> DataFrame:
@@ -55,70 +74,79 @@ def _total(values: str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, v: total + v)
 
 
-def month_sums(areas: DataFrame, logs: dict[str, np.ndarray]) -> dict[str, tuple[float, np.ndarray, np.ndarray]]:
-    """What the areas' shares add up to if months weigh exp(``logs``), for each country in ``logs``.
+def month_sums(areas: DataFrame) -> DataFrame:
+    """What the areas' shares add up to if months weigh exp(``logs``): (country_code, sums), some rows a country.
 
-    Returns the sum of log sizes, the months' sums and how each month's sum
+    ``sums`` holds the sum of log sizes, the months' sums and how each month's sum
     moves with each weight.  Tasks send on sums only, at most a calendar's months squared a country.
     """
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for country, own in batch[batch["country_code"].isin(logs)].groupby("country_code"):
+            for country, own in batch.groupby("country_code"):
                 share = own["share"].to_numpy()
-                sizes = (np.stack(own["reported"]) + SMALLEST) * np.exp(logs[country])
+                sizes = (np.stack(own["reported"]) + SMALLEST) * np.exp(own["logs"].iloc[0])
                 total = sizes.sum(axis=1)
                 parts = sizes / total[:, None]
                 held = share @ parts
                 moves = np.diag(held) - (parts * share[:, None]).T @ parts
                 found = np.concatenate([[share @ np.log(total)], held, moves.ravel()])
                 sums[country] = sums[country] + found if country in sums else found
-        yield pd.DataFrame({"country_code": list(sums), "sums": list(sums.values())})
+                if len(sums) >= COUNTRIES_HELD:
+                    yield pd.DataFrame({"country_code": list(sums), "sums": list(sums.values())})
+                    sums = {}
+        if sums:
+            yield pd.DataFrame({"country_code": list(sums), "sums": list(sums.values())})
+
+    return areas.select("country_code", "share", "reported", "logs").mapInPandas(add, "country_code string, sums array<double>")
+
+
+def next_weights(at: Fit, sums: np.ndarray) -> Fit:
+    """One step of Newton's method for a country; a step that doesn't lower the function is halved."""
+    k, n = at.counts, len(at.counts)
+    size, held, moves = sums[0], sums[1 : n + 1], sums[n + 1 :].reshape(n, n)
+    some = k > 0
+    value, gap = size - k[some] @ at.logs[some], np.abs(held - k).max() / k.sum()
+    if value > at.value and gap > at.gap:
+        return at._replace(logs=at.start + at.step / 2, step=at.step / 2)
+    scale = np.sqrt(held[some])
+    # weights matter only in proportion, so the direction that scales all alike is held fixed
+    matrix = moves[np.ix_(some, some)] / np.outer(scale, scale) + np.outer(scale, scale) / k.sum()
+    step = np.zeros(n)
+    step[some] = np.clip(np.linalg.solve(matrix, (k - held)[some] / scale) / scale, -LONGEST_STEP, LONGEST_STEP)
+    return Fit(at.country_code, k, at.logs + step, value, gap, at.logs, step, bool(gap < CLOSE_ENOUGH))
+
+
+def fit_months(areas: DataFrame) -> DataFrame:
+    """(country_code, weights): weights of each country's months with which its areas' shares add up to its counts.
 
-    rows = areas.select("country_code", "share", "reported").mapInPandas(add, "country_code string, sums array<double>")
-    summed = rows.select("country_code", F.posexplode("sums").alias("i", "v")).groupBy("country_code", "i").agg(F.sum("v").alias("v"))
-    found = {}
-    for country, own in summed.toPandas().groupby("country_code"):
-        values, n = own.sort_values("i")["v"].to_numpy(), len(logs[country])
-        found[country] = (values[0], values[1 : n + 1], values[n + 1 :].reshape(n, n))
-    return found
+    They minimise a convex function, which Newton's method does in a few passes
+    over the areas, where scaling rows and columns in turn can take hundreds.  All
+    countries take their steps at once, in tasks; the driver only learns whether any is left.
+    """
 
+    def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            first = ((c, k, np.where(k > 0, 0.0, -np.inf)) for c, k in zip(batch["country_code"], batch["counts"], strict=True))
+            yield pd.DataFrame([Fit(c, k, logs, np.inf, np.inf, logs, np.zeros(len(k)), False) for c, k, logs in first], columns=Fit._fields)
 
-def fit_months(areas: DataFrame, counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Weights of each country's months with which its areas' shares add up to ``counts``.
+    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sums = (np.sum(np.stack(parts), axis=0) for parts in batch.pop("parts"))
+            yield pd.DataFrame([next_weights(Fit(*row), s) for row, s in zip(batch.itertuples(index=False), sums, strict=True)], columns=Fit._fields)
 
-    They minimise a convex function, which Newton's method does in a few passes
-    over the areas, where scaling rows and columns in turn can take hundreds.  A step that
-    doesn't lower the function is halved.
-    """
-    logs = {c: np.where(k > 0, 0.0, -np.inf) for c, k in counts.items()}
-    best: dict[str, tuple[float, float]] = {}
-    steps: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-    weights = {}
+    countries = areas.groupBy("country_code").agg(F.any_value("counts").alias("counts"))
+    fits = countries.mapInPandas(start, FIT).checkpoint()
     for _ in range(MOST_PASSES):
-        if not logs:
-            return weights
-        for country, (size, held, moves) in month_sums(areas, logs).items():
-            k, at = counts[country], logs[country]
-            some = k > 0
-            value, gap = size - k[some] @ at[some], np.abs(held - k).max() / k.sum()
-            if country in best and value > best[country][0] and gap > best[country][1]:
-                start, step = steps[country]
-                steps[country] = start, step / 2
-                logs[country] = start + step / 2
-                continue
-            best[country] = value, gap
-            scale = np.sqrt(held[some])
-            # weights matter only in proportion, so the direction that scales all alike is held fixed
-            matrix = moves[np.ix_(some, some)] / np.outer(scale, scale) + np.outer(scale, scale) / k.sum()
-            step = np.zeros(len(k))
-            step[some] = np.clip(np.linalg.solve(matrix, (k - held)[some] / scale) / scale, -LONGEST_STEP, LONGEST_STEP)
-            steps[country] = at, step
-            logs[country] = at + step
-            if gap < CLOSE_ENOUGH:
-                weights[country] = np.exp(logs.pop(country))
-    raise RuntimeError(f"no months' weights found for {sorted(logs)}")
+        left = fits.where("not done")
+        if left.isEmpty():
+            return fits.select("country_code", F.transform("logs", F.exp).alias("weights"))
+        sums = month_sums(areas.join(left.select("country_code", "logs"), "country_code"))
+        parts = sums.groupBy("country_code").agg(F.collect_list("sums").alias("parts"))
+        moved = left.join(parts, "country_code").select(*Fit._fields, "parts").mapInPandas(step, FIT)
+        fits = fits.where("done").unionByName(moved).checkpoint()
+    raise RuntimeError(f"no months' weights found for {[r.country_code for r in fits.where('not done').limit(10).collect()]} or more")
 
 
 def reconciled_counts(daily: DataFrame, tracker: DataFrame) -> DataFrame:
@@ -129,15 +157,10 @@ def reconciled_counts(daily: DataFrame, tracker: DataFrame) -> DataFrame:
     proportion to what was reported plus a half, so that a month without
     reports can take cases.
     """
-    spark = daily.sparkSession
-    ship_package(spark)
-    checkpoint_root(spark)
+    ship_package(daily.sparkSession)
+    checkpoint_root(daily.sparkSession)
     areas = counts_to_reconcile(daily, tracker).checkpoint()
-    # one row a country, with a number for each month of the calendar
-    countries = areas.groupBy("country_code").agg(F.any_value("counts").alias("counts")).collect()
-    weights = fit_months(areas, {r.country_code: np.array(r.counts) for r in countries})
-    factors = spark.createDataFrame([(c, w.tolist()) for c, w in weights.items()], "country_code string, weights array<double>")
-    sized = areas.join(factors, "country_code").withColumn("sizes", F.zip_with("reported", "weights", lambda n, w: (n + SMALLEST) * w))
+    sized = areas.join(fit_months(areas), "country_code").withColumn("sizes", F.zip_with("reported", "weights", lambda n, w: (n + SMALLEST) * w))
     sized = sized.withColumn("scale", F.col("share") / _total("sizes"))
     months = sized.select(*AREA, "scale", F.explode(F.arrays_zip("months", "reported", "sizes")).alias("m"))
     return months.select(*AREA, "m.months", "m.reported", (F.col("scale") * F.col("m.sizes")).alias("reconciled")).withColumnRenamed("months", "month")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from caseflow.plans.reconciliation import counts_to_reconcile, reconciled_counts
+from caseflow.plans.reconciliation import counts_to_reconcile, fit_months, reconciled_counts
 from caseflow.sources.tables import read_table
 from tests.conftest import scale_folder
 
@@ -39,6 +39,16 @@ def test_matches_scaling_in_turn(spark, scale):
                 assert row.reported == n and row.reconciled == pytest.approx(cell, rel=1e-6, abs=1e-9)
 
 
+def test_tasks_without_a_country_left(spark):
+    """A country that fits at once leaves its tasks nothing to do while another one still takes steps."""
+    rows = [("A", "A-1", 5.0, [2.0, 3.0], [2.0, 3.0]), ("B", "B-1", 30.0, [1.0, 9.0], [20.0, 20.0]), ("B", "B-2", 10.0, [8.0, 1.0], [20.0, 20.0])]
+    areas = spark.createDataFrame(rows, "country_code string, area_code string, share double, reported array<double>, counts array<double>")
+    weights = {r.country_code: np.array(r.weights) for r in fit_months(areas.repartition(16, "area_code")).collect()}
+    assert set(weights) == {"A", "B"}
+    sizes = (np.array([[1.0, 9.0], [8.0, 1.0]]) + 0.5) * weights["B"]
+    assert (sizes / sizes.sum(axis=1)[:, None] * [[30.0], [10.0]]).sum(axis=0) == pytest.approx([20, 20])
+
+
 def test_nothing_to_reconcile(spark):
     daily, tracker = (read_table(spark, scale_folder("sf0.01"), t) for t in ("regional_daily", "tracker_locations"))
     assert reconciled_counts(daily.limit(0), tracker).count() == 0
