@@ -9,7 +9,7 @@ for instance one per metric or one per page of results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,11 @@ TRACKER_DOCUMENT = T.MapType(
     T.StringType(), T.StructType([T.StructField("locations", T.ArrayType(TRACKER_LOCATION))])
 )
 
+# the same with nothing but the country codes, to count locations
+TRACKER_LISTS = T.MapType(
+    T.StringType(), T.StructType([T.StructField("locations", T.ArrayType(T.StructType([TRACKER_LOCATION["country_code"]])))])
+)
+
 
 def bindings_document(variables: list[str]) -> T.StructType:
     """Schema of a query-results document binding ``variables``."""
@@ -41,22 +46,28 @@ def bindings_document(variables: list[str]) -> T.StructType:
     )
 
 
-def _documents(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("wholetext", "true").text(path).select(F.col("value").alias("doc"))
+def _documents(spark: SparkSession, path: str, *more: Column) -> DataFrame:
+    return spark.read.option("wholetext", "true").text(path).select(F.col("value").alias("doc"), *more)
 
 
 def read_tracker_document(spark: SparkSession, path: str) -> DataFrame:
     """Locations of every metric: metric, pos, country_code, country, province, coordinates, history.
 
     ``pos`` is the 0-based index in the metric's list; ``history`` is an
-    array of (day, total) in document order.
+    array of (day, total) in document order.  A list may go on over several
+    documents, in the order of their paths.
     """
-    parsed = _documents(spark, path).select(F.from_json("doc", TRACKER_DOCUMENT).alias("doc"))
-    metrics = parsed.select(F.explode("doc").alias("metric", "body"))
-    located = metrics.select("metric", F.posexplode("body.locations").alias("pos", "loc"))
-    return located.select(
+    documents = _documents(spark, path, F.col("_metadata.file_path").alias("file"))
+    parsed = documents.select("file", F.from_json("doc", TRACKER_DOCUMENT).alias("doc"))
+    metrics = parsed.select("file", F.explode("doc").alias("metric", "body"))
+    located = metrics.select("file", "metric", F.posexplode("body.locations").alias("pos", "loc"))
+    # one row for each document and metric
+    listed = documents.select("file", F.explode(F.from_json("doc", TRACKER_LISTS)).alias("metric", "body"))
+    earlier = Window.partitionBy("metric").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = listed.select("file", "metric", F.coalesce(F.sum(F.size("body.locations")).over(earlier), F.lit(0)).alias("start"))
+    return located.join(starts, ["file", "metric"]).select(
         "metric",
-        F.col("pos").cast("long").alias("pos"),
+        (F.col("start") + F.col("pos")).cast("long").alias("pos"),
         "loc.country_code",
         "loc.country",
         "loc.province",
