@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from caseflow.operators import series
 from caseflow.plans import regional as R
+from tests.conftest import scale_folder
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -174,3 +177,20 @@ def test_weekly_incidence_over_gaps_missing_totals_and_corrections(spark):
     # day 8 looks back to day 1, a seventh of the way from 10 to 17; day 31 to day 24, 10 of 17 days from 31 to 201
     expected = {0: None, 3: None, 7: 7.0, 8: 9.0, 10: None, 14: 14.0, 31: 70.0, 35: 195.0 - (31 + 170 * 14 / 17)}
     assert {d: got[day(d)] for d in expected} == pytest.approx(expected)
+
+
+IN_SHORT_TASKS = [
+    (R.interpolate_linear_job, R.INTERPOLATE_LINEAR_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", IN_SHORT_TASKS, ids=[c[0].__name__ for c in IN_SHORT_TASKS])
+def test_tasks_hold_no_fixed_share_of_the_feed(spark, monkeypatch, job, sql):
+    """More rows make more tasks, not longer ones."""
+    monkeypatch.setattr(series, "TASK_ROWS", 500)
+    folder = scale_folder("sf0.01")
+    got = job(spark, folder)
+    assert_matches_sql(got, folder, sql)
+    rows = got.groupBy(F.spark_partition_id().alias("task")).count()
+    most, total = rows.agg(F.max("count"), F.sum("count")).first()
+    assert most < total / 5
