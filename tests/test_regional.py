@@ -181,6 +181,7 @@ def test_weekly_incidence_over_gaps_missing_totals_and_corrections(spark):
 
 IN_SHORT_TASKS = [
     (R.interpolate_linear_job, R.INTERPOLATE_LINEAR_SQL),
+    (R.incidence_alerts_job, R.INCIDENCE_ALERTS_SQL),
 ]
 
 
