@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caseflow.operators import series
 from caseflow.plans import regional as R
+from caseflow.sources.tables import read_table
 from tests.conftest import scale_folder
 from tests.oracle import assert_matches_sql
 
@@ -199,3 +200,11 @@ def test_tasks_hold_no_fixed_share_of_the_feed(spark, monkeypatch, job, sql):
     rows = got.groupBy(F.spark_partition_id().alias("task")).count()
     most, total = rows.agg(F.max("count"), F.sum("count")).first()
     assert most < total / 5
+
+
+@pytest.mark.parametrize("summarise", [R.approx_incidence_quantiles])
+def test_summaries_by_date_deal_series_out_by_rows(spark, monkeypatch, summarise):
+    monkeypatch.setattr(series, "TASK_ROWS", 500)
+    folder = scale_folder("sf0.01")
+    plan = summarise(*(read_table(spark, folder, t) for t in ("regional_daily", "area_population")))._jdf.queryExecution().toString()
+    assert "REPARTITION_BY_NUM" in plan
