@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caseflow.operators import series
 from caseflow.plans import regional as R
+from caseflow.plans.rollups import date_summaries
 from caseflow.sources.tables import read_table
 from tests.conftest import scale_folder
 from tests.oracle import assert_matches_sql
@@ -202,7 +203,7 @@ def test_tasks_hold_no_fixed_share_of_the_feed(spark, monkeypatch, job, sql):
     assert most < total / 5
 
 
-@pytest.mark.parametrize("summarise", [R.approx_incidence_quantiles])
+@pytest.mark.parametrize("summarise", [R.approx_incidence_quantiles, date_summaries])
 def test_summaries_by_date_deal_series_out_by_rows(spark, monkeypatch, summarise):
     monkeypatch.setattr(series, "TASK_ROWS", 500)
     folder = scale_folder("sf0.01")
