@@ -75,3 +75,18 @@ def test_translate_codes_fails_on_unknown_and_keeps_null(spark):
     bad = spark.createDataFrame([("a3", "ZZ")], "area_code string, country_code string")
     with pytest.raises(Exception, match="unknown country code"):
         translate_codes(bad, "country_code", codes).collect()
+
+
+def test_histories_are_shortened_to_the_days_around_a_fall(spark):
+    """Made-up totals: day 12 falls, day 20 has no total, day 25 is repeated, and the entries are out of order."""
+    totals = {d: 100 + d for d in range(1, 31)} | {12: 5, 20: None}
+    history = [(f"3/{d}/20", t) for d, t in totals.items()]
+    history = [*history[15:], ("3/25/20", 50), *history[:15]]
+    tracker = spark.createDataFrame(
+        [(1, "deaths", "AA", "", history), (2, "deaths", "BB", "", []), (3, "deaths", "CC", "", None)],
+        "doc_pos long, metric string, country_code string, province string, history array<struct<day:string,total:long>>",
+    )
+    falls = {(r.date.day, r.previous_total, r.total) for r in C.tracker_revision_drops(tracker).collect()}
+    assert falls == {(12, 111, 5), (25, 124, 50)}
+    kept = C.keep_around_falls(tracker).orderBy("doc_pos").collect()
+    assert len(kept[0].history) < 20 and kept[1].history == [] and kept[2].history is None
