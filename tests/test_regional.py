@@ -209,3 +209,15 @@ def test_summaries_by_date_deal_series_out_by_rows(spark, monkeypatch, summarise
     folder = scale_folder("sf0.01")
     plan = summarise(*(read_table(spark, folder, t) for t in ("regional_daily", "area_population")))._jdf.queryExecution().toString()
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_latest_revision_shuffles_reports_once(spark):
+    """Made-up reports: two versions, one of them copied, and one without a time."""
+    import datetime as dt
+
+    day, at = dt.date(2021, 3, 1), dt.datetime(2021, 3, 2)
+    rows = [("AA", day, at, 1.0), ("AA", day, at, 1.0), ("AA", day, at + dt.timedelta(1), 2.0), ("AA", day, None, 3.0), ("BB", day, at, 4.0)]
+    daily = spark.createDataFrame(rows, "area_code string, date date, ingested_at timestamp_ntz, ncumul_conf double")
+    got = R.latest_regional_revision(daily)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {(r.area_code, r.ncumul_conf, r.revisions) for r in got.collect()} == {("AA", 2.0, 3), ("BB", 4.0, 1)}
