@@ -72,13 +72,14 @@ def cut_phases(y: np.ndarray, least: int = LEAST_PHASE_DAYS, cost: float = PHASE
     errors of its line.  ``total[e]`` is the least cost of the first e values,
     found from the best start of the last phase.  A start that is already no better than
     a new phase at e can't win once that phase would be long enough, and is
-    passed over from there on.
+    passed over from there on.  No phase starts less than ``least`` values before its
+    end, so that many ends are compared with all starts at once.
     """
     n = len(y)
     y = y - y.mean()
     sums = [np.concatenate([[0.0], np.cumsum(v)]) for v in (y, np.arange(n) * y, y * y)]
 
-    def line(start: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    def line(start: np.ndarray, end: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         size = end - start
         s, st, ss = (v[end] - v[start] for v in sums)
         spread = size * (size * size - 1.0) / 12
@@ -88,12 +89,16 @@ def cut_phases(y: np.ndarray, least: int = LEAST_PHASE_DAYS, cost: float = PHASE
     total, begin = np.full(n + 1, np.inf), np.zeros(n + 1, int)
     total[0] = 0.0
     useful = np.full(n + 1, n + 1)
-    for end in range(least, n + 1):
-        starts = np.flatnonzero((useful[: end - least + 1] > end) & np.isfinite(total[: end - least + 1]))
-        reached = total[starts] + line(starts, end)[1]
-        best = int(np.argmin(reached))
-        total[end], begin[end] = reached[best] + cost, starts[best]
-        useful[starts[reached >= total[end]]] = np.minimum(useful[starts[reached >= total[end]]], end + least)
+    for first in range(least, n + 1, least):
+        end = np.arange(first, min(first + least, n + 1))[:, None]
+        starts = np.flatnonzero((useful[:first] > first) & np.isfinite(total[:first]))
+        fits = (starts <= end - least) & (useful[starts] > end)
+        with np.errstate(divide="ignore", invalid="ignore"):  # phases too short for a line don't fit
+            reached = np.where(fits, total[starts] + line(starts, end)[1], np.inf)
+        best = reached.argmin(axis=1)[:, None]
+        total[end], begin[end] = np.take_along_axis(reached, best, axis=1) + cost, starts[best]
+        passed = np.where(fits & (reached >= total[end]), end + least, n + 1).min(axis=0)
+        useful[starts] = np.minimum(useful[starts], passed)
     phases, end = [], n
     while end:
         start = int(begin[end])

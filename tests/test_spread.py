@@ -125,3 +125,12 @@ def test_baseline_matches_a_fit_of_each_year(spark, scale):
             # the yearly wave keeps its shape whatever day years are counted from
             for e, value in zip(own, terms(own) @ best, strict=True):
                 assert got[*key, e].baseline == pytest.approx(value, rel=1e-6) and got[*key, e].upper == pytest.approx(value + 2 * spread_, rel=1e-6)
+
+
+def test_phases_compare_many_ends_at_once(monkeypatch):
+    passes = []
+    find = np.flatnonzero
+    monkeypatch.setattr(np, "flatnonzero", lambda v: (passes.append(1), find(v))[1])
+    y = np.abs(np.arange(700) % 200 - 100.0)
+    assert len(spread.cut_phases(y)) == 7
+    assert len(passes) <= 700 / spread.LEAST_PHASE_DAYS
