@@ -35,6 +35,7 @@ from caseflow.operators.series import (
     over_series,
     rolling_mean_expr,
     row_index,
+    short_tasks,
 )
 from caseflow.session import scratch_path
 from caseflow.sources.bucketed import read_buckets, replace_buckets, touched_buckets
@@ -338,12 +339,13 @@ def regional_population_misses_job(spark: SparkSession, folder: str) -> DataFram
 
 
 def regional_feed_quality(daily: DataFrame) -> DataFrame:
-    """Per-area feed health, as partial aggregations that shrink at every step.
+    """Per-area feed health, as aggregations that shrink at every step.
 
     Copies collapse first (reports equal in area, date and ingestion time), then
-    reports per area and date, then areas, so a hot area or a mass of repeated rows is
-    reduced map-side before any shuffle.
+    reports per area and date, then areas.  The first two work on one layout by area
+    and date, so a hot area is spread over many tasks.
     """
+    daily = short_tasks(daily.select("area_code", "date", "ingested_at", "current_hosp"), ["area_code", "date"])
     late = F.col("ingested_at") >= (F.col("date").cast("timestamp_ntz") + F.expr("INTERVAL 2 DAYS"))
     distinct_rows = daily.groupBy("area_code", "date", "ingested_at").agg(F.count(F.lit(1)).alias("n"), F.any_value("current_hosp").alias("current_hosp"))
     per_report = distinct_rows.groupBy("area_code", "date").agg(

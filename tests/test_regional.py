@@ -211,6 +211,14 @@ def test_summaries_by_date_deal_series_out_by_rows(spark, monkeypatch, summarise
     assert "REPARTITION_BY_NUM" in plan
 
 
+def test_feed_quality_tasks_hold_no_fixed_share_of_the_feed(spark, monkeypatch):
+    monkeypatch.setattr(series, "TASK_ROWS", 500)
+    folder = scale_folder("sf0.01")
+    got = R.regional_feed_quality_job(spark, folder)
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().toString()
+    assert_matches_sql(got, folder, R.REGIONAL_FEED_QUALITY_SQL)
+
+
 def test_latest_revision_shuffles_reports_once(spark):
     """Made-up reports: two versions, one of them copied, and one without a time."""
     import datetime as dt
