@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,7 +38,7 @@ from caseflow.operators.series import (
     short_tasks,
 )
 from caseflow.session import scratch_path
-from caseflow.sources.bucketed import read_buckets, replace_buckets, touched_buckets
+from caseflow.sources.bucketed import BUCKETS, bucket_of, by_bucket, read_buckets, replace_buckets, touched_buckets
 from caseflow.sources.tables import REGIONAL_DAILY, read_table
 from caseflow.sources.versioned import has_tag, read_current, replace_table
 
@@ -93,16 +93,20 @@ def area_populations(population: DataFrame) -> DataFrame:
     return population.select("area_code", (F.col("population_thousands") * 1000.0).alias(POP))
 
 
+# So many area codes fit every task's memory, which saves shuffling the stored table to look them up.
+BROADCAST_AREAS = 500_000
+
 # How many rows back a 7-row mean of a change looks.
 HALO_ROWS = 7
 
 
-def regional_indicators(daily: DataFrame, population: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def regional_indicators(daily: DataFrame, population: DataFrame, block_rows: int = BLOCK_ROWS, groups: tuple[Column, int] | None = None) -> DataFrame:
     """The 22 indicator columns appended to every feed row.
 
     Series of more than ``block_rows`` rows are cut into blocks, so no area, however
     hot, lands in one task.  Layers are computed in dependency order: fill,
-    then changes, then rates, then means.
+    then changes, then rates, then means.  ``groups`` of areas are laid out
+    together (see ``over_series``).
     """
 
     def layers(df: DataFrame, series: Layout) -> DataFrame:
@@ -112,7 +116,7 @@ def regional_indicators(daily: DataFrame, population: DataFrame, block_rows: int
         return df.withColumns({f"{c}filt7d": rolling_mean_expr(KEYS, [], c, 7, window=series.window) for c in MEANS_7})
 
     df = lookup_join(daily, area_populations(population), "area_code", [POP])
-    df = over_series(df, KEYS, ORDER, HALO_ROWS, layers, block_rows)
+    df = over_series(df, KEYS, ORDER, HALO_ROWS, layers, block_rows, groups)
     return df.select(*FEED_COLUMNS, *[F.col(c).cast("double") for c in INDICATOR_COLUMNS])
 
 
@@ -165,11 +169,14 @@ def refresh_regional_indicators(
     touched = touched_buckets(new_rows, "area_code")
     stored = read_buckets(spark, table_root, INDICATOR_TABLE, only=touched)
     areas = new_rows.select(F.col("area_code").alias("__area")).distinct()
+    if areas.count() <= BROADCAST_AREAS:
+        areas = F.broadcast(areas)
     same_area = stored["area_code"].eqNullSafe(areas["__area"])
     affected = stored.join(areas, same_area, "left_semi").select(*FEED_COLUMNS)
     unaffected = stored.join(areas, same_area, "left_anti")
-    recomputed = regional_indicators(affected.unionByName(new_rows), population)
-    replace_buckets(unaffected.unionByName(recomputed), table_root, "area_code", touched, tag=refresh_id)
+    # laid out by bucket before they grow by the indicators, these rows need no further shuffle
+    recomputed = regional_indicators(affected.unionByName(new_rows), population, groups=(bucket_of("area_code"), BUCKETS))
+    replace_buckets(by_bucket(unaffected, "area_code").unionByName(recomputed), table_root, "area_code", touched, tag=refresh_id)
     return read_regional_indicators(spark, table_root)
 
 

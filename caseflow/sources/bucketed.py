@@ -46,16 +46,21 @@ def read_buckets(spark: SparkSession, root: str, schema: T.StructType, only: Col
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
+def by_bucket(df: DataFrame, key: str) -> DataFrame:
+    """Deal rows out for ``replace_buckets``: even-sized files for each bucket, also where one key fills most of it."""
+    return df.withColumn(_BUCKET, bucket_of(key)).hint("rebalance", _BUCKET).drop(_BUCKET)
+
+
 def replace_buckets(df: DataFrame, root: str, key: str, touched: Collection[int], tag: str | None = None) -> str:
     """Make ``df`` the content of the ``touched`` buckets and return its data folder.
 
-    ``df`` holds all rows of these buckets and no others.  ``tag`` names the
+    ``df`` holds all rows of these buckets and no others.  Each of its tasks writes a
+    file for every bucket that it has rows of (see ``by_bucket``).  ``tag`` names the
     change (see ``versioned.has_tag``).
     """
     spark = df.sparkSession
     data = f"{root.rstrip('/')}/data-{uuid.uuid4().hex[:12]}"
-    # even-sized files for each bucket, also where one key fills most of a bucket
-    df.withColumn(_BUCKET, bucket_of(key)).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(data)
+    df.withColumn(_BUCKET, bucket_of(key)).write.partitionBy(_BUCKET).parquet(data)
     written = {int(path.rpartition("=")[2]): path for path in list_folders(spark, data)}
     kept = {bucket: folder for bucket, folder in bucket_folders(spark, root).items() if bucket not in touched}
     replace_table(spark.createDataFrame(sorted((kept | written).items()), CONTENTS).coalesce(1), root, tag=tag)

@@ -47,3 +47,15 @@ def test_refresh_without_rows(spark):
     root = scratch_path(spark, "indicators")
     got = regional.refresh_regional_indicators(spark, root, daily.limit(0), population)
     assert got.count() == 0 and got.columns == regional.FEED_COLUMNS + regional.INDICATOR_COLUMNS
+
+
+def test_areas_laid_out_by_bucket_need_no_further_shuffle(spark):
+    folder = scale_folder("sf0.001")
+    daily, population = (read_table(spark, folder, t) for t in ("regional_daily", "area_population"))
+    rows = regional.regional_indicators(daily, population, groups=(bucketed.bucket_of("area_code"), bucketed.BUCKETS))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    root = scratch_path(spark, "indicators")
+    bucketed.replace_buckets(rows, root, "area_code", set())
+    stored = regional.read_regional_indicators(spark, root)
+    assert len(stored.inputFiles()) <= 2 * bucketed.BUCKETS
+    assert_same_rows(stored, regional.regional_indicators(daily, population).toPandas())
