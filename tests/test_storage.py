@@ -15,6 +15,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from caseflow.operators import series
 from caseflow.sources import jdbc
 from caseflow.sources.versioned import committed_versions, has_tag, read_current, replace_table
 from caseflow.sources.workbooks import read_workbook
@@ -72,6 +73,16 @@ def test_replayed_batch_is_applied_once_and_latest_wins(spark):
     assert got == [("A", 1, 5.0), ("A", 2, 2.0)]
 
 
+def test_reading_a_large_stored_table_takes_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(series, "TASK_ROWS", 10)
+    root = os.path.join(tempfile.mkdtemp(prefix="stream-test-"), "latest")
+    for batch in (0, 1):
+        upsert_batch(spark.createDataFrame([_report(f"A{n}", 1, 8 + batch, float(n)) for n in range(200)], REGIONAL_DAILY), batch, root)
+    got = read_latest_reports(spark, root).select("area_code", F.hour("ingested_at").alias("hour"), F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.area_code, r.hour) for r in got) == sorted((f"A{n}", 9) for n in range(200))
+    assert len({r.task for r in got}) > 20
+
+
 def _workbook(sheet_xml: str, shared: list[str], styles: str) -> bytes:
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
