@@ -6,6 +6,7 @@ Each golden series is one key in date order; None is a missing value.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -179,3 +180,29 @@ def test_row_index_is_consecutive_in_order(spark, keys, parts):
     ordered = sorted(got, key=lambda r: r["index"])
     assert [r["index"] for r in ordered] == list(range(len(keys)))
     assert [(r["k"], r["i"]) for r in ordered] == sorted((k, i) for i, k in enumerate(keys))
+
+
+def test_tasks_hold_no_fixed_share_of_long_series(spark, monkeypatch):
+    """Two long series and a short one, over two shuffle partitions and without automatic broadcasts."""
+    monkeypatch.setattr("caseflow.operators.series.TASK_ROWS", 200)
+    conf = {"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in conf}
+    lengths = {"a": 2000, "b": 1500, "c": 50}
+    df = spark.createDataFrame([(k, i, float(i * i)) for k, n in lengths.items() for i in range(n)], "key string, n int, v double")
+
+    def layers(rows, layout):
+        return layout.running_total(rows.withColumn("d", diff_expr(["key"], [], "v", window=layout.window)), "v", "t")
+
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        got = over_series(df, ["key"], ["n"], 1, layers, block_rows=100)
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+        rows = got.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    expected = {(k, i): (float(max(2 * i - 1, 0)), i * (i + 1) * (2 * i + 1) / 6) for k, n in lengths.items() for i in range(n)}
+    assert len(rows) == len(expected)
+    assert {(r.key, r.n): (r.d, r.t) for r in rows} == expected
+    assert max(Counter(r.task for r in rows).values()) < len(rows) / 4
