@@ -88,13 +88,14 @@ INDICATOR_COLUMNS = (
 INDICATOR_TABLE = T.StructType([*REGIONAL_DAILY.fields, *(T.StructField(c, T.DoubleType()) for c in INDICATOR_COLUMNS)])
 
 
-def area_populations(population: DataFrame) -> DataFrame:
-    """(area_code, inhabitants): the area's population in persons."""
-    return population.select("area_code", (F.col("population_thousands") * 1000.0).alias(POP))
+# So many areas fit every executor's memory, which saves shuffling the feed or the stored table to look them up.
+BROADCAST_AREAS = 500_000
 
 
-# So many area codes fit every task's memory, which saves shuffling the stored table to look them up.
-BROADCAST_AREAS = 500_000
+def area_populations(population: DataFrame) -> DataFrame:
+    """(area_code, inhabitants): the area's population in persons."""
+    areas = population.select("area_code", (F.col("population_thousands") * 1000.0).alias(POP))
+    return F.broadcast(areas) if population.count() <= BROADCAST_AREAS else areas
 
 # How many rows back a 7-row mean of a change looks.
 HALO_ROWS = 7
